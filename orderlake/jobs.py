@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import views
+from orderlake.plans import profiling, quality, validation, views
 from orderlake.plans.layers import layers_for
 
 
@@ -97,3 +97,131 @@ def delivery_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mode_sla_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.mode_sla_profile(layers_for(spark, source_dir).star)
+
+
+# Profiling and data-quality jobs over the raw feed as delivered.
+
+
+def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.sources.tables import read_order_lines
+
+    return read_order_lines(spark, source_dir)
+
+
+def bronze_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.bronze_load_check(_raw(spark, source_dir))
+
+
+def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.null_audit(_raw(spark, source_dir))
+
+
+def duplicate_item_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_item_ids(_raw(spark, source_dir))
+
+
+def duplicate_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_records(_raw(spark, source_dir))
+
+
+def order_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.order_grain_check(_raw(spark, source_dir))
+
+
+def invalid_date_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.invalid_date_rows(_raw(spark, source_dir))
+
+
+def invalid_numeric_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.invalid_numeric_rows(_raw(spark, source_dir))
+
+
+def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.numeric_profile(_raw(spark, source_dir))
+
+
+def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.value_frequencies(_raw(spark, source_dir))
+
+
+def market_region_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.market_region_counts(_raw(spark, source_dir))
+
+
+def date_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.date_order_rows(_raw(spark, source_dir))
+
+
+def label_day_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.label_day_gap(_raw(spark, source_dir))
+
+
+def label_late_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.label_late_share(_raw(spark, source_dir))
+
+
+def net_sales_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.net_sales_recompute(_raw(spark, source_dir))
+
+
+def label_mismatch_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.label_mismatch_rate(_raw(spark, source_dir))
+
+
+def status_vs_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.status_vs_outcome(_raw(spark, source_dir))
+
+
+def approx_numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_numeric_profile(_raw(spark, source_dir))
+
+
+def dq_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_completeness(_raw(spark, source_dir))
+
+
+def dq_uniqueness_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_uniqueness_validity(_raw(spark, source_dir))
+
+
+def dq_consistency_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_consistency_accuracy(_raw(spark, source_dir))
+
+
+def dq_profile_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the 23 checks stamped with the current UTC time and append them to the profiling log."""
+    from orderlake.plans.refresh import append_dq_log
+
+    return append_dq_log(spark, _raw(spark, source_dir))
+
+
+# Cross-layer validation.
+
+
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = layers_for(spark, source_dir)
+    return validation.layer_reconciliation(lay.raw, lay.silver, lay.quarantine, lay.star)
+
+
+def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = layers_for(spark, source_dir)
+    return validation.constraint_audit(lay.silver, lay.star)
+
+
+def silver_category_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.silver_category_values(layers_for(spark, source_dir).silver)
+
+
+def customer_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.customer_attribute_conflicts(layers_for(spark, source_dir).silver)
+
+
+def product_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.product_price_audit(layers_for(spark, source_dir).silver)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze, the profiling log, silver, quarantine and gold; return the reconciliation."""
+    from orderlake.plans.refresh import full_refresh as run
+
+    return run(spark, source_dir)
