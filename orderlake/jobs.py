@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import profiling, quality, validation, views
+from orderlake.plans import dashboards, profiling, quality, validation, views
 from orderlake.plans.layers import layers_for
 
 
@@ -225,3 +225,122 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderlake.plans.refresh import full_refresh as run
 
     return run(spark, source_dir)
+
+
+# Sliceable measures and dashboard datasets.
+
+
+def _star(spark: SparkSession, source_dir: str):
+    return layers_for(spark, source_dir).star
+
+
+def core_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.core_measures(_star(spark, source_dir))
+
+
+def late_rate_by_shipping_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.late_rate_by_shipping_date(_star(spark, source_dir))
+
+
+def otif_by_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.otif_by_slice(_star(spark, source_dir))
+
+
+def sales_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.sales_prior_year(_star(spark, source_dir))
+
+
+def orders_prior_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.orders_prior_year(_star(spark, source_dir))
+
+
+def measure_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.measure_yoy(_star(spark, source_dir))
+
+
+def sales_ytd_mtd(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.sales_ytd_mtd(_star(spark, source_dir))
+
+
+def waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.waterfall(_star(spark, source_dir))
+
+
+def top_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.top_category_share(_star(spark, source_dir))
+
+
+def segment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.segment_share(_star(spark, source_dir))
+
+
+def sales_rank_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.sales_rank_by_region(_star(spark, source_dir))
+
+
+def weakest_region_otif(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.weakest_region_otif(_star(spark, source_dir))
+
+
+def category_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.category_velocity(_star(spark, source_dir))
+
+
+def velocity_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.velocity_leaders(_star(spark, source_dir))
+
+
+def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.executive_summary(_star(spark, source_dir))
+
+
+def otif_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.otif_vs_target(_star(spark, source_dir))
+
+
+def region_mode_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.region_mode_matrix(_star(spark, source_dir))
+
+
+def mode_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.mode_scorecard(_star(spark, source_dir))
+
+
+def discount_vs_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.discount_vs_margin(_star(spark, source_dir))
+
+
+def country_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.country_sales(_star(spark, source_dir))
+
+
+def segment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.segment_breakdown(_star(spark, source_dir))
+
+
+def region_priority(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.region_priority(_star(spark, source_dir))
+
+
+def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.category_performance(_star(spark, source_dir))
+
+
+def department_category_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.department_category_tree(_star(spark, source_dir))
+
+
+def flat_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.flat_export(_star(spark, source_dir))
+
+
+def order_drillthrough(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.order_drillthrough(_star(spark, source_dir))
+
+
+def dimension_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.dimension_counts(_star(spark, source_dir))
+
+
+def measures_any_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.measures_any_grain(_star(spark, source_dir))

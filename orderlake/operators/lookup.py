@@ -59,3 +59,24 @@ def lookup_key(
     complete = fact.where(~has_null).join(renamed, cond, "left").drop(*cond_cols)
     partial = fact.where(has_null).withColumn(key_name, F.lit(None).cast("long"))
     return complete.unionByName(partial)
+
+
+def attach_attributes(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    attrs: Sequence[str],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Left-join ``attrs`` of ``dim`` onto ``fact`` by surrogate ``key``; unmatched or NULL keys
+    get NULL attributes. Broadcasts a dimension of proven small size; otherwise shuffles, with
+    NULL-key rows bypassing the join."""
+    side = dim.select(F.col(key).alias("_ak"), *attrs)
+    n = side.limit(max_broadcast_rows + 1).count()
+    if n <= max_broadcast_rows:
+        return fact.join(F.broadcast(side), fact[key] == side["_ak"], "left").drop("_ak")
+    matched = fact.where(F.col(key).isNotNull()).join(side, F.col(key) == F.col("_ak"), "left").drop("_ak")
+    unmatched = fact.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in attrs]
+    )
+    return matched.unionByName(unmatched)
