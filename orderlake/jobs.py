@@ -344,3 +344,97 @@ def dimension_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def measures_any_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.measures_any_grain(_star(spark, source_dir))
+
+
+# Incremental deliveries, streaming, export files, approximate profiles and the risk model.
+
+
+def _batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.sources.tables import read_order_batches
+
+    return read_order_batches(spark, source_dir)
+
+
+def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed silver from the bulk export, then merge every delivered batch not yet applied."""
+    from orderlake.plans.batches import SilverMerger
+    from orderlake.sources.warehouse import Warehouse
+
+    merger = SilverMerger(spark, Warehouse.for_session(spark, "batch-upsert"))
+    merger.seed(_raw(spark, source_dir))
+    return merger.apply(_batches(spark, source_dir))
+
+
+def _streaming(spark: SparkSession, source_dir: str):
+    from orderlake.sources.warehouse import Warehouse, checkpoint_root
+    from orderlake.streaming.upsert import StreamingSilver
+
+    wh = Warehouse.for_session(spark, "stream-upsert")
+    stream = StreamingSilver(spark, wh, f"{checkpoint_root(spark)}/stream-upsert-{wh.run_id}")
+    stream.seed(_raw(spark, source_dir))
+    stream.run(source_dir, "order_line_batches.parquet")
+    return stream
+
+
+def stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streaming(spark, source_dir).silver()
+
+
+def stream_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streaming(spark, source_dir).kpis()
+
+
+def batch_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.plans.batches import batch_quality_report as report
+    from orderlake.sources.warehouse import Warehouse
+
+    wh = Warehouse.for_session(spark)
+    return wh.append(report(_batches(spark, source_dir)), "audit", "batch_quality")
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.plans.batches import late_arrivals as measure
+
+    return measure(_batches(spark, source_dir))
+
+
+def ingest_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse export-file records into bronze, quarantining records with a wrong field count."""
+    from orderlake.sources.feed_files import ingest_feed_records
+    from orderlake.sources.tables import read_table
+    from orderlake.sources.warehouse import Warehouse
+
+    load = ingest_feed_records(read_table(spark, source_dir, "feed_records"))
+    wh = Warehouse.for_session(spark, "feed-ingest")
+    wh.write(load.quarantine, "bronze", "feed_records_quarantine")
+    return wh.write(load.bronze, "bronze", "orders_raw")
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.plans.approx import approx_distinct_customers as estimate
+
+    return estimate(layers_for(spark, source_dir).silver)
+
+
+def approx_hot_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.plans.approx import approx_hot_products as estimate
+
+    return estimate(layers_for(spark, source_dir).silver)
+
+
+def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on lines before July 2017, save the model, score the later lines."""
+    from orderlake.plans.risk_model import train_and_score
+    from orderlake.sources.warehouse import Warehouse
+
+    wh = Warehouse.for_session(spark, "risk-model")
+    result = train_and_score(layers_for(spark, source_dir).silver, wh.location("models", "late_risk"))
+    metrics = spark.createDataFrame([(result.auc, result.baseline_auc)], "auc double, mode_baseline_auc double")
+    wh.append(metrics, "audit", "late_risk_metrics")
+    return result.scores
+
+
+def reconcile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.plans.reconcile import reconcile_measures as check
+
+    return check(_star(spark, source_dir))

@@ -45,6 +45,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.run_id = time.strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
         self._published: dict[tuple[str, str], str] = {}
+        self._seq = 0
 
     @classmethod
     def for_session(cls, spark: SparkSession, sub: str = "") -> Warehouse:
@@ -52,7 +53,9 @@ class Warehouse:
         return cls(spark, f"{root}/{sub}" if sub else root)
 
     def location(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}/v={self.run_id}"
+        """A fresh version folder; never one that a reader of the current version could be using."""
+        self._seq += 1
+        return f"{self.root}/{layer}/{table}/v={self.run_id}-{self._seq:05d}"
 
     def write(
         self,
