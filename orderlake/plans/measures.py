@@ -38,7 +38,8 @@ def distinct_with_null(col: str) -> Column:
 
 
 def _avg(col: str) -> Column:
-    return F.sum(col).cast("double") / F.count(col)
+    """Mean of non-NULL values as a double, NULL when there are none."""
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 
 
 # Base measures: one aggregate expression each, evaluated over the lines of a slice.
