@@ -50,17 +50,20 @@ def parse_day_time(col: str | Column) -> Column:
     return F.when(col.rlike(MDY_HM), F.to_date(ts))
 
 
+# Inserted after each non-alphanumeric so that initcap, which only starts words after a
+# space, also starts one there; removed again afterwards. It never occurs in the feed.
+WORD_MARK = "\u0001 "
+
+
 def title_case(col: str | Column) -> Column:
     """Upper-case a letter that follows a non-alphanumeric (or starts the text), lower-case the rest.
 
-    ``initcap`` only starts words after spaces; this splits on any non-alphanumeric, so
-    ``o'brien t-shirt`` becomes ``O'Brien T-Shirt``.
+    ``initcap`` alone only starts words after spaces; marking every other non-alphanumeric with
+    a following space first gives ``O'Brien T-Shirt`` for ``o'brien t-shirt``. Built from
+    ``regexp_replace`` and ``initcap`` only, so it stays in generated code.
     """
-    pieces = F.regexp_extract_all(c(col), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), F.lit(0))
-    cased = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.when(c(col).isNotNull(), F.array_join(cased, ""))
+    marked = F.regexp_replace(c(col), r"([^\p{L}\p{N} ])", "$1" + WORD_MARK)
+    return F.replace(F.initcap(marked), F.lit(WORD_MARK), F.lit(""))
 
 
 def int_div(a: Column, b: Column) -> Column:
