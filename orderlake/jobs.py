@@ -4,6 +4,7 @@ its result as a DataFrame. Jobs over the star schema share one build per applica
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.plans import dashboards, profiling, quality, validation, views
 from orderlake.plans.layers import layers_for
@@ -365,7 +366,21 @@ def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return merger.apply(_batches(spark, source_dir))
 
 
+_STREAMS: dict[tuple[str, str], object] = {}
+
+
 def _streaming(spark: SparkSession, source_dir: str):
+    """Seed silver from the bulk export and consume the delivered batches as a stream, once per
+    application and source folder; both streaming jobs read the result."""
+    import os
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    if key not in _STREAMS:
+        _STREAMS[key] = _run_stream(spark, source_dir)
+    return _STREAMS[key]
+
+
+def _run_stream(spark: SparkSession, source_dir: str):
     from orderlake.sources.warehouse import Warehouse, checkpoint_root
     from orderlake.streaming.upsert import StreamingSilver
 
@@ -385,11 +400,17 @@ def stream_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batch_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate each delivered file and append the report, stamped, to the batch audit table."""
     from orderlake.plans.batches import batch_quality_report as report
+    from orderlake.plans.refresh import utc_now
     from orderlake.sources.warehouse import Warehouse
 
-    wh = Warehouse.for_session(spark)
-    return wh.append(report(_batches(spark, source_dir)), "audit", "batch_quality")
+    stamp = utc_now()
+    rows = report(_batches(spark, source_dir))
+    log = Warehouse.for_session(spark).append(
+        rows.withColumn("audited_at", F.lit(stamp).cast("timestamp_ntz")), "audit", "batch_quality"
+    )
+    return log.where(F.col("audited_at") == F.lit(stamp).cast("timestamp_ntz")).select(*rows.columns)
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
