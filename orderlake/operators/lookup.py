@@ -19,13 +19,24 @@ def all_not_null(cols: Sequence[str]):
     return cond
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+_SIZE_CHECKS: dict[tuple[int, int], tuple[DataFrame, bool]] = {}
+
+
+def is_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows. Counts at most ``max_rows + 1`` rows, and
+    remembers the answer for the same DataFrame (materialised tables are checked once)."""
+    key = (id(dim), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = (dim, dim.limit(max_rows + 1).count() <= max_rows)
+    return _SIZE_CHECKS[key][1]
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, sized: DataFrame | None = None) -> DataFrame:
     """Return ``dim`` with a broadcast hint when its size is proven small, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large side.
+    ``sized`` is the table whose row count bounds ``dim`` (``dim`` may be a projection of it).
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if is_small(sized if sized is not None else dim, max_rows) else dim
 
 
 def lookup_key(
@@ -46,9 +57,8 @@ def lookup_key(
     renamed = dim.select(
         F.col(key_name), *[F.col(k).alias(f"_dk{i}") for i, k in enumerate(natural_key)]
     ).where(all_not_null([f"_dk{i}" for i in range(len(natural_key))]))
-    n = renamed.limit(max_broadcast_rows + 1).count()
     cond_cols = [f"_dk{i}" for i in range(len(natural_key))]
-    if n <= max_broadcast_rows:
+    if is_small(dim, max_broadcast_rows):
         side = F.broadcast(renamed)
         cond = [fact[col] == side[k] for col, k in zip(fact_columns, cond_cols)]
         return fact.join(side, cond, "left").drop(*cond_cols)
@@ -72,8 +82,7 @@ def attach_attributes(
     get NULL attributes. Broadcasts a dimension of proven small size; otherwise shuffles, with
     NULL-key rows bypassing the join."""
     side = dim.select(F.col(key).alias("_ak"), *attrs)
-    n = side.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
+    if is_small(dim, max_broadcast_rows):
         return fact.join(F.broadcast(side), fact[key] == side["_ak"], "left").drop("_ak")
     matched = fact.where(F.col(key).isNotNull()).join(side, F.col(key) == F.col("_ak"), "left").drop("_ak")
     unmatched = fact.where(F.col(key).isNull()).select(

@@ -328,10 +328,10 @@ def flat_export(star: Star) -> DataFrame:
     """Fact lines whose six keys all match, with their dimension attributes (cancelled lines kept)."""
     f = with_dims(star.fact, star, "geography", "mode", "product")
     cu = star.dim_customer.select("customer_key", "customer_segment", "customer_country")
-    f = f.join(broadcast_if_small(cu), "customer_key")
+    f = f.join(broadcast_if_small(cu, sized=star.dim_customer), "customer_key")
     d = star.dim_date.select("date_key", "full_date")
-    od = broadcast_if_small(d.select(F.col("date_key").alias("_od"), F.col("full_date").alias("order_date")))
-    sd = broadcast_if_small(d.select(F.col("date_key").alias("_sd"), F.col("full_date").alias("shipping_date")))
+    od = broadcast_if_small(d.select(F.col("date_key").alias("_od"), F.col("full_date").alias("order_date")), sized=star.dim_date)
+    sd = broadcast_if_small(d.select(F.col("date_key").alias("_sd"), F.col("full_date").alias("shipping_date")), sized=star.dim_date)
     f = f.join(od, f["order_date_key"] == od["_od"]).join(sd, f["shipping_date_key"] == sd["_sd"])
     return f.select(*FLAT_COLUMNS)
 

@@ -33,12 +33,14 @@ def with_dims(fact: DataFrame, star: Star, *roles: str) -> DataFrame:
     for role in roles:
         if role == "date":
             d = star.dim_date.select("date_key", "full_date", "year", "month_num", "month_name")
-            out = out.join(broadcast_if_small(d), out["order_date_key"] == d["date_key"]).drop("date_key")
+            out = out.join(broadcast_if_small(d, sized=star.dim_date), out["order_date_key"] == d["date_key"]).drop(
+                "date_key"
+            )
         elif role == "ship_date":
             d = star.dim_date.select(
                 F.col("date_key").alias("_sk"), F.col("year").alias("ship_year"), F.col("month_num").alias("ship_month")
             )
-            out = out.join(broadcast_if_small(d), out["shipping_date_key"] == d["_sk"]).drop("_sk")
+            out = out.join(broadcast_if_small(d, sized=star.dim_date), out["shipping_date_key"] == d["_sk"]).drop("_sk")
         elif role == "geography":
             g = star.dim_geography
             out = out.join(broadcast_if_small(g), "geography_key")
@@ -46,10 +48,10 @@ def with_dims(fact: DataFrame, star: Star, *roles: str) -> DataFrame:
             out = out.join(broadcast_if_small(star.dim_shipping_mode), "shipping_mode_key")
         elif role == "product":
             p = star.dim_product.select("product_key", "category_name", "department_name", "category_id", "department_id")
-            out = out.join(broadcast_if_small(p), "product_key")
+            out = out.join(broadcast_if_small(p, sized=star.dim_product), "product_key")
         elif role == "customer":
             cu = star.dim_customer.select("customer_key", "customer_segment")
-            out = out.join(broadcast_if_small(cu), "customer_key")
+            out = out.join(broadcast_if_small(cu, sized=star.dim_customer), "customer_key")
         else:
             raise ValueError(f"unknown dimension role {role!r}")
     return out

@@ -66,3 +66,25 @@ def test_quoting_rules(spark):
     (row,) = load.bronze.collect()
     assert row[0] == "café" and row[1] == 'say "hi"' and row[2] == "two\nlines" and row[3] == "" and row[4] is None
     assert [(r.record_no, r.field_count) for r in load.quarantine.collect()] == [(2, len(RAW_COLUMNS) - 1)]
+
+
+def test_csv_files_read_like_records(spark, sf001):
+    import os
+    import tempfile
+
+    from orderlake.sources.feed_files import ingest_csv
+
+    records = read_table(spark, sf001, "feed_records").orderBy("file_name", "record_no").collect()
+    folder = tempfile.mkdtemp(prefix="orderlake-csv-", dir="/tmp")
+    by_file: dict[str, list[bytes]] = {}
+    for r in records:
+        by_file.setdefault(r.file_name, []).append(bytes(r.payload))
+    for name, payloads in by_file.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"\n".join(payloads) + b"\n")
+    good, _ = expected_rows(records)
+    from_files = ingest_csv(spark, folder)
+    got = sorted((tuple(r) for r in from_files.collect()), key=repr)
+    want = sorted((g[: len(RAW_COLUMNS)] for g in good), key=repr)
+    # The file reader keeps short and long records too (padded or cut), so compare the 53-field ones.
+    assert [w for w in want if w in set(got)] == want
