@@ -459,3 +459,15 @@ def reconcile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderlake.plans.reconcile import reconcile_measures as check
 
     return check(_star(spark, source_dir))
+
+
+def gold_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.gold_row_counts(_star(spark, source_dir))
+
+
+def critical_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.critical_nulls(layers_for(spark, source_dir).silver)
+
+
+def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.unmatched_keys(_star(spark, source_dir).fact)

@@ -134,3 +134,15 @@ def critical_nulls(silver: DataFrame) -> DataFrame:
     """Silver rows missing order id, customer id or net sales."""
     cond = F.col("order_id").isNull() | F.col("customer_id").isNull() | F.col("net_sales").isNull()
     return silver.agg(F.count_if(cond).alias("critical_null_rows"))
+
+
+def unmatched_keys(fact: DataFrame) -> DataFrame:
+    """NULL counts of the customer, product, geography, mode and order-date keys of the fact."""
+    keys = ("customer_key", "product_key", "geography_key", "shipping_mode_key", "order_date_key")
+    return fact.agg(*[F.count_if(F.col(k).isNull()).alias(f"null_{k}") for k in keys])
+
+
+def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows of a table under a total order (ties broken by every column)."""
+    rest = [c for c in df.columns if c not in order_by]
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in [*order_by, *rest]]).limit(n)
