@@ -471,3 +471,13 @@ def critical_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.unmatched_keys(_star(spark, source_dir).fact)
+
+
+def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.returns_by_category(_star(spark, source_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlake.plans.cohorts import customer_repeat_rate as rate
+
+    return rate(layers_for(spark, source_dir).silver)

@@ -378,3 +378,8 @@ def measures_any_grain(star: Star) -> DataFrame:
     from orderlake.plans.measures import ALL_MEASURES
 
     return measures(star, list(ALL_MEASURES), ["year", "shipping_mode"])
+
+
+def returns_by_category(star: Star) -> DataFrame:
+    """Monthly return and cancellation counts and rate per product category."""
+    return measures(star, ["total_order_items", "return_count", "return_rate"], ["year", "month_num", "category_name"])

@@ -34,11 +34,18 @@ def _compare(name: str, view: DataFrame, measure: DataFrame, keys: Sequence[str]
     return j.select(F.lit(name).alias("check_name"), _cell(keys).alias("cell"), "view_value", "measure_value", agrees.alias("agrees"))
 
 
+def _with_keys(lines: DataFrame, *keys: str) -> DataFrame:
+    """The lines a view keeps: those whose keys for its inner-joined dimensions are set."""
+    for k in keys:
+        lines = lines.where(F.col(k).isNotNull())
+    return lines
+
+
 def reconcile_measures(star: Star) -> DataFrame:
     valid = {"is_return_or_cancellation": False}
 
     keys = ["year", "month_num", "month_name", "market", "order_region", "shipping_mode"]
-    lines = slice_lines(star, keys, valid)
+    lines = _with_keys(slice_lines(star, keys, valid), "geography_key", "shipping_mode_key")
     late = lines.groupBy(*keys).agg(F.count("*").alias("_n"), F.count_if(F.col("is_late_delivery")).alias("_late"))
     late_m = late.select(*keys, pct_r2(F.col("_late"), F.col("_n"), OUT).alias("measure_value"))
     out = _compare("late_rate", views.delivery_performance(star), late_m, keys, "late_delivery_rate_pct")
@@ -49,7 +56,7 @@ def reconcile_measures(star: Star) -> DataFrame:
     out = out.unionByName(_compare("otif", views.otif_monthly(star), otif_m, okeys, "otif_rate_pct"))
 
     mkeys = ["year", "month_num", "shipping_mode", "market"]
-    m = slice_lines(star, mkeys, valid).groupBy(*mkeys).agg(
+    m = _with_keys(slice_lines(star, mkeys, valid), "geography_key", "shipping_mode_key").groupBy(*mkeys).agg(
         F.sum("profit_per_order").alias("_p"), F.sum("net_sales").alias("_s")
     )
     margin = F.coalesce(round_ratio(unscaled(F.col("_p"), 2) * 100, unscaled(F.col("_s"), 2), 2, OUT), F.lit(0).cast(OUT))
@@ -57,7 +64,7 @@ def reconcile_measures(star: Star) -> DataFrame:
     out = out.unionByName(_compare("margin", views.shipping_cost_efficiency(star), margin_m, mkeys, "profit_margin_pct"))
 
     rkeys = ["market", "order_region", "order_country", "customer_segment"]
-    r = slice_lines(star, rkeys, valid).groupBy(*rkeys).agg(
+    r = _with_keys(slice_lines(star, rkeys, valid), "geography_key", "customer_key").groupBy(*rkeys).agg(
         F.sum("days_shipping_actual").alias("_d"), F.count("days_shipping_actual").alias("_c")
     )
     lead_m = r.select(*rkeys, round_ratio(F.col("_d"), F.col("_c"), 2, OUT).alias("measure_value"))

@@ -43,3 +43,21 @@ def test_otif_collapses_within_each_slice(star):
         summed[(r.year, r.month_num)] += r.otif_orders
     month = {(r.year, r.month_num): r.otif_orders for r in by_month.collect()}
     assert all(summed[k] >= month[k] for k in month)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_measures_reproduce_views(spark, folder):
+    import os
+
+    from orderlake.plans import views
+    from orderlake.plans.reconcile import reconcile_measures
+    from tests.conftest import data_root
+
+    star = layers_for(spark, os.path.join(data_root(), folder)).star
+    rows = reconcile_measures(star).collect()
+    assert rows and all(r.agrees for r in rows)
+    expected = sum(
+        v(star).count()
+        for v in (views.delivery_performance, views.otif_monthly, views.shipping_cost_efficiency, views.regional_performance)
+    )
+    assert len(rows) == expected
