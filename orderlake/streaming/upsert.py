@@ -2,12 +2,15 @@
 
 The batch feed is read as a file stream. Each micro-batch is merged into the current-version
 state with the same total order as the batch job (``orderlake.plans.batches``), so rows may
-arrive in any order and a late row never replaces a version from a greater batch. The merge is
-idempotent, so replaying a micro-batch after a restart (the checkpoint records which files were
-consumed) neither loses nor doubles rows.
-
-Monthly KPIs are maintained by retraction: for the item ids a micro-batch touches, the counts of
-their old versions are subtracted and those of their new versions added.
+arrive in any order and a late row never replaces a version from a greater batch.
+
+State, silver and the KPI counts are stored partitioned by a hash bucket of the item id. A
+micro-batch reads and rewrites only the buckets its rows fall into (dynamic partition
+overwrite), so its cost follows the size of the touched buckets, not of the whole table. The KPI
+counts are kept per bucket and recomputed from each touched bucket's new silver rows, which
+retracts replaced line versions. Every step is a function of the merged state, so replaying a
+micro-batch after a restart (the checkpoint records which files were consumed) neither loses
+nor doubles rows.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from orderlake.functions.columns import pct_r2
 from orderlake.plans import batches as batch_job
+from orderlake.plans import silver as silver_job
 from orderlake.sources.schema import RAW_SCHEMA
 from orderlake.sources.warehouse import Warehouse
 
@@ -27,59 +31,81 @@ BATCH_SCHEMA = StructType(
 )
 
 KPI_KEYS = ("year", "month_num")
+BUCKET = "_bucket"
 
 
-def monthly_counts(silver: DataFrame) -> DataFrame:
+def monthly_counts(silver: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines and late lines per order month."""
     valid = silver.where(~F.col("is_return_or_cancellation"))
-    return valid.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month_num")).agg(
-        F.count("*").alias("total_order_items"), F.count_if(F.col("is_late_delivery")).alias("total_late_orders")
-    )
+    return valid.groupBy(
+        *extra_keys, F.year("order_date").alias("year"), F.month("order_date").alias("month_num")
+    ).agg(F.count("*").alias("total_order_items"), F.count_if(F.col("is_late_delivery")).alias("total_late_orders"))
 
 
 def kpi_view(counts: DataFrame) -> DataFrame:
-    live = counts.where(F.col("total_order_items") > 0)
+    """Monthly KPI rows from (possibly per-bucket) counts."""
+    totals = counts.groupBy(*KPI_KEYS).agg(
+        F.sum("total_order_items").cast("bigint").alias("total_order_items"),
+        F.sum("total_late_orders").cast("bigint").alias("total_late_orders"),
+    )
+    live = totals.where(F.col("total_order_items") > 0)
     return live.select(
         "year", "month_num", "total_order_items", "total_late_orders",
         pct_r2(F.col("total_late_orders"), F.col("total_order_items")).alias("late_delivery_rate_pct"),
     )
 
 
-class StreamingSilver:
-    """A file stream of delivered batches merged into silver, with monthly KPIs by retraction."""
+def bucketed_silver(versions: DataFrame) -> DataFrame:
+    """Silver cleaning of current versions that keeps each row's bucket column."""
+    typed = versions.select(*silver_job.typed_columns(), *silver_job.standardised_text(), F.col(BUCKET))
+    typed = typed.withColumn("is_return_or_cancellation", silver_job.return_flag())
+    return silver_job.with_delivery(typed.where(silver_job.has_dates())).select(*silver_job.SILVER_COLUMNS, BUCKET)
+
 
-    def __init__(self, spark: SparkSession, wh: Warehouse, checkpoint: str):
-        self.spark, self.wh, self.checkpoint = spark, wh, checkpoint
+class StreamingSilver:
+    """A file stream of delivered batches merged into bucketed silver, with per-bucket KPIs."""
+
+    def __init__(self, spark: SparkSession, wh: Warehouse, checkpoint: str, buckets: int = 64):
+        self.spark, self.wh, self.checkpoint, self.buckets = spark, wh, checkpoint, buckets
+        self.state_path = f"{wh.root}/silver/order_versions_bucketed"
+        self.silver_path = f"{wh.root}/silver/orders_clean_bucketed"
+        self.counts_path = f"{wh.root}/gold/monthly_delivery_counts_bucketed"
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64("Order_Item_Id"), F.lit(self.buckets)).cast("int"))
+
+    @staticmethod
+    def _replace_buckets(df: DataFrame, path: str) -> None:
+        """Replace exactly the buckets present in ``df``; other buckets keep their files."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+    def _publish(self, versions: DataFrame) -> None:
+        """Stage merged versions of some buckets, then replace those buckets in the state, the
+        silver table and the per-bucket counts."""
+        staged = self.wh.write(versions.select(*batch_job.VERSION_COLUMNS, BUCKET), "staging", "order_versions")
+        silver = self.wh.write(bucketed_silver(staged), "staging", "orders_clean")
+        buckets = staged.select(BUCKET).distinct()
+        counts = monthly_counts(silver, (BUCKET,))
+        # A bucket whose lines all left silver still needs its old counts replaced: give it a zero row.
+        empty = buckets.join(counts.select(BUCKET).distinct(), BUCKET, "left_anti").select(
+            BUCKET, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month_num"),
+            F.lit(0).cast("bigint").alias("total_order_items"), F.lit(0).cast("bigint").alias("total_late_orders"),
+        )
+        self._replace_buckets(staged, self.state_path)
+        self._replace_buckets(silver, self.silver_path)
+        self._replace_buckets(counts.unionByName(empty), self.counts_path)
 
     def seed(self, raw: DataFrame) -> None:
-        state = self.wh.write(batch_job.current_versions(batch_job.as_versions(raw)), "silver", "order_versions")
-        clean, _ = batch_job.silver_from_versions(state)
-        clean = self.wh.write(clean, "silver", "orders_clean")
-        self.wh.write(monthly_counts(clean), "gold", "monthly_delivery_counts")
+        self._publish(self.bucket_of(batch_job.current_versions(batch_job.as_versions(raw))))
 
     def _merge(self, micro: DataFrame, epoch_id: int) -> None:
-        incoming = micro.select(*batch_job.VERSION_COLUMNS)
-        old_state = self.wh.read("silver", "order_versions")
-        touched = incoming.select("Order_Item_Id").distinct()
-        old_touched = old_state.join(touched, old_state["Order_Item_Id"].eqNullSafe(touched["Order_Item_Id"]), "left_semi")
-        new_touched = batch_job.current_versions(old_touched.unionByName(incoming))
-        untouched = old_state.join(touched, old_state["Order_Item_Id"].eqNullSafe(touched["Order_Item_Id"]), "left_anti")
-        new_state = self.wh.write(untouched.unionByName(new_touched), "silver", "order_versions")
-
-        old_clean, _ = batch_job.silver_from_versions(old_touched)
-        new_clean, _ = batch_job.silver_from_versions(new_touched)
-        delta = monthly_counts(new_clean).unionByName(
-            monthly_counts(old_clean).select(
-                *KPI_KEYS, (-F.col("total_order_items")).alias("total_order_items"),
-                (-F.col("total_late_orders")).alias("total_late_orders"),
-            )
-        )
-        counts = self.wh.read("gold", "monthly_delivery_counts").unionByName(delta).groupBy(*KPI_KEYS).agg(
-            F.sum("total_order_items").alias("total_order_items"), F.sum("total_late_orders").alias("total_late_orders")
-        )
-        self.wh.write(counts, "gold", "monthly_delivery_counts")
-        clean, _ = batch_job.silver_from_versions(new_state)
-        self.wh.write(clean, "silver", "orders_clean")
+        incoming = self.bucket_of(micro.select(*batch_job.VERSION_COLUMNS))
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
+        if not touched:
+            return
+        old = self.spark.read.parquet(self.state_path).where(F.col(BUCKET).isin(touched))
+        merged = batch_job.current_versions(old.select(*batch_job.VERSION_COLUMNS).unionByName(incoming.drop(BUCKET)))
+        self._publish(self.bucket_of(merged))
 
     def run(self, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
         """Consume every available delivery file in ``folder`` matching ``file_glob``, then stop."""
@@ -96,7 +122,8 @@ class StreamingSilver:
         query.awaitTermination()
 
     def silver(self) -> DataFrame:
-        return self.wh.read("silver", "orders_clean")
+        return self.spark.read.parquet(self.silver_path).select(*silver_job.SILVER_COLUMNS)
 
     def kpis(self) -> DataFrame:
-        return kpi_view(self.wh.read("gold", "monthly_delivery_counts"))
+        return kpi_view(self.spark.read.parquet(self.counts_path))
+
