@@ -361,7 +361,10 @@ def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderlake.plans.batches import SilverMerger
     from orderlake.sources.warehouse import Warehouse
 
-    merger = SilverMerger(spark, Warehouse.for_session(spark, "batch-upsert"))
+    import uuid
+
+    # The merger's progress log lives under its own root; a restart passes the same root again.
+    merger = SilverMerger(spark, Warehouse.for_session(spark, f"batch-upsert-{uuid.uuid4().hex[:12]}"))
     merger.seed(_raw(spark, source_dir))
     return merger.apply(_batches(spark, source_dir))
 
@@ -384,8 +387,12 @@ def _run_stream(spark: SparkSession, source_dir: str):
     from orderlake.sources.warehouse import Warehouse, checkpoint_root
     from orderlake.streaming.upsert import StreamingSilver
 
-    wh = Warehouse.for_session(spark, "stream-upsert")
-    stream = StreamingSilver(spark, wh, f"{checkpoint_root(spark)}/stream-upsert-{wh.run_id}")
+    import uuid
+
+    # Bucketed stream tables keep stable paths (a restart resumes them), so each stream gets its own root.
+    name = f"stream-upsert-{uuid.uuid4().hex[:12]}"
+    wh = Warehouse.for_session(spark, name)
+    stream = StreamingSilver(spark, wh, f"{checkpoint_root(spark)}/{name}-checkpoint")
     stream.seed(_raw(spark, source_dir))
     stream.run(source_dir, "order_line_batches.parquet")
     return stream
