@@ -3,15 +3,20 @@
 ``build_layers`` runs the cleaning and star-schema jobs and writes each table to the warehouse;
 later steps read the written Parquet, which cuts lineage and lets a lost executor recompute from
 files instead of from the raw feed. ``layers_for`` keeps one build per Spark application and
-source folder so a session that runs many queries pays for the build once.
+source folder, and, under a configured shared checkpoint folder, one build per code version and
+source that later applications reuse.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import threading
+from pathlib import Path
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import silver as silver_job
@@ -64,11 +69,83 @@ _BUILT: dict[tuple[str, str], Layers] = {}
 _LOCK = threading.Lock()
 
 
+def code_fingerprint() -> str:
+    """Hash of this package's source, so a cached build is never reused by other code."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql"):
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
+def source_fingerprint(raw: DataFrame, source_dir: str) -> str:
+    """Hash of the source folder, its files and its row count."""
+    h = hashlib.sha256(os.path.abspath(source_dir).encode())
+    for f in sorted(raw.inputFiles()):
+        h.update(f.encode())
+    h.update(str(raw.count()).encode())
+    return h.hexdigest()[:16]
+
+
+def shared_build_root(spark: SparkSession, raw: DataFrame, source_dir: str) -> str | None:
+    """A build folder under the configured ``spark.checkpoint.dir`` shared by every application
+    that runs the same code on the same source; None when no such folder is configured."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        return None
+    return f"{base.rstrip('/')}/orderlake-builds/{code_fingerprint()}-{source_fingerprint(raw, source_dir)}"
+
+
+def _manifest(root: str) -> str:
+    return f"{root}/_manifest"
+
+
+def load_build(spark: SparkSession, raw: DataFrame, root: str) -> Layers | None:
+    """The layers of a completed build under ``root``, or None if there is none."""
+    try:
+        text = spark.read.text(_manifest(root)).first()
+    except AnalysisException:
+        return None
+    if text is None:
+        return None
+    paths = json.loads(text[0])
+    wh = Warehouse(spark, root)
+    for key, path in paths.items():
+        layer, table = key.split(".")
+        wh._published[(layer, table)] = path
+    t = {table: spark.read.parquet(path) for table, path in ((k.split(".")[1], v) for k, v in paths.items())}
+    fact = t["fact_order_items"].select(*star_job.FACT_COLUMNS, "order_year")
+    star = Star(t["dim_date"], t["dim_customer"], t["dim_product"], t["dim_geography"], t["dim_shipping_mode"], fact)
+    return Layers(raw, t["orders_clean"], t["orders_excluded_no_dates"], star, wh)
+
+
+def save_manifest(spark: SparkSession, layers: Layers) -> None:
+    paths = {f"{layer}.{table}": path for (layer, table), path in layers.warehouse._published.items()}
+    spark.createDataFrame([(json.dumps(paths),)], "manifest string").coalesce(1).write.mode("overwrite").text(
+        _manifest(layers.warehouse.root)
+    )
+
+
 def layers_for(spark: SparkSession, source_dir: str) -> Layers:
-    """The layers built from ``source_dir``'s order lines, built on first use in this application."""
+    """The layers built from ``source_dir``'s order lines.
+
+    Built on first use in this application; when ``spark.checkpoint.dir`` names a shared folder,
+    a completed build of the same code and source is reused across applications.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     with _LOCK:
         if key not in _BUILT:
-            wh = Warehouse.for_session(spark, "build-" + str(abs(hash(key[1])) % 10**10))
-            _BUILT[key] = build_layers(read_order_lines(spark, source_dir), wh)
+            raw = read_order_lines(spark, source_dir)
+            root = shared_build_root(spark, raw, source_dir)
+            layers = load_build(spark, raw, root) if root else None
+            if layers is None:
+                wh = Warehouse(spark, root) if root else Warehouse.for_session(
+                    spark, "build-" + str(abs(hash(key[1])) % 10**10)
+                )
+                layers = build_layers(raw, wh)
+                if root:
+                    save_manifest(spark, layers)
+            _BUILT[key] = layers
         return _BUILT[key]
