@@ -89,11 +89,15 @@ def source_fingerprint(raw: DataFrame, source_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
+REUSE_CONF = "orderlake.build.reuse"
+
+
 def shared_build_root(spark: SparkSession, raw: DataFrame, source_dir: str) -> str | None:
     """A build folder under the configured ``spark.checkpoint.dir`` shared by every application
-    that runs the same code on the same source; None when no such folder is configured."""
+    that runs the same code on the same source; None when no such folder is configured or when
+    ``orderlake.build.reuse`` is ``false``."""
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    if not base or spark.conf.get(REUSE_CONF, "true").lower() == "false":
         return None
     return f"{base.rstrip('/')}/orderlake-builds/{code_fingerprint()}-{source_fingerprint(raw, source_dir)}"
 
