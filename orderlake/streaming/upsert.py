@@ -79,15 +79,20 @@ class StreamingSilver:
         """Replace exactly the buckets present in ``df``; other buckets keep their files."""
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
+    def _stage(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` to a fresh staging folder, one task per bucket, and read it back."""
+        path = self.wh.location("staging", table)
+        df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        return self.spark.read.parquet(path)
+
     def _publish(self, versions: DataFrame) -> None:
         """Stage merged versions of some buckets, then replace those buckets in the state, the
         silver table and the per-bucket counts."""
-        staged = self.wh.write(versions.select(*batch_job.VERSION_COLUMNS, BUCKET), "staging", "order_versions")
-        silver = self.wh.write(bucketed_silver(staged), "staging", "orders_clean")
-        buckets = staged.select(BUCKET).distinct()
+        staged = self._stage(versions.select(*batch_job.VERSION_COLUMNS, BUCKET), "order_versions")
+        silver = self._stage(bucketed_silver(staged), "orders_clean")
         counts = monthly_counts(silver, (BUCKET,))
         # A bucket whose lines all left silver still needs its old counts replaced: give it a zero row.
-        empty = buckets.join(counts.select(BUCKET).distinct(), BUCKET, "left_anti").select(
+        empty = staged.select(BUCKET).distinct().join(counts.select(BUCKET).distinct(), BUCKET, "left_anti").select(
             BUCKET, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month_num"),
             F.lit(0).cast("bigint").alias("total_order_items"), F.lit(0).cast("bigint").alias("total_late_orders"),
         )
