@@ -160,6 +160,10 @@ def fact_order_items(
 
 def clustered_fact(fact: DataFrame) -> DataFrame:
     """Lay the fact out so date and geography filters skip files: range-partitioned by order
-    date and geography, sorted within each file. Written partitioned by ``order_year``."""
-    order = [F.col("order_date_key"), F.col("geography_key")]
+    date and geography, sorted within each file. Written partitioned by ``order_year``.
+
+    The item id closes the range key, so a single hot (date, destination) pair still splits
+    across several write tasks instead of landing in one.
+    """
+    order = [F.col("order_date_key"), F.col("geography_key"), F.col("order_item_id")]
     return fact.repartitionByRange(*order).sortWithinPartitions(*order)
