@@ -432,10 +432,14 @@ def ingest_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     from orderlake.sources.tables import read_table
     from orderlake.sources.warehouse import Warehouse
 
+    from orderlake.plans.layers import report_counts
+
     load = ingest_feed_records(read_table(spark, source_dir, "feed_records"))
     wh = Warehouse.for_session(spark, "feed-ingest")
-    wh.write(load.quarantine, "bronze", "feed_records_quarantine")
-    return wh.write(load.bronze, "bronze", "orders_raw")
+    quarantine = wh.write(load.quarantine, "bronze", "feed_records_quarantine")
+    bronze = wh.write(load.bronze, "bronze", "orders_raw")
+    report_counts(wh, "feed_ingest_counts", loaded_records=bronze, quarantined_records=quarantine)
+    return bronze
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:

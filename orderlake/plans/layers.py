@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.plans import silver as silver_job
 from orderlake.plans import star as star_job
@@ -42,9 +43,17 @@ def build_silver_layer(raw: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFr
     split = silver_job.clean_typed(typed)
     clean = wh.write(split.clean, "silver", "orders_clean")
     excluded = wh.write(split.excluded, "silver", "orders_excluded_no_dates")
+    report_counts(wh, "silver_counts", bronze_rows=raw, silver_rows=clean, excluded_rows=excluded)
     return clean, excluded
 
 
+def report_counts(wh: Warehouse, table: str, **frames: DataFrame) -> None:
+    """Append one stamped row of row counts (one column per named frame) to an audit table."""
+    counts = {name: df.count() for name, df in frames.items()}
+    row = wh.spark.createDataFrame([tuple(counts.values())], ", ".join(f"{n} bigint" for n in counts))
+    wh.append(row.withColumn("reported_at", F.current_timestamp()).withColumn("run_id", F.lit(wh.run_id)), "audit", table)
+
+
 def build_gold_layer(clean: DataFrame, wh: Warehouse) -> Star:
     """Write the five dimensions, then the fact partitioned by order year and clustered by
     order date and geography, then publish the gold views."""
@@ -57,6 +66,10 @@ def build_gold_layer(clean: DataFrame, wh: Warehouse) -> Star:
     fact = wh.write(star_job.clustered_fact(fact), "gold", "fact_order_items", partition_by=["order_year"])
     fact = fact.select(*star_job.FACT_COLUMNS, "order_year")
     wh.publish("gold", GOLD_TABLES)
+    report_counts(
+        wh, "gold_row_counts", dim_date=dates, dim_customer=customer, dim_product=product,
+        dim_geography=geography, dim_shipping_mode=mode, fact_order_items=fact,
+    )
     return Star(dates, customer, product, geography, mode, fact)
 
 
