@@ -356,6 +356,11 @@ def _batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_order_batches(spark, source_dir)
 
 
+def _dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bulk-export rows reduced to one per item id, as the silver build wrote them."""
+    return layers_for(spark, source_dir).warehouse.read("silver", "orders_dedup")
+
+
 def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seed silver from the bulk export, then merge every delivered batch not yet applied."""
     from orderlake.plans.batches import SilverMerger
@@ -365,7 +370,7 @@ def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
     # The merger's progress log lives under its own root; a restart passes the same root again.
     merger = SilverMerger(spark, Warehouse.for_session(spark, f"batch-upsert-{uuid.uuid4().hex[:12]}"))
-    merger.seed(_raw(spark, source_dir))
+    merger.seed_deduplicated(_dedup(spark, source_dir))
     return merger.apply(_batches(spark, source_dir))
 
 
@@ -393,7 +398,7 @@ def _run_stream(spark: SparkSession, source_dir: str):
     name = f"stream-upsert-{uuid.uuid4().hex[:12]}"
     wh = Warehouse.for_session(spark, name)
     stream = StreamingSilver(spark, wh, f"{checkpoint_root(spark)}/{name}-checkpoint")
-    stream.seed(_raw(spark, source_dir))
+    stream.seed_deduplicated(_dedup(spark, source_dir))
     stream.run(source_dir, "order_line_batches.parquet")
     return stream
 

@@ -38,9 +38,10 @@ class Layers(NamedTuple):
 
 
 def build_silver_layer(raw: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Deduplicate and type once (one shuffle), then split into silver and quarantine."""
-    typed = wh.write(silver_job.type_lines(silver_job.dedup_lines(raw)), "silver", "orders_typed")
-    split = silver_job.clean_typed(typed)
+    """Deduplicate once (one shuffle) into ``orders_dedup`` (raw text, one row per item id), then
+    type it and split into silver and quarantine. Incremental merges seed from ``orders_dedup``."""
+    dedup = wh.write(silver_job.dedup_lines(raw), "silver", "orders_dedup")
+    split = silver_job.clean_typed(silver_job.type_lines(dedup))
     clean = wh.write(split.clean, "silver", "orders_clean")
     excluded = wh.write(split.excluded, "silver", "orders_excluded_no_dates")
     report_counts(wh, "silver_counts", bronze_rows=raw, silver_rows=clean, excluded_rows=excluded)

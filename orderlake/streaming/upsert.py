@@ -101,8 +101,13 @@ class StreamingSilver:
         self._replace_buckets(counts.unionByName(empty), self.counts_path)
 
     def seed(self, raw: DataFrame) -> None:
+        """Start from the bulk export (batch 0)."""
         self._publish(self.bucket_of(batch_job.current_versions(batch_job.as_versions(raw))))
 
+    def seed_deduplicated(self, dedup: DataFrame) -> None:
+        """Start from bulk-export rows already reduced to one per item id (silver's dedup)."""
+        self._publish(self.bucket_of(batch_job.as_versions(dedup)))
+
     def _merge(self, micro: DataFrame, epoch_id: int) -> None:
         incoming = self.bucket_of(micro.select(*batch_job.VERSION_COLUMNS))
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
