@@ -1,13 +1,56 @@
 """Named jobs: each takes a Spark session and the folder holding the feed tables, and returns
-its result as a DataFrame. Jobs over the star schema share one build per application."""
+its result as a DataFrame.
+
+Jobs over silver and gold share one build per application (``layers_for``); jobs over the raw
+feed read it directly. Jobs that append to audit tables return only their own run's rows.
+"""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans import dashboards, profiling, quality, validation, views
-from orderlake.plans.layers import layers_for
+from orderlake.plans import (
+    approx,
+    batches,
+    cohorts,
+    dashboards,
+    profiling,
+    quality,
+    reconcile,
+    refresh,
+    risk_model,
+    validation,
+    views,
+)
+from orderlake.plans.layers import layers_for, report_counts
+from orderlake.plans.star import FACT_COLUMNS, Star
+from orderlake.sources import feed_files, tables
+from orderlake.sources.warehouse import Warehouse, checkpoint_root
+from orderlake.streaming.upsert import StreamingSilver
+
+
+def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.read_order_lines(spark, source_dir)
+
+
+def _batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.read_order_batches(spark, source_dir)
+
+
+def _star(spark: SparkSession, source_dir: str) -> Star:
+    return layers_for(spark, source_dir).star
+
+
+def _dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bulk-export rows reduced to one per item id, as the silver build wrote them."""
+    return layers_for(spark, source_dir).warehouse.read("silver", "orders_dedup")
+
+
+# Silver and gold layers.
 
 
 def silver_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -19,94 +62,89 @@ def quarantine_missing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calendar_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers_for(spark, source_dir).star.dim_date
+    return _star(spark, source_dir).dim_date
 
 
 def customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers_for(spark, source_dir).star.dim_customer
+    return _star(spark, source_dir).dim_customer
 
 
 def product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers_for(spark, source_dir).star.dim_product
+    return _star(spark, source_dir).dim_product
 
 
 def geography_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers_for(spark, source_dir).star.dim_geography
+    return _star(spark, source_dir).dim_geography
 
 
 def shipping_mode_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers_for(spark, source_dir).star.dim_shipping_mode
+    return _star(spark, source_dir).dim_shipping_mode
 
 
 def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.plans.star import FACT_COLUMNS
+    return _star(spark, source_dir).fact.select(*FACT_COLUMNS)
+
 
-    return layers_for(spark, source_dir).star.fact.select(*FACT_COLUMNS)
+# KPI views and reports.
 
 
 def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.delivery_performance(layers_for(spark, source_dir).star)
+    return views.delivery_performance(_star(spark, source_dir))
 
 
 def otif_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.otif_monthly(layers_for(spark, source_dir).star)
+    return views.otif_monthly(_star(spark, source_dir))
 
 
 def shipping_cost_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.shipping_cost_efficiency(layers_for(spark, source_dir).star)
+    return views.shipping_cost_efficiency(_star(spark, source_dir))
 
 
 def product_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.product_velocity(layers_for(spark, source_dir).star)
+    return views.product_velocity(_star(spark, source_dir))
 
 
 def regional_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.regional_performance(layers_for(spark, source_dir).star)
+    return views.regional_performance(_star(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.top_categories(layers_for(spark, source_dir).star)
+    return views.top_categories(_star(spark, source_dir))
 
 
 def top_regions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.top_regions(layers_for(spark, source_dir).star)
+    return views.top_regions(_star(spark, source_dir))
 
 
 def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.monthly_summary(layers_for(spark, source_dir).star)
+    return views.monthly_summary(_star(spark, source_dir))
 
 
 def monthly_top_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.monthly_top_category(layers_for(spark, source_dir).star)
+    return views.monthly_top_category(_star(spark, source_dir))
 
 
 def monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.monthly_report(layers_for(spark, source_dir).star)
+    return views.monthly_report(_star(spark, source_dir))
 
 
 def late_rate_by_region_mode(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.late_rate_by_region_mode(layers_for(spark, source_dir).star)
+    return views.late_rate_by_region_mode(_star(spark, source_dir))
 
 
 def transit_day_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.transit_day_distribution(layers_for(spark, source_dir).star)
+    return views.transit_day_distribution(_star(spark, source_dir))
 
 
 def delivery_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.delivery_status_mix(layers_for(spark, source_dir).star)
+    return views.delivery_status_mix(_star(spark, source_dir))
 
 
 def mode_sla_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.mode_sla_profile(layers_for(spark, source_dir).star)
-
-
-# Profiling and data-quality jobs over the raw feed as delivered.
-
+    return views.mode_sla_profile(_star(spark, source_dir))
 
-def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.sources.tables import read_order_lines
 
-    return read_order_lines(spark, source_dir)
+# Profiling and data quality over the raw feed as delivered.
 
 
 def bronze_load_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,12 +229,10 @@ def dq_consistency_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_profile_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 23 checks stamped with the current UTC time and append them to the profiling log."""
-    from orderlake.plans.refresh import append_dq_log
-
-    return append_dq_log(spark, _raw(spark, source_dir))
+    return refresh.append_dq_log(spark, _raw(spark, source_dir))
 
 
-# Cross-layer validation.
+# Cross-layer validation and the full refresh.
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,18 +257,28 @@ def product_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.product_price_audit(layers_for(spark, source_dir).silver)
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild bronze, the profiling log, silver, quarantine and gold; return the reconciliation."""
-    from orderlake.plans.refresh import full_refresh as run
+def gold_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.gold_row_counts(_star(spark, source_dir))
 
-    return run(spark, source_dir)
 
+def critical_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.critical_nulls(layers_for(spark, source_dir).silver)
 
-# Sliceable measures and dashboard datasets.
+
+def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.unmatched_keys(_star(spark, source_dir).fact)
 
 
-def _star(spark: SparkSession, source_dir: str):
-    return layers_for(spark, source_dir).star
+def reconcile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.reconcile_measures(_star(spark, source_dir))
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze, the profiling log, silver, quarantine and gold; return the reconciliation."""
+    return refresh.full_refresh(spark, source_dir)
+
+
+# Sliceable measures and dashboard datasets.
 
 
 def core_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,62 +393,44 @@ def measures_any_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.measures_any_grain(_star(spark, source_dir))
 
 
-# Incremental deliveries, streaming, export files, approximate profiles and the risk model.
-
+def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.returns_by_category(_star(spark, source_dir))
 
-def _batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.sources.tables import read_order_batches
 
-    return read_order_batches(spark, source_dir)
+def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohorts.customer_repeat_rate(layers_for(spark, source_dir).silver)
 
 
-def _dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bulk-export rows reduced to one per item id, as the silver build wrote them."""
-    return layers_for(spark, source_dir).warehouse.read("silver", "orders_dedup")
+# Incremental deliveries and streaming.
 
 
 def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seed silver from the bulk export, then merge every delivered batch not yet applied."""
-    from orderlake.plans.batches import SilverMerger
-    from orderlake.sources.warehouse import Warehouse
-
-    import uuid
+    """Seed silver from the deduplicated bulk export, then merge every batch not yet applied.
 
-    # The merger's progress log lives under its own root; a restart passes the same root again.
-    merger = SilverMerger(spark, Warehouse.for_session(spark, f"batch-upsert-{uuid.uuid4().hex[:12]}"))
+    The merger's progress log lives under its own root; a restart passes the same root again.
+    """
+    merger = batches.SilverMerger(spark, Warehouse.for_session(spark, f"batch-upsert-{uuid.uuid4().hex[:12]}"))
     merger.seed_deduplicated(_dedup(spark, source_dir))
     return merger.apply(_batches(spark, source_dir))
 
 
-_STREAMS: dict[tuple[str, str], object] = {}
-
+_STREAMS: dict[tuple[str, str], StreamingSilver] = {}
 
-def _streaming(spark: SparkSession, source_dir: str):
-    """Seed silver from the bulk export and consume the delivered batches as a stream, once per
-    application and source folder; both streaming jobs read the result."""
-    import os
 
+def _streaming(spark: SparkSession, source_dir: str) -> StreamingSilver:
+    """Seed silver and consume the delivered batches as a stream, once per application and
+    source folder; both streaming jobs read the result."""
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     if key not in _STREAMS:
-        _STREAMS[key] = _run_stream(spark, source_dir)
+        # Bucketed stream tables keep stable paths (a restart resumes them), so each stream has its own root.
+        name = f"stream-upsert-{uuid.uuid4().hex[:12]}"
+        stream = StreamingSilver(spark, Warehouse.for_session(spark, name), f"{checkpoint_root(spark)}/{name}-checkpoint")
+        stream.seed_deduplicated(_dedup(spark, source_dir))
+        stream.run(source_dir, "order_line_batches.parquet")
+        _STREAMS[key] = stream
     return _STREAMS[key]
 
 
-def _run_stream(spark: SparkSession, source_dir: str):
-    from orderlake.sources.warehouse import Warehouse, checkpoint_root
-    from orderlake.streaming.upsert import StreamingSilver
-
-    import uuid
-
-    # Bucketed stream tables keep stable paths (a restart resumes them), so each stream gets its own root.
-    name = f"stream-upsert-{uuid.uuid4().hex[:12]}"
-    wh = Warehouse.for_session(spark, name)
-    stream = StreamingSilver(spark, wh, f"{checkpoint_root(spark)}/{name}-checkpoint")
-    stream.seed_deduplicated(_dedup(spark, source_dir))
-    stream.run(source_dir, "order_line_batches.parquet")
-    return stream
-
-
 def stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return _streaming(spark, source_dir).silver()
 
@@ -413,33 +441,22 @@ def stream_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batch_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate each delivered file and append the report, stamped, to the batch audit table."""
-    from orderlake.plans.batches import batch_quality_report as report
-    from orderlake.plans.refresh import utc_now
-    from orderlake.sources.warehouse import Warehouse
-
-    stamp = utc_now()
-    rows = report(_batches(spark, source_dir))
-    log = Warehouse.for_session(spark).append(
-        rows.withColumn("audited_at", F.lit(stamp).cast("timestamp_ntz")), "audit", "batch_quality"
-    )
-    return log.where(F.col("audited_at") == F.lit(stamp).cast("timestamp_ntz")).select(*rows.columns)
+    stamp = F.lit(refresh.utc_now()).cast("timestamp_ntz")
+    rows = batches.batch_quality_report(_batches(spark, source_dir))
+    log = Warehouse.for_session(spark).append(rows.withColumn("audited_at", stamp), "audit", "batch_quality")
+    return log.where(F.col("audited_at") == stamp).select(*rows.columns)
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.plans.batches import late_arrivals as measure
+    return batches.late_arrivals(_batches(spark, source_dir))
 
-    return measure(_batches(spark, source_dir))
+
+# Export files, approximate profiles and the risk model.
 
 
 def ingest_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse export-file records into bronze, quarantining records with a wrong field count."""
-    from orderlake.sources.feed_files import ingest_feed_records
-    from orderlake.sources.tables import read_table
-    from orderlake.sources.warehouse import Warehouse
-
-    from orderlake.plans.layers import report_counts
-
-    load = ingest_feed_records(read_table(spark, source_dir, "feed_records"))
+    load = feed_files.ingest_feed_records(tables.read_table(spark, source_dir, "feed_records"))
     wh = Warehouse.for_session(spark, "feed-ingest")
     quarantine = wh.write(load.quarantine, "bronze", "feed_records_quarantine")
     bronze = wh.write(load.bronze, "bronze", "orders_raw")
@@ -448,52 +465,17 @@ def ingest_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.plans.approx import approx_distinct_customers as estimate
-
-    return estimate(layers_for(spark, source_dir).silver)
+    return approx.approx_distinct_customers(layers_for(spark, source_dir).silver)
 
 
 def approx_hot_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.plans.approx import approx_hot_products as estimate
-
-    return estimate(layers_for(spark, source_dir).silver)
+    return approx.approx_hot_products(layers_for(spark, source_dir).silver)
 
 
 def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on lines before July 2017, save the model, score the later lines."""
-    from orderlake.plans.risk_model import train_and_score
-    from orderlake.sources.warehouse import Warehouse
-
+    """Train on lines before July 2017, save the model, report held-out AUCs, score later lines."""
     wh = Warehouse.for_session(spark, "risk-model")
-    result = train_and_score(layers_for(spark, source_dir).silver, wh.location("models", "late_risk"))
+    result = risk_model.train_and_score(layers_for(spark, source_dir).silver, wh.location("models", "late_risk"))
     metrics = spark.createDataFrame([(result.auc, result.baseline_auc)], "auc double, mode_baseline_auc double")
     wh.append(metrics, "audit", "late_risk_metrics")
     return result.scores
-
-
-def reconcile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.plans.reconcile import reconcile_measures as check
-
-    return check(_star(spark, source_dir))
-
-
-def gold_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.gold_row_counts(_star(spark, source_dir))
-
-
-def critical_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.critical_nulls(layers_for(spark, source_dir).silver)
-
-
-def unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validation.unmatched_keys(_star(spark, source_dir).fact)
-
-
-def returns_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.returns_by_category(_star(spark, source_dir))
-
-
-def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.plans.cohorts import customer_repeat_rate as rate
-
-    return rate(layers_for(spark, source_dir).silver)
