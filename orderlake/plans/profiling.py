@@ -209,7 +209,10 @@ def approx_numeric_profile(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(v).alias("n_values"),
         F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("_q"),
     )
+    # Both columns always get a row, with a zero count and NULL quartiles when the feed is empty.
+    names = raw.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    g = names.join(F.broadcast(g), "column_name", "left")
     return g.select(
-        "column_name", "n_values", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
+        "column_name", F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint").alias("n_values"),
+        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
     )
-

@@ -46,3 +46,18 @@ def test_hot_products_bounds(spark, sf001):
     got = {r.product_id: r.approx_lines for r in approx_hot_products(silver).collect()}
     assert {p for p, c in exact.items() if c > 0.01 * n} <= set(got)
     assert all(exact[p] >= 0.005 * n and abs(got[p] - exact[p]) <= 0.001 * n for p in got)
+
+
+def test_approx_numeric_profile_on_empty_and_dirty_feeds(spark):
+    from orderlake.plans.profiling import approx_numeric_profile
+    from tests.rows import raw_frame
+
+    empty = raw_frame(spark, []).limit(0)
+    rows = {r.column_name: r for r in approx_numeric_profile(empty).collect()}
+    assert set(rows) == {"Sales", "Order_Item_Total"}
+    assert all(r.n_values == 0 and r.p50 is None for r in rows.values())
+    # Made-up values: one malformed sales text is ignored.
+    dirty = raw_frame(spark, [{"Sales": "n/a", "Order_Item_Total": "5.00"}, {"Sales": "3.00", "Order_Item_Total": "7.00"}])
+    rows = {r.column_name: r for r in approx_numeric_profile(dirty).collect()}
+    assert rows["Sales"].n_values == 1 and rows["Sales"].p50 == 3.0
+    assert rows["Order_Item_Total"].n_values == 2
