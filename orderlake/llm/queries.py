@@ -33,11 +33,12 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     The cache of counts is a new one, so every distinct text is encoded; pass ``count_tokens`` a lasting folder to
     keep it between runs.
     """
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
     counted = count_tokens(docs, _vocabulary(), shared_folder(spark, "token-counts"))
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_bytes",
         "n_tokens",
         (F.col("n_tokens") > CONTEXT).alias("over_limit"),
     )
