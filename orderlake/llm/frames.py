@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -38,3 +39,11 @@ def unused(frame: DataFrame, *names: str) -> list[str]:
         taken.add(name.lower())
         found.append(name)
     return found
+
+
+def row_key(*columns: str) -> Column:
+    """A 16-byte digest of the columns' values, by which results find their rows again.
+
+    Equal rows share it, NULL is a value like others, and unequal rows don't collide in practice.
+    """
+    return F.unhex(F.md5(F.concat_ws("\x1f", *[F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in columns])))

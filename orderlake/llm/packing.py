@@ -47,12 +47,12 @@ def _rows(made: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
-def cutting_patterns(demand: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]:
+def cutting_patterns(demand: dict[int, int], size: int, tolerance: float = 0.001) -> list[tuple[dict[int, int], int]]:
     """Patterns of classes, each summing to at most ``size``, with how often to use each, that cover ``demand`` exactly.
 
     ``demand`` has the number of pieces of each class from 1 to ``size``. A linear program minimises the number of
     sequences. It starts with one pattern for each class; then a knapsack over the classes' dual prices finds the
-    pattern worth adding, until none is. Whole uses are taken as they are, and the few pieces that
+    pattern worth adding, until the program is within ``tolerance`` of its optimum. Whole uses are taken as they are, and the few pieces that
     rounding leaves (fewer than two sequences' worth for each class) are filled in from the largest down.
     """
     classes = np.array(sorted(c for c, n in demand.items() if n), int)
@@ -61,18 +61,22 @@ def cutting_patterns(demand: dict[int, int], size: int) -> list[tuple[dict[int,
     need = np.array([demand[c] for c in classes], float)
     patterns = np.diag(size // classes).astype(float)
     uses = need / np.diag(patterns)
+    inverse = np.diag(1 / np.diag(patterns))
     while True:
-        prices = np.linalg.solve(patterns.T, np.ones(len(classes)))
+        prices = inverse.sum(axis=0)
         entering = _best_pattern(classes, prices, size)
-        if prices @ entering <= 1 + 1e-7:
+        if prices @ entering <= 1 + tolerance:  # no solution is smaller by more than this factor
             break
-        change = np.linalg.solve(patterns, entering)
+        change = inverse @ entering
         limits = np.full(len(classes), np.inf)
         np.divide(uses, change, out=limits, where=change > 1e-9)
         leaving = int(np.argmin(limits))
         step = limits[leaving]
         uses = np.maximum(uses - step * change, 0)
         uses[leaving], patterns[:, leaving] = step, entering
+        inverse[leaving] /= change[leaving]
+        others = np.arange(len(classes)) != leaving
+        inverse[others] -= np.outer(change[others], inverse[leaving])
 
     whole = np.floor(uses + 1e-6).astype(int)
     left = need.astype(int) - patterns.astype(int) @ whole

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.credentials import list_credentials
 from orderlake.llm.frames import saved, shared_folder
 from orderlake.llm.packing import pack, token_pieces
+from orderlake.llm.quality import drop_frequent_lines, text_measures
 from orderlake.llm.sharding import interleave_shards
 from orderlake.llm.token_counts import count_tokens
 
@@ -62,3 +64,42 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = token_pieces(_table(spark, source_dir, "documents"), _vocabulary(), SEQUENCE, END_ID)
     digests = saved(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return pack(digests, SEQUENCE)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of every document's text, and whether it passes the quality rules.
+
+    A document fails with fewer than 50 words, or if over half of its words repeat, or if lines that its source repeats
+    across documents make up over half of it.
+    """
+    docs = _table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    judged = text_measures(drop_frequent_lines(docs))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & ~F.col("depleted")).alias("kept"),
+    )
+
+
+def document_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the sure forms, a digest of their spans, and the list of all spans."""
+    found = list_credentials(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("credentials", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(written(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        written(F.col("credentials")).alias("spans"),
+    )
