@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.contamination import find_items
 from orderlake.llm.credentials import list_credentials
 from orderlake.llm.frames import saved, shared_folder
 from orderlake.llm.packing import pack, token_pieces
@@ -103,3 +104,18 @@ def document_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(written(of("assign", "access", "hex")), 256).alias("base_sha256"),
         written(F.col("credentials")).alias("spans"),
     )
+
+
+def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of every document's words stand in passages of ten words of the benchmark, and of which items."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = find_items(docs, _table(spark, source_dir, "benchmark"))
+    hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return found.select("doc_id", "found.n_words", hit.alias("n_hit"), "found.items").select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
