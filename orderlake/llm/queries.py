@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.contamination import find_items
 from orderlake.llm.credentials import list_credentials
 from orderlake.llm.frames import saved, shared_folder
+from orderlake.llm.languages import identify_languages, learn_languages
 from orderlake.llm.packing import pack, token_pieces
 from orderlake.llm.quality import drop_frequent_lines, text_measures
 from orderlake.llm.sharding import interleave_shards
@@ -119,3 +120,15 @@ def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, by a model that learns from two thirds of the labelled documents.
+
+    The third whose hashed id leaves a remainder of 1 is held out, to measure accuracy on.
+    """
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    model = learn_languages(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
