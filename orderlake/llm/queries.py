@@ -75,7 +75,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     across documents make up over half of it.
     """
     docs = _table(spark, source_dir, "documents").select("doc_id", "source", "text")
-    judged = text_measures(drop_frequent_lines(docs))
+    judged = drop_frequent_lines(text_measures(docs))  # measured first, so that joins don't move the texts
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(
         "doc_id",
