@@ -11,6 +11,7 @@ from orderlake.llm.contamination import find_items
 from orderlake.llm.credentials import list_credentials
 from orderlake.llm.frames import saved, shared_folder
 from orderlake.llm.languages import identify_languages, learn_languages
+from orderlake.llm.near_copies import near_copy_classes
 from orderlake.llm.packing import pack, token_pieces
 from orderlake.llm.quality import drop_frequent_lines, text_measures
 from orderlake.llm.sharding import interleave_shards
@@ -132,3 +133,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's class of near copies, named by the least document id in it."""
+    return near_copy_classes(_table(spark, source_dir, "documents")).select("doc_id", "class_id")
