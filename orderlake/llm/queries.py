@@ -14,6 +14,7 @@ from orderlake.llm.languages import identify_languages, learn_languages
 from orderlake.llm.near_copies import near_copy_classes
 from orderlake.llm.packing import pack, token_pieces
 from orderlake.llm.quality import drop_frequent_lines, text_measures
+from orderlake.llm.repeated_passages import repeated_spans
 from orderlake.llm.sharding import interleave_shards
 from orderlake.llm.token_counts import count_tokens
 
@@ -138,3 +139,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's class of near copies, named by the least document id in it."""
     return near_copy_classes(_table(spark, source_dir, "documents")).select("doc_id", "class_id")
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that also stand elsewhere."""
+    found = repeated_spans(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *[f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
