@@ -63,13 +63,18 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's token pieces and where each lies in the packed training sequences."""
-    pieces = token_pieces(_table(spark, source_dir, "documents"), _vocabulary(), SEQUENCE, END_ID)
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """The token pieces of ``docs`` (doc_id, text) and where each lies in the packed training sequences."""
+    pieces = token_pieces(docs, _vocabulary(), SEQUENCE, END_ID)
     digests = saved(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return pack(digests, SEQUENCE)
 
 
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's token pieces, packed into training sequences."""
+    return pack_documents(_table(spark, source_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures of every document's text, and whether it passes the quality rules.
 
