@@ -16,6 +16,8 @@ from orderlake.llm.frames import saved, unused
 SEED = 64
 _RANDOM = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+#: Powers of the base and of its inverse, as far as they have been needed.
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 SUFFIX = "part int, run long, place int, shared int, tail binary, before binary, text_key binary, start long, strings int"
 CUTS = "text_key binary, start long, end long"
 
@@ -25,10 +27,12 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     n = len(data)
     if n < length:
         return np.zeros(0, np.uint64)
-    up = np.cumprod(np.append(np.uint64(1), np.full(n - 1, _BASE, np.uint64)))
-    down = np.cumprod(np.append(np.uint64(1), np.full(n - length, pow(_BASE, -1, 2**64), np.uint64)))
-    sums = np.append(np.uint64(0), np.cumsum(_RANDOM[data] * up))
-    found = (sums[length:] - sums[:-length]) * down
+    if n > len(_POWERS[0]):
+        size = max(2 * len(_POWERS[0]), n, 1 << 16)
+        _POWERS[:] = [np.cumprod(np.append(np.uint64(1), np.full(size - 1, x, np.uint64))) for x in (_BASE, pow(_BASE, -1, 2**64))]
+    up, down = _POWERS
+    sums = np.append(np.uint64(0), np.cumsum(_RANDOM[data] * up[:n]))
+    found = (sums[length:] - sums[:-length]) * down[: n - length + 1]
     return (found ^ found >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -138,14 +142,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
     texts = docs.select(F.unhex(F.md5(whole)).alias("text_key"), whole.alias("data"))
 
     def sample(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("at", "first", "last", "seed")]))
         for batch in batches:
-            rows = []
-            for data in batch:
-                at, seed, first, last = suffix_starts(np.frombuffer(data.as_py(), np.uint8), length)
-                columns = (x.tolist() for x in (at, first, last, seed.view(np.int64)))
-                rows.append([{"at": a, "first": f, "last": e, "seed": s} for a, f, e, s in zip(*columns, strict=True)])
-            yield pa.array(rows, kind)
+            found = [suffix_starts(np.frombuffer(data.as_py(), np.uint8), length) for data in batch]
+            offsets = np.cumsum([0, *(len(x[0]) for x in found)]).astype(np.int32)
+            at, seed, first, last = (np.concatenate([*x, x[0][:0]]) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
+            rows = pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in (at, first, last, seed)], ["at", "first", "last", "seed"])
+            yield pa.ListArray.from_arrays(offsets, rows)
 
     sample.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     sampled = texts.select("text_key", F.octet_length("data").alias("n_bytes"), F.arrow_udf(sample, "array<struct<at:bigint,first:bigint,last:bigint,seed:bigint>>")("data").alias("starts"))
@@ -199,18 +201,31 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
         shared = np.array([s for *_, s in order] + [0])
         longest = np.maximum(shared[:-1], shared[1:])
         before, keys, start, strings = (table.column(c).to_pylist() for c in ("before", "text_key", "start", "strings"))
-        hashes, owners, begins = [], [], []
+        hashes, owners, begins, held = [], [], [], []
+
+        def hash_held() -> None:
+            """Hash the strings of many suffixes in one go."""
+            every = window_hashes(np.frombuffer(b"".join(x[0] for x in held), np.uint8), length)
+            offsets = np.cumsum([0, *(len(x[0]) for x in held[:-1])])
+            counts = np.array([x[1] for x in held])
+            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            hashes.append(every[np.repeat(offsets, counts) + within])
+            owners.append(np.repeat([x[2] for x in held], counts))
+            begins.append(np.repeat([start[x[2]] for x in held], counts) + within)
+            held.clear()
+
         for (run, place, _), most in zip(order, longest.tolist(), strict=True):
             row = rows[run] + place
             left = before[row]
             if most + len(left) < length:
                 continue
             # of the strings it stands for, those whose part from the suffix on can stand elsewhere
-            some = min(strings[row], len(left) - max(0, length - most) + 1)
-            found = window_hashes(np.frombuffer(left + runs[run][place][1], np.uint8), length)[:some]
-            hashes.append(found)
-            owners.append(np.full(len(found), row))
-            begins.append(start[row] + np.arange(len(found)))
+            data = left + runs[run][place][1]
+            held.append((data, min(strings[row], len(left) - max(0, length - most) + 1, len(data) - length + 1), row))
+            if len(held) == 500:
+                hash_held()
+        if held:
+            hash_held()
         made: list[tuple] = []
         if hashes:
             every, owner, begin = (np.concatenate(x) for x in (hashes, owners, begins))
