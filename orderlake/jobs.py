@@ -426,7 +426,8 @@ def _streaming(spark: SparkSession, source_dir: str) -> StreamingSilver:
         name = f"stream-upsert-{uuid.uuid4().hex[:12]}"
         stream = StreamingSilver(spark, Warehouse.for_session(spark, name), f"{checkpoint_root(spark)}/{name}-checkpoint")
         stream.seed_deduplicated(_dedup(spark, source_dir))
-        stream.run(source_dir, "order_line_batches.parquet")
+        # a pattern matches the table whether it is one file or a folder of part files
+        stream.run(f"{source_dir}/order_line_batches.parque[t]")
         _STREAMS[key] = stream
     return _STREAMS[key]
 
@@ -441,7 +442,7 @@ def stream_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batch_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate each delivered file and append the report, stamped, to the batch audit table."""
-    stamp = F.lit(refresh.utc_now()).cast("timestamp_ntz")
+    stamp = F.lit(refresh.utc_now().isoformat(" ")).cast("timestamp_ntz")
     rows = batches.batch_quality_report(_batches(spark, source_dir))
     log = Warehouse.for_session(spark).append(rows.withColumn("audited_at", stamp), "audit", "batch_quality")
     return log.where(F.col("audited_at") == stamp).select(*rows.columns)

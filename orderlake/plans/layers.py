@@ -57,7 +57,7 @@ def report_counts(wh: Warehouse, table: str, **frames: DataFrame) -> None:
 
 def build_gold_layer(clean: DataFrame, wh: Warehouse) -> Star:
     """Write the five dimensions, then the fact partitioned by order year and clustered by
-    order date and geography, then publish the gold views."""
+    order date and geography."""
     dates = wh.write(star_job.dim_date(clean), "gold", "dim_date")
     customer = wh.write(star_job.dim_customer(clean), "gold", "dim_customer")
     product = wh.write(star_job.dim_product(clean), "gold", "dim_product")
@@ -66,7 +66,6 @@ def build_gold_layer(clean: DataFrame, wh: Warehouse) -> Star:
     fact = star_job.fact_order_items(clean, customer, product, geography, mode)
     fact = wh.write(star_job.clustered_fact(fact), "gold", "fact_order_items", partition_by=["order_year"])
     fact = fact.select(*star_job.FACT_COLUMNS, "order_year")
-    wh.publish("gold", GOLD_TABLES)
     report_counts(
         wh, "gold_row_counts", dim_date=dates, dim_customer=customer, dim_product=product,
         dim_geography=geography, dim_shipping_mode=mode, fact_order_items=fact,
@@ -79,7 +78,7 @@ def build_layers(raw: DataFrame, wh: Warehouse) -> Layers:
     return Layers(raw, clean, excluded, build_gold_layer(clean, wh), wh)
 
 
-_BUILT: dict[tuple[str, str], Layers] = {}
+_BUILT: dict[tuple[str, str, str], Layers] = {}
 _LOCK = threading.Lock()
 
 
@@ -95,12 +94,13 @@ def code_fingerprint() -> str:
 
 
 def source_fingerprint(raw: DataFrame, source_dir: str) -> str:
-    """Hash of the source folder, its files and its row count."""
-    h = hashlib.sha256(os.path.abspath(source_dir).encode())
-    for f in sorted(raw.inputFiles()):
-        h.update(f.encode())
-    h.update(str(raw.count()).encode())
-    return h.hexdigest()[:16]
+    """Hash of the source folder and of each file's path, size and modification time.
+
+    Only file listings are read, so this is cheap enough to repeat on every call.
+    """
+    files = raw.sparkSession.read.format("binaryFile").load(raw.inputFiles())
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{os.path.abspath(source_dir)} {state[0]} {state[1]}".encode()).hexdigest()[:16]
 
 
 REUSE_CONF = "orderlake.build.reuse"
@@ -149,18 +149,18 @@ def save_manifest(spark: SparkSession, layers: Layers) -> None:
 def layers_for(spark: SparkSession, source_dir: str) -> Layers:
     """The layers built from ``source_dir``'s order lines.
 
-    Built on first use in this application; when ``spark.checkpoint.dir`` names a shared folder,
+    Built on first use in this application, and anew when a source file has changed; when ``spark.checkpoint.dir`` names a shared folder,
     a completed build of the same code and source is reused across applications.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    raw = read_order_lines(spark, source_dir)
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), source_fingerprint(raw, source_dir))
     with _LOCK:
         if key not in _BUILT:
-            raw = read_order_lines(spark, source_dir)
             root = shared_build_root(spark, raw, source_dir)
             layers = load_build(spark, raw, root) if root else None
             if layers is None:
                 wh = Warehouse(spark, root) if root else Warehouse.for_session(
-                    spark, "build-" + str(abs(hash(key[1])) % 10**10)
+                    spark, f"build-{key[2]}"
                 )
                 layers = build_layers(raw, wh)
                 if root:

@@ -108,7 +108,7 @@ def numeric_profile(raw: DataFrame) -> DataFrame:
     out = stats.join(median, "_k")
     return out.select(
         "min_sales", "max_sales",
-        round_ratio(unscaled(F.col("_sum"), 10), F.col("_n") * F.lit(10**10), 2, "decimal(20,2)").alias("avg_sales"),
+        round_ratio(unscaled(F.col("_sum"), 10), F.col("_n").cast("decimal(28,0)") * F.lit(10**10), 2, "decimal(20,2)").alias("avg_sales"),
         "median_sale", "min_qty", "max_qty", "min_price", "max_price",
     )
 
@@ -143,7 +143,7 @@ def label_day_gap(raw: DataFrame) -> DataFrame:
     )
     return g.select(
         "Late_delivery_risk",
-        round_ratio(unscaled(F.col("_sum"), 10), F.col("_n") * F.lit(10**10), 2, "decimal(20,2)").alias("avg_day_diff"),
+        round_ratio(unscaled(F.col("_sum"), 10), F.col("_n").cast("decimal(28,0)") * F.lit(10**10), 2, "decimal(20,2)").alias("avg_day_diff"),
         "row_count",
     )
 

@@ -162,6 +162,6 @@ def dq_log_rows(raw: DataFrame, checked_on: dt.datetime) -> DataFrame:
     notes = F.create_map(*[x for n, t in CHECK_NOTES.items() for x in (F.lit(n), F.lit(t))])
     return dq_checks(raw).select(
         "check_name", "check_category", "issue_count",
-        F.lit(checked_on).cast("timestamp_ntz").alias("checked_on"),
+        F.lit(checked_on.isoformat(" ")).cast("timestamp_ntz").alias("checked_on"),
         notes[F.col("check_name")].alias("notes"),
     )

@@ -103,10 +103,10 @@ def standardised_text() -> list[Column]:
     for name, raw in TEXT_COLUMNS:
         col = F.col(raw)
         if name in TITLE_CASED:
-            col = F.trim(title_case(col))
+            col = title_case(col)
         elif name in UPPER_CASED:
-            col = F.trim(F.upper(col))
-        out.append(col.alias(name))
+            col = F.upper(col)
+        out.append(F.trim(col).alias(name))
     return out
 
 
