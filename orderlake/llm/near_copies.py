@@ -191,8 +191,9 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = base.select(row_key("key", "text").alias("row"), "text")
     first = nodes.select("one", F.col("first.row").alias("row"))
     rows = saved(pairs.join(first.toDF("a", "row_a"), "a").join(first.toDF("b", "row_b"), "b"), "candidates")
+    # the keys grow with the texts, so they are not broadcast
     used = saved(
-        texts.join(rows.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct(), "row").groupBy("row").agg(F.first("text").alias("text")), "candidate-texts"
+        texts.join(rows.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct().hint("merge"), "row").groupBy("row").agg(F.first("text").alias("text")), "candidate-texts"
     )
     compared = rows.join(used.toDF("row_a", "text_a"), "row_a").join(used.toDF("row_b", "text_b"), "row_b")
     alike = compared.select("a", "b", F.arrow_udf(_similarity, "double")("text_a", "text_b").alias("shared")).where(F.col("shared") >= similarity)
