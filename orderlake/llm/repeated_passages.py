@@ -22,20 +22,28 @@ SUFFIX = "part int, run long, place int, shared int, tail binary, before binary,
 CUTS = "text_key binary, start long, end long"
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each ``length`` consecutive bytes."""
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over all beginnings of ``data``; the difference of two tells the bytes between them."""
     n = len(data)
-    if n < length:
-        return np.zeros(0, np.uint64)
     if n > len(_POWERS[0]):
         size = max(2 * len(_POWERS[0]), n, 1 << 16)
         _POWERS[:] = [np.cumprod(np.append(np.uint64(1), np.full(size - 1, x, np.uint64))) for x in (_BASE, pow(_BASE, -1, 2**64))]
-    up, down = _POWERS
-    sums = np.append(np.uint64(0), np.cumsum(_RANDOM[data] * up[:n]))
-    found = (sums[length:] - sums[:-length]) * down[: n - length + 1]
+    return np.append(np.uint64(0), np.cumsum(_RANDOM[data] * _POWERS[0][:n]))
+
+
+def _stretch_hashes(sums: np.ndarray, begin: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """A hash of the bytes from each ``begin`` to its ``end``, wherever they stand."""
+    found = (sums[end] - sums[begin]) * _POWERS[1][begin]
     return (found ^ found >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length`` consecutive bytes."""
+    if len(data) < length:
+        return np.zeros(0, np.uint64)
+    return _stretch_hashes(_running_sums(data), slice(len(data) - length + 1), slice(length, None))
+
+
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     padded = np.append(values, np.full(-len(values) % width, ~np.uint64(0), np.uint64)).reshape(-1, width)
     ahead = np.minimum.accumulate(padded, axis=1).ravel()
@@ -43,20 +51,23 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def suffix_starts(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of sampled suffixes, a hash of the bytes that begin each, and the first and the last string each stands for.
+def suffix_starts(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Starts of sampled suffixes, and for each a hash of its beginning, the first and last string it stands for, and a
+    hash of the stretch that these strings cover.
 
     Every string of ``length`` bytes is stood for by the place of the least hash in it, the first of equal ones. That
     depends on its bytes alone, so it is the same place wherever the string stands.
     """
-    hashes, width = window_hashes(data, SEED), length - SEED + 1
-    if len(hashes) < width:
+    if len(data) < length:
         none = np.zeros(0, int)
-        return none, none.astype(np.uint64), none, none
+        return none, none.astype(np.uint64), none, none, none.astype(np.uint64)
+    sums, width = _running_sums(data), length - SEED + 1
+    hashes = _stretch_hashes(sums, slice(len(data) - SEED + 1), slice(SEED, None))
     placed = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
     least = (_sliding_least(placed, width) & np.uint64(0xFFFFFFFF)).astype(int)
     first = np.flatnonzero(np.diff(least, prepend=-1))
-    return least[first], hashes[least[first]], first, np.append(first[1:], len(least)) - 1
+    last = np.append(first[1:], len(least)) - 1
+    return least[first], hashes[least[first]], first, last, _stretch_hashes(sums, first, last + length)
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -131,7 +142,9 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
     one repeated string, if it is long enough. A column named ``repeats`` is replaced.
 
     Suffixes are sampled so that every string of that length contains one. Those whose first bytes occur once are
-    dropped. Tasks sort the others into runs and send each without the prefix it shares with the one before; equal
+    dropped. Where all strings that a suffix stands for are the same in several places, all these places are
+    repeated, and one of them stands for the others from there on, so a passage in very many texts is compared once.
+    Tasks sort the suffixes left into runs and send each without the prefix it shares with the one before; equal
     beginnings meet in one task, which merges the runs. A suffix's longest prefix shared with its neighbours tells
     which strings around its start can repeat at all, and these are compared by 64-bit hashes.
     """
@@ -145,17 +158,27 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
         for batch in batches:
             found = [suffix_starts(np.frombuffer(data.as_py(), np.uint8), length) for data in batch]
             offsets = np.cumsum([0, *(len(x[0]) for x in found)]).astype(np.int32)
-            at, seed, first, last = (np.concatenate([*x, x[0][:0]]) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
-            rows = pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in (at, first, last, seed)], ["at", "first", "last", "seed"])
+            columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 5
+            rows = pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["at", "seed", "first", "last", "stretch"])
             yield pa.ListArray.from_arrays(offsets, rows)
 
     sample.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    sampled = texts.select("text_key", F.octet_length("data").alias("n_bytes"), F.arrow_udf(sample, "array<struct<at:bigint,first:bigint,last:bigint,seed:bigint>>")("data").alias("starts"))
+    sampled = texts.select("text_key", F.octet_length("data").alias("n_bytes"), F.arrow_udf(sample, "array<struct<at:bigint,seed:bigint,first:bigint,last:bigint,stretch:bigint>>")("data").alias("starts"))
     # a text's copies have the same starts, so one of them stands for all
     starts = saved(sampled.select("text_key", F.explode("starts").alias("s")).select("text_key", "s.*").distinct(), "suffix-starts")
     again = starts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    some = saved(starts.join(again, "seed").groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("at", "first", "last", "seed"))).alias("starts")), "repeated-starts")
-    parts = max(1, -(-(some.agg(F.sum(F.size("starts"))).first()[0] or 0) // suffixes_per_task))
+    repeated = saved(starts.join(again, "seed"), "repeated-starts")
+    stretches = repeated.groupBy("seed", "stretch").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "first")).alias("one"))
+    mixed = stretches.groupBy("seed").agg((F.count("*") > 1).alias("mixed"))
+    stands = F.col("mixed") & (F.col("one") == F.struct("text_key", "first"))
+    some = (
+        repeated.join(stretches.join(mixed, "seed"), ["seed", "stretch"])
+        .select("text_key", F.struct("at", "first", "last", "seed", (F.col("places") > 1).alias("whole"), stands.alias("compare")).alias("s"))
+        .where("s.whole OR s.compare")
+    )
+    some = saved(some.groupBy("text_key").agg(F.sort_array(F.collect_list("s")).alias("starts")), "marked-starts")
+    compared = some.agg(F.sum(F.size(F.filter("starts", lambda s: s["compare"])))).first()[0] or 0
+    parts = max(1, -(-compared // suffixes_per_task))
     affected = saved(texts.join(some, "text_key").groupBy("text_key").agg(F.first("data").alias("data"), F.first("starts").alias("starts")), "repeating-texts")
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +186,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
         for batch in batches:
             for row in range(batch.num_rows):
                 key, data, places = (batch.column(c)[row].as_py() for c in ("text_key", "data", "starts"))
-                for s in places:
+                for s in (s for s in places if s["compare"]):
                     at, part = s["at"], s["seed"] % parts
                     held.append((part, data[at : at + length], data[s["first"] : at], key, s["first"], s["last"] - s["first"] + 1))
                 size += len(places) * length * 2
@@ -264,7 +287,10 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
 
     cut.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     spans = "array<struct<start:bigint,end:bigint>>"
-    partly = affected.select("text_key", "data").join(listed, "text_key").select("text_key", F.arrow_udf(cut, f"struct<n_removed:bigint,kept_sha256:string,spans:{spans}>")("data", "cuts").alias("part"))
+    wholes = F.transform(F.filter("starts", lambda s: s["whole"]), lambda s: F.struct(s["first"].alias("start"), (s["last"] + length).alias("end")))
+    every = F.sort_array(F.concat(wholes, F.coalesce("cuts", F.array().cast("array<struct<start:bigint,end:bigint>>"))))
+    marked = affected.join(listed, "text_key", "left").select("text_key", "data", every.alias("cuts")).where(F.size("cuts") > 0)
+    partly = marked.select("text_key", F.arrow_udf(cut, f"struct<n_removed:bigint,kept_sha256:string,spans:{spans}>")("data", "cuts").alias("part"))
     copies = texts.groupBy("text_key").agg(F.count("*").alias("copies"))
     judged = saved(copies.where("copies > 1").join(partly, "text_key", "full"), "repeats").withColumnsRenamed({"text_key": own, "copies": "_copies", "part": "_part"})
     n_bytes = F.octet_length(whole).cast("long")
