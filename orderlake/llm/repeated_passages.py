@@ -14,6 +14,8 @@ from orderlake.llm.frames import saved, unused
 
 #: Bytes that decide where sampled suffixes begin.
 SEED = 64
+#: Tasks that share the places of one beginning in joins, since a passage may stand in a third of all texts.
+SALTS = 16
 _RANDOM = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 #: Powers of the base and of its inverse, as far as they have been needed.
@@ -167,12 +169,14 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
     # a text's copies have the same starts, so one of them stands for all
     starts = saved(sampled.select("text_key", F.explode("starts").alias("s")).select("text_key", "s.*").distinct(), "suffix-starts")
     again = starts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    repeated = saved(starts.join(again, "seed"), "repeated-starts")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    salted = starts.withColumn("salt", F.pmod(F.xxhash64("text_key", "first"), F.lit(SALTS)).cast("int"))
+    repeated = saved(salted.join(again.select("*", salts), ["seed", "salt"]), "repeated-starts")
     stretches = repeated.groupBy("seed", "stretch").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "first")).alias("one"))
     mixed = stretches.groupBy("seed").agg((F.count("*") > 1).alias("mixed"))
     stands = F.col("mixed") & (F.col("one") == F.struct("text_key", "first"))
     some = (
-        repeated.join(stretches.join(mixed, "seed"), ["seed", "stretch"])
+        repeated.join(stretches.join(mixed, "seed").select("*", salts), ["seed", "stretch", "salt"])
         .select("text_key", F.struct("at", "first", "last", "seed", (F.col("places") > 1).alias("whole"), stands.alias("compare")).alias("s"))
         .where("s.whole OR s.compare")
     )
