@@ -1,4 +1,8 @@
-"""Dimension lookups: attach a surrogate key or attributes to fact rows by equality."""
+"""Dimension lookups: attach a surrogate key or attributes to fact rows by equality.
+
+These are plain left joins. Spark broadcasts a dimension whose files are small enough and shuffles for a
+larger one, where adaptive execution splits a hot or NULL key of the fact side over several tasks.
+"""
 
 from __future__ import annotations
 
@@ -7,85 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its row count is at most this many rows and its estimated
-# size fits Spark's broadcast threshold; beyond that the join shuffles on the key.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def all_not_null(cols: Sequence[str]):
-    cond = F.lit(True)
-    for col in cols:
-        cond = cond & F.col(col).isNotNull()
-    return cond
-
-
-_SIZE_CHECKS: dict[tuple[int, int], tuple[DataFrame, bool]] = {}
-
 
-def is_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows. Counts at most ``max_rows + 1`` rows, and
-    remembers the answer for the same DataFrame (materialised tables are checked once)."""
-    key = (id(dim), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = (dim, dim.limit(max_rows + 1).count() <= max_rows)
-    return _SIZE_CHECKS[key][1]
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, sized: DataFrame | None = None) -> DataFrame:
-    """Return ``dim`` with a broadcast hint when its size is proven small, else unchanged.
-
-    ``sized`` is the table whose row count bounds ``dim`` (``dim`` may be a projection of it).
-    """
-    return F.broadcast(dim) if is_small(sized if sized is not None else dim, max_rows) else dim
-
-
-def lookup_key(
-    fact: DataFrame,
-    dim: DataFrame,
-    natural_key: Sequence[str],
-    fact_columns: Sequence[str],
-    key_name: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_key(fact: DataFrame, dim: DataFrame, natural_key: Sequence[str], fact_columns: Sequence[str], key_name: str) -> DataFrame:
     """Left-join ``dim``'s ``key_name`` onto ``fact`` where every ``fact_columns`` value equals
-    the matching ``natural_key`` value; a NULL in any part never matches.
-
-    The dimension is broadcast only when its row count is proven small. Otherwise the join
-    shuffles on the key, and rows with a NULL part skip it entirely so a NULL-heavy key cannot
-    pile up in one shuffle partition (AQE's skew split handles hot non-NULL keys).
-    """
-    renamed = dim.select(
-        F.col(key_name), *[F.col(k).alias(f"_dk{i}") for i, k in enumerate(natural_key)]
-    ).where(all_not_null([f"_dk{i}" for i in range(len(natural_key))]))
-    cond_cols = [f"_dk{i}" for i in range(len(natural_key))]
-    if is_small(dim, max_broadcast_rows):
-        side = F.broadcast(renamed)
-        cond = [fact[col] == side[k] for col, k in zip(fact_columns, cond_cols)]
-        return fact.join(side, cond, "left").drop(*cond_cols)
-    has_null = F.lit(False)
-    for col in fact_columns:
-        has_null = has_null | F.col(col).isNull()
-    cond = [fact[col] == renamed[k] for col, k in zip(fact_columns, cond_cols)]
-    complete = fact.where(~has_null).join(renamed, cond, "left").drop(*cond_cols)
-    partial = fact.where(has_null).withColumn(key_name, F.lit(None).cast("long"))
-    return complete.unionByName(partial)
+    the matching ``natural_key`` value; a NULL in any part never matches."""
+    parts = [f"_dk{i}" for i in range(len(natural_key))]
+    side = dim.select(key_name, *[F.col(k).alias(p) for k, p in zip(natural_key, parts)])
+    return fact.join(side, [fact[c] == side[p] for c, p in zip(fact_columns, parts)], "left").drop(*parts)
 
 
-def attach_attributes(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    attrs: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Left-join ``attrs`` of ``dim`` onto ``fact`` by surrogate ``key``; unmatched or NULL keys
-    get NULL attributes. Broadcasts a dimension of proven small size; otherwise shuffles, with
-    NULL-key rows bypassing the join."""
+def attach_attributes(fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Left-join ``attrs`` of ``dim`` onto ``fact`` by surrogate ``key``; unmatched or NULL keys get NULL attributes."""
     side = dim.select(F.col(key).alias("_ak"), *attrs)
-    if is_small(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(side), fact[key] == side["_ak"], "left").drop("_ak")
-    matched = fact.where(F.col(key).isNotNull()).join(side, F.col(key) == F.col("_ak"), "left").drop("_ak")
-    unmatched = fact.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in attrs]
-    )
-    return matched.unionByName(unmatched)
+    return fact.join(side, fact[key] == side["_ak"], "left").drop("_ak")

@@ -2,23 +2,26 @@
 rankings and shares that escape a filter, and the tables behind each dashboard page.
 
 Time intelligence (prior year, running totals) aggregates by period first and then compares
-periods by a self-join or a window over the small per-period result, so no step reorders
-line-level data. Every window here runs over an aggregate with one row per period or member.
+periods by a window over the small per-period result, so no step reorders line-level data.
+Every window here runs over an aggregate with one row per period or member.
+
+``by`` lists the attributes to group by and ``where`` maps attributes to a value or a list of values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import WIDE_SUM, div0
-from orderlake.operators.lookup import broadcast_if_small
-from orderlake.plans.measures import join_on_keys, measures, otif_by, slice_lines
+from orderlake.plans.measures import ALL_MEASURES, DATE_ATTRS, join_on_keys, matching, measures, otif_by, slice_lines
 from orderlake.plans.star import Star
 from orderlake.plans.views import with_dims
 
+Where = Mapping[str, object] | None
+
 # Shipping modes shown as matrix columns: (column name, cleaned mode).
 MODE_COLUMNS: tuple[tuple[str, str], ...] = (
     ("standard_class", "Standard Class"), ("second_class", "Second Class"),
@@ -39,54 +42,65 @@ def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.lit(1)).join(one, "_k", "left").drop("_k")
 
 
-def core_measures(star: Star, where: Mapping[str, object] | None = None) -> DataFrame:
+def core_measures(star: Star, where: Where = None) -> DataFrame:
     """The base sales, order, delivery and return measures, monthly by market."""
     return measures(star, CORE_MEASURES, ["year", "month_num", "market"], where)
 
 
-def late_rate_by_shipping_date(star: Star, where: Mapping[str, object] | None = None) -> DataFrame:
+def late_rate_by_shipping_date(star: Star, where: Where = None) -> DataFrame:
     """Monthly late-delivery rate with the month taken from the shipping date."""
     m = measures(star, ["valid_lines", "late_order_items", "late_delivery_rate"], ["year", "month_num"], where, "ship")
     return m
 
 
-def otif_by_slice(star: Star, where: Mapping[str, object] | None = None) -> DataFrame:
+def otif_by_slice(star: Star, where: Where = None) -> DataFrame:
     """OTIF orders and rate per month and category, collapsing lines to orders within each slice."""
-    m = measures(star, ["otif_orders", "otif_rate"], ["year", "month_num", "category_name"], where)
-    lines = slice_lines(star, ["year", "month_num", "category_name"], where)
-    totals = otif_by(lines, ["year", "month_num", "category_name"]).select(
-        "year", "month_num", "category_name", F.col("otif_total_orders").alias("total_orders")
-    )
-    return join_on_keys(m, totals, ["year", "month_num", "category_name"]).select(
-        "year", "month_num", "category_name", "total_orders", "otif_orders", "otif_rate"
-    )
+    keys = ["year", "month_num", "category_name"]
+    orders = otif_by(slice_lines(star, keys, where), keys)
+    rate = div0(F.col("otif_orders"), F.col("otif_total_orders"))
+    return orders.select(*keys, F.col("otif_total_orders").alias("total_orders"), "otif_orders", rate.alias("otif_rate"))
 
 
-def _prior_year(per_month: DataFrame, value: str, prior: str) -> DataFrame:
-    """Attach ``prior``: the same month's ``value`` one calendar year earlier (NULL if absent).
+def without(where: Where, *attrs: str) -> dict[str, object]:
+    """The filters on anything but ``attrs``."""
+    return {k: v for k, v in (where or {}).items() if k not in attrs}
 
-    The prior side is read without any date filter, so a slice's first year still finds it.
-    """
-    py = per_month.select((F.col("year") + 1).alias("year"), "month_num", F.col(value).alias(prior))
-    return per_month.join(py, ["year", "month_num"], "left")
 
+def only(where: Where, *attrs: str) -> dict[str, object]:
+    """The filters on ``attrs``."""
+    return {k: v for k, v in (where or {}).items() if k in attrs}
 
-def sales_prior_year(star: Star) -> DataFrame:
-    m = measures(star, ["total_sales"], ["year", "month_num"]).where(F.col("year").isNotNull())
-    j = _prior_year(m, "total_sales", "sales_py")
-    return j.select(
-        "year", "month_num", "total_sales", "sales_py",
-        div0(F.col("total_sales") - F.col("sales_py"), F.col("sales_py")).alias("sales_yoy"),
-    )
 
+def _known_periods(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.where(F.col("year").isNotNull()) if "year" in by else df
 
-def orders_prior_year(star: Star) -> DataFrame:
-    m = measures(star, ["total_orders"], ["year", "month_num"]).where(F.col("year").isNotNull())
-    j = _prior_year(m, "total_orders", "orders_py").fillna(0, ["orders_py"])
-    return j.select(
-        "year", "month_num", "total_orders", "orders_py",
-        div0(F.col("total_orders") - F.col("orders_py"), F.col("orders_py")).alias("orders_yoy"),
-    )
+
+def _yearly(star: Star, names: Sequence[str], by: Sequence[str], where: Where) -> DataFrame:
+    """Measures per ``by`` group over every year, so that each can be compared with the year before."""
+    if "year" not in by or "full_date" in (where or {}):
+        raise ValueError("a comparison with the prior year needs 'year' in by and no filter on full_date")
+    return _known_periods(measures(star, names, by, without(where, "year")), by)
+
+
+def _year_before(value: str, by: Sequence[str]) -> Column:
+    """``value`` of the same group one calendar year earlier, NULL where that year has no lines."""
+    same = Window.partitionBy(*[k for k in by if k != "year"]).orderBy("year")
+    return F.max(value).over(same.rangeBetween(-1, -1))
+
+
+def sales_prior_year(star: Star, by: Sequence[str] = ("year", "month_num"), where: Where = None) -> DataFrame:
+    """Sales beside those of the same ``by`` group a year earlier. A filter on the year picks the rows shown only."""
+    m = _yearly(star, ["total_sales"], by, where).withColumn("sales_py", _year_before("total_sales", by))
+    growth = div0(F.col("total_sales") - F.col("sales_py"), F.col("sales_py"))
+    return matching(m, only(where, "year")).select(*by, "total_sales", "sales_py", growth.alias("sales_yoy"))
+
+
+def orders_prior_year(star: Star, by: Sequence[str] = ("year", "month_num"), where: Where = None) -> DataFrame:
+    """Distinct orders beside those a year earlier (0 without any), as ``sales_prior_year``."""
+    m = _yearly(star, ["total_orders"], by, where)
+    m = m.withColumn("orders_py", F.coalesce(_year_before("total_orders", by), F.lit(0).cast("bigint")))
+    growth = div0(F.col("total_orders") - F.col("orders_py"), F.col("orders_py"))
+    return matching(m, only(where, "year")).select(*by, "total_orders", "orders_py", growth.alias("orders_yoy"))
 
 
 YOY_MEASURES: tuple[tuple[str, str], ...] = (
@@ -97,136 +111,143 @@ YOY_MEASURES: tuple[tuple[str, str], ...] = (
 )
 
 
-def _yoy(per_year: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def _with_changes(per_year: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
     """Relative change of each measure against the previous year (0 without a prior value)."""
-    prior = per_year.select((F.col("year") + 1).alias("year"), *[F.col(m).alias(f"_py_{m}") for _, m in pairs])
-    j = per_year.join(prior, "year", "left")
-    return j.select(
-        "*", *[div0(F.col(m) - F.col(f"_py_{m}"), F.col(f"_py_{m}")).alias(out) for out, m in pairs]
-    )
+    both = per_year.select("*", *[_year_before(m, by).alias(f"_py_{m}") for _, m in pairs])
+    return both.select("*", *[div0(F.col(m) - F.col(f"_py_{m}"), F.col(f"_py_{m}")).alias(out) for out, m in pairs])
 
 
-def measure_yoy(star: Star) -> DataFrame:
-    """Year-over-year relative change of ten measures, each computed over the whole year."""
+def measure_yoy(star: Star, by: Sequence[str] = ("year",), where: Where = None) -> DataFrame:
+    """Year-over-year relative change of ten measures, each computed over the whole ``by`` group."""
     names = list(dict.fromkeys(m for _, m in YOY_MEASURES))
-    per_year = measures(star, names, ["year"]).where(F.col("year").isNotNull())
-    return _yoy(per_year, YOY_MEASURES).select("year", *[out for out, _ in YOY_MEASURES])
+    changes = _with_changes(_yearly(star, names, by, where), YOY_MEASURES, by)
+    return matching(changes, only(where, "year")).select(*by, *[out for out, _ in YOY_MEASURES])
 
 
-def sales_ytd_mtd(star: Star) -> DataFrame:
-    """Daily sales and running totals from 1 January and from the first of the month.
+def sales_ytd_mtd(star: Star, by: Sequence[str] = (), where: Where = None) -> DataFrame:
+    """Daily sales and running totals from 1 January and from the first of the month, for each ``by`` group.
 
-    Every calendar day appears, days without lines included; running totals stay NULL until
-    the period's first non-NULL amount. Each window partition is one year or month of days.
+    Every calendar day appears for every group, days without lines included; running totals stay NULL until
+    the period's first non-NULL amount. Filters on the calendar pick the days shown and leave the totals alone.
+    Each window partition is one group's year or month of days.
     """
-    daily = star.fact.groupBy("order_date_key").agg(F.sum("net_sales").cast(WIDE_SUM).alias("daily_sales"))
-    days = star.dim_date.select("date_key", "full_date", "year", "month_num")
-    j = days.join(daily, days["date_key"] == daily["order_date_key"], "left")
+    lines = slice_lines(star, by, without(where, *DATE_ATTRS))
+    daily = lines.groupBy(*by, "order_date_key").agg(F.sum("net_sales").cast(WIDE_SUM).alias("daily_sales"))
+    days = star.dim_date.select(F.col("date_key").alias("order_date_key"), *DATE_ATTRS)
+    if by:  # the result has a row for each group and day
+        days = daily.select(*by).distinct().crossJoin(days)
+    j = join_on_keys(days, daily, [*by, "order_date_key"], "left")
     upto = Window.unboundedPreceding, Window.currentRow
-    ytd = F.sum("daily_sales").over(Window.partitionBy("year").orderBy("full_date").rowsBetween(*upto))
-    mtd = F.sum("daily_sales").over(Window.partitionBy("year", "month_num").orderBy("full_date").rowsBetween(*upto))
-    return j.select("full_date", "daily_sales", ytd.cast(WIDE_SUM).alias("sales_ytd"), mtd.cast(WIDE_SUM).alias("sales_mtd"))
-
-
-def waterfall(star: Star) -> DataFrame:
-    """Gross sales and discount impact per year as two labelled rows."""
-    m = measures(star, ["gross_sales", "discount_impact"], ["year"]).where(F.col("year").isNotNull())
-    long = m.select("year", F.col("gross_sales").alias("Gross Sales"), F.col("discount_impact").alias("Discounts"))
-    return long.unpivot(["year"], ["Gross Sales", "Discounts"], "category", "value").select(
-        "year", "category", F.col("value").cast(WIDE_SUM).alias("value")
+    ytd = F.sum("daily_sales").over(Window.partitionBy(*by, "year").orderBy("full_date").rowsBetween(*upto))
+    mtd = F.sum("daily_sales").over(Window.partitionBy(*by, "year", "month_num").orderBy("full_date").rowsBetween(*upto))
+    totals = j.withColumns({"sales_ytd": ytd.cast(WIDE_SUM), "sales_mtd": mtd.cast(WIDE_SUM)})
+    return matching(totals, only(where, *DATE_ATTRS)).select(*by, "full_date", "daily_sales", "sales_ytd", "sales_mtd")
+
+
+def waterfall(star: Star, by: Sequence[str] = ("year",), where: Where = None) -> DataFrame:
+    """Gross sales and discount impact per ``by`` group as two labelled rows."""
+    m = _known_periods(measures(star, ["gross_sales", "discount_impact"], by, where), by)
+    long = m.select(*by, F.col("gross_sales").alias("Gross Sales"), F.col("discount_impact").alias("Discounts"))
+    return long.unpivot(list(by), ["Gross Sales", "Discounts"], "category", "value").select(
+        *by, "category", F.col("value").cast(WIDE_SUM).alias("value")
     )
 
 
-def top_category_share(star: Star) -> DataFrame:
-    """Per year, the best-selling category and its share of all-time total sales (no filter)."""
-    lines = slice_lines(star, ["year", "category_name"]).where(F.col("product_key").isNotNull())
-    cat = lines.groupBy("year", "category_name").agg(F.sum("net_sales").alias("_s")).where(F.col("year").isNotNull())
-    best = cat.groupBy("year").agg(F.max(F.struct("_s", "category_name")).alias("_b"))
+def top_category_share(star: Star, by: Sequence[str] = ("year",), where: Where = None) -> DataFrame:
+    """Per ``by`` group, the best-selling category and its share of all sales ever.
+
+    A filter on the category is ignored, and the total it is compared with ignores every filter.
+    """
+    lines = slice_lines(star, [*by, "category_name"], without(where, "category_name")).where(F.col("product_key").isNotNull())
+    cat = _known_periods(lines.groupBy(*by, "category_name").agg(F.sum("net_sales").alias("_s")), by)
+    best = cat.groupBy(*by).agg(F.max(F.struct("_s", "category_name")).alias("_b"))
     total = star.fact.agg(F.sum("net_sales").alias("_all"))
     return with_total(best, total).select(
-        "year", F.col("_b.category_name").alias("top_category_name"), div0(F.col("_b._s"), F.col("_all")).alias(
-            "top_category_share"
-        )
+        *by, F.col("_b.category_name").alias("top_category_name"), div0(F.col("_b._s"), F.col("_all")).alias("top_category_share")
     )
 
 
-def segment_share(star: Star) -> DataFrame:
-    """Per year and segment: distinct customers and their share of the year's customers, with
-    the year's top share and top segment name repeated on each row."""
-    per_seg = measures(star, ["total_customers"], ["year", "customer_segment"]).where(F.col("year").isNotNull())
-    per_year = measures(star, ["total_customers"], ["year"]).where(F.col("year").isNotNull())
-    j = per_seg.join(per_year.withColumnRenamed("total_customers", "_year_customers"), "year")
-    j = j.withColumn("segment_share", div0(F.col("total_customers"), F.col("_year_customers")))
-    w = Window.partitionBy("year")
+def segment_share(star: Star, by: Sequence[str] = ("year",), where: Where = None) -> DataFrame:
+    """Per ``by`` group and segment: distinct customers and their share of the group's customers, with
+    the group's top share and top segment name repeated on each row.
+
+    A filter on the segment picks the rows shown and the top share, but not the customers that shares refer to,
+    nor the top name. A customer has one segment, so the segments' distinct customers add up to the group's.
+    """
+    m = _known_periods(measures(star, ["total_customers"], [*by, "customer_segment"], without(where, "customer_segment")), by)
+    group = Window.partitionBy(*by)
+    shares = m.withColumn("segment_share", div0(F.col("total_customers"), F.sum("total_customers").over(group)))
     named = F.when(F.col("customer_segment").isNotNull(), F.struct("segment_share", "customer_segment"))
-    return j.select(
-        "year", "customer_segment", "total_customers", "segment_share",
-        F.max("segment_share").over(w).alias("top_segment_share"),
-        F.max(named).over(w)["customer_segment"].alias("top_segment_name"),
+    named = shares.withColumn("top_segment_name", F.max(named).over(group)["customer_segment"])
+    return matching(named, only(where, "customer_segment")).select(
+        *by, "customer_segment", "total_customers", "segment_share",
+        F.max("segment_share").over(group).alias("top_segment_share"), "top_segment_name",
     )
 
 
-def sales_rank_by_region(star: Star) -> DataFrame:
-    """Per year, each region's sales and its rank among all regions (ties share, gaps follow)."""
-    m = measures(star, ["total_sales"], ["year", "order_region"]).where(F.col("year").isNotNull())
-    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("total_sales").desc_nulls_last()))
-    return m.select("year", "order_region", "total_sales", rank.cast("int").alias("sales_rank"))
-
+def sales_rank_by_region(star: Star, by: Sequence[str] = ("year",), where: Where = None) -> DataFrame:
+    """Per ``by`` group, each region's sales and its rank among all regions (ties share, gaps follow).
 
-def weakest_region_otif(star: Star) -> DataFrame:
-    """Per year, the region with the lowest OTIF rate (ties to the least name)."""
-    m = measures(star, ["otif_rate"], ["year", "order_region"]).where(
-        F.col("year").isNotNull() & F.col("order_region").isNotNull()
+    A filter on the region picks the rows shown and leaves the ranks alone.
+    """
+    m = _known_periods(measures(star, ["total_sales"], [*by, "order_region"], without(where, "order_region")), by)
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.col("total_sales").desc_nulls_last()))
+    ranked = m.withColumn("sales_rank", rank.cast("int"))
+    return matching(ranked, only(where, "order_region")).select(*by, "order_region", "total_sales", "sales_rank")
+
+
+def weakest_region_otif(star: Star, by: Sequence[str] = ("year",), where: Where = None) -> DataFrame:
+    """Per ``by`` group, the region with the lowest OTIF rate among all regions (ties to the least name)."""
+    m = _known_periods(measures(star, ["otif_rate"], [*by, "order_region"], without(where, "order_region")), by)
+    best = m.where(F.col("order_region").isNotNull()).groupBy(*by).agg(F.min(F.struct("otif_rate", "order_region")).alias("_w"))
+    return best.select(
+        *by, F.col("_w.otif_rate").alias("weakest_region_otif"), F.col("_w.order_region").alias("weakest_region_name")
     )
-    best = m.groupBy("year").agg(F.min(F.struct("otif_rate", "order_region")).alias("_w"))
-    return best.select("year", F.col("_w.otif_rate").alias("weakest_region_otif"), F.col("_w.order_region").alias(
-        "weakest_region_name"
-    ))
 
 
-def category_velocity(star: Star) -> DataFrame:
+def category_velocity(star: Star, where: Where = None) -> DataFrame:
     """Valid units per distinct valid order day for each category and month."""
-    m = measures(star, ["valid_lines", "valid_units", "valid_days", "velocity"], ["year", "month_num", "category_name"])
+    names = ["valid_lines", "valid_units", "valid_days", "velocity"]
+    m = measures(star, names, ["year", "month_num", "category_name"], where)
     return m.where(F.col("valid_lines") > 0).select(
         "year", "month_num", "category_name", "valid_units", F.col("valid_days").alias("active_days"), "velocity"
     )
 
 
-def _units_per_day_text(value) -> F.Column:
+def _units_per_day_text(value: Column) -> Column:
     return F.concat(F.round(value.cast("decimal(38,12)"), 2).cast("decimal(38,2)").cast("string"), F.lit(" Units/Day"))
 
 
-def velocity_leaders(star: Star) -> DataFrame:
-    """Per year: mean velocity of the five fastest categories (ties kept), and the slowest."""
-    m = measures(star, ["valid_lines", "velocity"], ["year", "category_name"]).where(
-        F.col("year").isNotNull() & F.col("category_name").isNotNull() & (F.col("valid_lines") > 0)
-    )
-    ranked = m.withColumn("_r", F.rank().over(Window.partitionBy("year").orderBy(F.col("velocity").desc())))
-    g = ranked.groupBy("year").agg(
-        F.avg(F.when(F.col("_r") <= 5, F.col("velocity"))).alias("_top"),
-        F.min("velocity").alias("_min"),
-    )
-    slowest = ranked.join(g, "year").where(F.col("velocity") == F.col("_min")).groupBy("year").agg(
-        F.max("category_name").alias("slowest_category_name")
+def velocity_leaders(star: Star, by: Sequence[str] = ("year",), where: Where = None) -> DataFrame:
+    """Per ``by`` group: mean velocity of the five fastest categories (ties kept), and the slowest.
+
+    A filter on the category is ignored.
+    """
+    m = measures(star, ["valid_lines", "velocity"], [*by, "category_name"], without(where, "category_name"))
+    sold = _known_periods(m, by).where(F.col("category_name").isNotNull() & (F.col("valid_lines") > 0))
+    group = Window.partitionBy(*by)
+    ranked = sold.withColumns(
+        {"_fast": F.rank().over(group.orderBy(F.col("velocity").desc())), "_slow": F.rank().over(group.orderBy("velocity"))}
     )
-    return g.join(slowest, "year").select(
-        "year", _units_per_day_text(F.col("_top")).alias("top_five_avg_velocity"),
-        _units_per_day_text(F.col("_min")).alias("slowest_velocity"), "slowest_category_name",
+    return ranked.groupBy(*by).agg(
+        _units_per_day_text(F.avg(F.when(F.col("_fast") <= 5, F.col("velocity")))).alias("top_five_avg_velocity"),
+        _units_per_day_text(F.min("velocity")).alias("slowest_velocity"),
+        F.max(F.when(F.col("_slow") == 1, F.col("category_name"))).alias("slowest_category_name"),
     )
 
 
-def executive_summary(star: Star) -> DataFrame:
+def executive_summary(star: Star, where: Where = None) -> DataFrame:
     """Yearly headline figures with their year-over-year change."""
     names = ["total_sales", "total_orders", "otif_rate", "late_delivery_rate", "profit_margin"]
-    per_year = measures(star, names, ["year"]).where(F.col("year").isNotNull())
     pairs = [("sales_yoy", "total_sales"), ("orders_yoy", "total_orders"), ("otif_rate_yoy", "otif_rate"),
              ("late_rate_yoy", "late_delivery_rate"), ("profit_margin_yoy", "profit_margin")]
-    return _yoy(per_year, pairs).select("year", *names, *[p for p, _ in pairs])
+    changes = _with_changes(_yearly(star, names, ["year"], where), pairs, ["year"])
+    return matching(changes, only(where, "year")).select("year", *names, *[p for p, _ in pairs])
 
 
-def otif_vs_target(star: Star, target: float = 0.85) -> DataFrame:
+def otif_vs_target(star: Star, target: float = 0.85, where: Where = None) -> DataFrame:
     """Monthly OTIF rate against a target, with the gap (negative below target)."""
-    lines = slice_lines(star, ["year", "month_num"])
+    lines = slice_lines(star, ["year", "month_num"], where)
     o = otif_by(lines, ["year", "month_num"]).where(F.col("year").isNotNull())
     rate = div0(F.col("otif_orders"), F.col("otif_total_orders"))
     return o.select(
@@ -235,77 +256,72 @@ def otif_vs_target(star: Star, target: float = 0.85) -> DataFrame:
     )
 
 
-def region_mode_matrix(star: Star) -> DataFrame:
+def region_mode_matrix(star: Star, where: Where = None) -> DataFrame:
     """Late-delivery rate by region (rows) and the four shipping modes (columns)."""
-    lines = slice_lines(star, ["order_region", "shipping_mode"]).where(~F.col("is_return_or_cancellation"))
-    by_mode = lines.groupBy("order_region", "shipping_mode").agg(
-        F.count("*").alias("_n"), F.count_if(F.col("is_late_delivery")).alias("_late")
-    )
-    pivoted = by_mode.withColumn("_rate", div0(F.col("_late"), F.col("_n"))).groupBy("order_region").pivot(
-        "shipping_mode", [m for _, m in MODE_COLUMNS]
-    ).agg(F.first("_rate"))
-    overall = by_mode.groupBy("order_region").agg(div0(F.sum("_late"), F.sum("_n")).alias("all_modes"))
-    out = join_on_keys(overall, pivoted, ["order_region"], "left")
-    return out.select("order_region", *[F.col(f"`{m}`").alias(c) for c, m in MODE_COLUMNS], "all_modes")
-
-
-def mode_scorecard(star: Star) -> DataFrame:
-    """Per shipping mode: late rate, delay, margin, discount, orders and share of all orders."""
-    m = measures(
-        star, ["late_delivery_rate", "avg_shipping_delay", "profit_margin", "avg_discount", "total_orders"],
-        ["shipping_mode"],
-    )
-    total = measures(star, ["total_orders"]).select(F.col("total_orders").alias("_all"))
+    lines = slice_lines(star, ["order_region", "shipping_mode"], where).where(~F.col("is_return_or_cancellation"))
+    late = F.col("is_late_delivery")
+    cells = [
+        div0(F.count_if(late & (F.col("shipping_mode") == mode)), F.count_if(F.col("shipping_mode") == mode)) for _, mode in MODE_COLUMNS
+    ]
+    shown = [F.when(F.count_if(F.col("shipping_mode") == mode) > 0, cell).alias(name) for (name, mode), cell in zip(MODE_COLUMNS, cells)]
+    return lines.groupBy("order_region").agg(*shown, div0(F.count_if(late), F.count("*")).alias("all_modes"))
+
+
+def mode_scorecard(star: Star, where: Where = None) -> DataFrame:
+    """Per shipping mode: late rate, delay, margin, discount, orders and share of the orders of all modes."""
+    names = ["late_delivery_rate", "avg_shipping_delay", "profit_margin", "avg_discount", "total_orders"]
+    m = measures(star, names, ["shipping_mode"], where)
+    total = measures(star, ["total_orders"], (), without(where, "shipping_mode")).select(F.col("total_orders").alias("_all"))
     return with_total(m, total).select(
-        "shipping_mode", "late_delivery_rate", "avg_shipping_delay", "profit_margin", "avg_discount", "total_orders",
-        div0(F.col("total_orders"), F.col("_all")).alias("order_share"),
+        "shipping_mode", *names, div0(F.col("total_orders"), F.col("_all")).alias("order_share"),
     )
 
 
-def discount_vs_margin(star: Star) -> DataFrame:
+def discount_vs_margin(star: Star, where: Where = None) -> DataFrame:
     """Per category: unweighted mean discount rate, profit margin and sales."""
-    return measures(star, ["avg_discount", "profit_margin", "total_sales"], ["category_name"])
+    return measures(star, ["avg_discount", "profit_margin", "total_sales"], ["category_name"], where)
 
 
-def country_sales(star: Star) -> DataFrame:
+def country_sales(star: Star, where: Where = None) -> DataFrame:
     """Sales and line counts per destination country, for the map page."""
-    return measures(star, ["total_sales", "total_order_items"], ["market", "order_country"])
+    return measures(star, ["total_sales", "total_order_items"], ["market", "order_country"], where)
 
 
-def segment_breakdown(star: Star) -> DataFrame:
-    """Per segment: customers, share of all customers, sales and late rate."""
-    m = measures(star, ["total_customers", "total_sales", "late_delivery_rate"], ["customer_segment"])
-    total = measures(star, ["total_customers"]).select(F.col("total_customers").alias("_all"))
-    return with_total(m, total).select(
+def segment_breakdown(star: Star, where: Where = None) -> DataFrame:
+    """Per segment: customers, share of the customers of all segments, sales and late rate."""
+    m = measures(star, ["total_customers", "total_sales", "late_delivery_rate"], ["customer_segment"], without(where, "customer_segment"))
+    total = m.agg(F.sum("total_customers").alias("_all"))  # a customer has one segment
+    return matching(with_total(m, total), only(where, "customer_segment")).select(
         "customer_segment", "total_customers", div0(F.col("total_customers"), F.col("_all")).alias("segment_share"),
         "total_sales", "late_delivery_rate",
     )
 
 
-def region_priority(star: Star) -> DataFrame:
-    """Regions ranked for intervention by late rate × order volume."""
-    m = measures(star, ["late_delivery_rate", "total_orders"], ["order_region"])
+def region_priority(star: Star, where: Where = None) -> DataFrame:
+    """Regions ranked among all regions for intervention by late rate × order volume."""
+    m = measures(star, ["late_delivery_rate", "total_orders"], ["order_region"], without(where, "order_region"))
     score = m.withColumn("priority_score", F.col("late_delivery_rate") * F.col("total_orders"))
-    rank = F.rank().over(Window.orderBy(F.col("priority_score").desc()))
-    return score.select("order_region", "late_delivery_rate", "total_orders", "priority_score", rank.cast("int").alias(
-        "priority_rank"
-    ))
+    ranked = score.withColumn("priority_rank", F.rank().over(Window.orderBy(F.col("priority_score").desc())).cast("int"))
+    return matching(ranked, only(where, "order_region")).select(
+        "order_region", "late_delivery_rate", "total_orders", "priority_score", "priority_rank"
+    )
 
 
-def category_performance(star: Star) -> DataFrame:
-    """Per category: sales, sales rank, share of all sales, and all-time velocity."""
-    m = measures(star, ["total_sales", "velocity"], ["category_name"])
-    total = star.fact.agg(F.sum("net_sales").alias("_all"))
+def category_performance(star: Star, where: Where = None) -> DataFrame:
+    """Per category: sales, sales rank and share among all categories, and velocity."""
+    m = measures(star, ["total_sales", "velocity"], ["category_name"], without(where, "category_name"))
+    total = m.agg(F.sum("total_sales").alias("_all"))
     rank = F.rank().over(Window.orderBy(F.col("total_sales").desc_nulls_last()))
-    return with_total(m, total).select(
+    ranked = with_total(m, total).select(
         "category_name", "total_sales", rank.cast("int").alias("sales_rank"),
         div0(F.col("total_sales"), F.col("_all")).alias("sales_share"), "velocity",
     )
+    return matching(ranked, only(where, "category_name"))
 
 
-def department_category_tree(star: Star) -> DataFrame:
+def department_category_tree(star: Star, where: Where = None) -> DataFrame:
     """Sales by department and category with department subtotals and a grand total."""
-    lines = slice_lines(star, ["department_name", "category_name"])
+    lines = slice_lines(star, ["department_name", "category_name"], where)
     r = lines.rollup("department_name", "category_name").agg(
         F.grouping_id().alias("_g"),
         F.sum("net_sales").cast(WIDE_SUM).alias("total_sales"),
@@ -328,20 +344,17 @@ def flat_export(star: Star) -> DataFrame:
     """Fact lines whose six keys all match, with their dimension attributes (cancelled lines kept)."""
     f = with_dims(star.fact, star, "geography", "mode", "product")
     cu = star.dim_customer.select("customer_key", "customer_segment", "customer_country")
-    f = f.join(broadcast_if_small(cu, sized=star.dim_customer), "customer_key")
+    f = f.join(cu, "customer_key")
     d = star.dim_date.select("date_key", "full_date")
-    od = broadcast_if_small(d.select(F.col("date_key").alias("_od"), F.col("full_date").alias("order_date")), sized=star.dim_date)
-    sd = broadcast_if_small(d.select(F.col("date_key").alias("_sd"), F.col("full_date").alias("shipping_date")), sized=star.dim_date)
+    od = d.select(F.col("date_key").alias("_od"), F.col("full_date").alias("order_date"))
+    sd = d.select(F.col("date_key").alias("_sd"), F.col("full_date").alias("shipping_date"))
     f = f.join(od, f["order_date_key"] == od["_od"]).join(sd, f["shipping_date_key"] == sd["_sd"])
     return f.select(*FLAT_COLUMNS)
 
 
-def order_drillthrough(star: Star, where: Mapping[str, object] | None = None) -> DataFrame:
-    """One row per order of the flat export (optionally filtered by column equality)."""
-    rows = flat_export(star)
-    for col, value in (where or {}).items():
-        rows = rows.where(F.col(col) == F.lit(value))
-    return rows.groupBy("order_id").agg(
+def order_drillthrough(star: Star, where: Where = None) -> DataFrame:
+    """One row per order of the flat export (optionally filtered by its columns)."""
+    return matching(flat_export(star), where).groupBy("order_id").agg(
         F.min("order_date").alias("order_date"),
         F.min("shipping_date").alias("shipping_date"),
         F.min("market").alias("market"),
@@ -375,8 +388,6 @@ def dimension_counts(star: Star) -> DataFrame:
 
 def measures_any_grain(star: Star) -> DataFrame:
     """Every measure by order year and shipping mode: one grouped plan for the whole set."""
-    from orderlake.plans.measures import ALL_MEASURES
-
     return measures(star, list(ALL_MEASURES), ["year", "shipping_mode"])
 
 

@@ -111,6 +111,8 @@ def slice_lines(
     """
     wanted = set(attrs) | set((where or {}).keys())
     lines = star.fact
+    if date_role == "order" and (where or {}).get("year") is not None and "order_year" in lines.columns:
+        lines = matching(lines, {"order_year": where["year"]})  # reads these years' partitions only
     date_key = {"order": "order_date_key", "ship": "shipping_date_key"}[date_role]
     plan = (
         (star.dim_date.withColumnRenamed("date_key", "_date_key"), "_date_key", DATE_ATTRS),
@@ -129,14 +131,19 @@ def slice_lines(
             )
         else:
             lines = attach_attributes(lines, dim, key, need)
+    return matching(lines, where)
+
+
+def matching(rows: DataFrame, where: Mapping[str, object] | None) -> DataFrame:
+    """Rows whose columns have the given value or one of a list of values; None is NULL."""
     for col, value in (where or {}).items():
         if isinstance(value, (list, tuple, set, frozenset)):
-            lines = lines.where(F.col(col).isin(*value))
+            rows = rows.where(F.col(col).isin(*value))
         elif value is None:
-            lines = lines.where(F.col(col).isNull())
+            rows = rows.where(F.col(col).isNull())
         else:
-            lines = lines.where(F.col(col) == F.lit(value))
-    return lines
+            rows = rows.where(F.col(col) == F.lit(value))
+    return rows
 
 
 def otif_by(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -169,8 +176,12 @@ def measures(
     by: Sequence[str] = (),
     where: Mapping[str, object] | None = None,
     date_role: str = "order",
+    totals: bool = False,
 ) -> DataFrame:
-    """Evaluate ``names`` per ``by`` slice under ``where`` filters in one grouped plan."""
+    """Evaluate ``names`` per ``by`` slice under ``where`` filters in one grouped plan.
+
+    With ``totals``, one more row holds the measures over all slices together, and ``is_total`` marks it.
+    """
     unknown = [n for n in names if n not in ALL_MEASURES]
     if unknown:
         raise ValueError(f"unknown measures: {unknown}")
@@ -190,4 +201,8 @@ def measures(
     if any(n in OTIF for n in names):
         o = otif_by(lines, by).withColumn("otif_rate", div0(F.col("otif_orders"), F.col("otif_total_orders")))
         out = o if out is None else join_on_keys(out, o, by)
-    return out.select(*by, *names)
+    out = out.select(*by, *names)
+    if not totals:
+        return out
+    whole = measures(star, names, (), where, date_role).withColumn("is_total", F.lit(True))
+    return out.withColumn("is_total", F.lit(False)).unionByName(whole, allowMissingColumns=True)

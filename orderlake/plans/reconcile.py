@@ -7,14 +7,14 @@ comparison joins two small tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import pct_r2, round_ratio, unscaled
 from orderlake.plans import views
-from orderlake.plans.measures import join_on_keys, otif_by, slice_lines
+from orderlake.plans.measures import join_on_keys, measures
 from orderlake.plans.star import Star
 
 OUT = "decimal(12,2)"
@@ -34,38 +34,32 @@ def _compare(name: str, view: DataFrame, measure: DataFrame, keys: Sequence[str]
     return j.select(F.lit(name).alias("check_name"), _cell(keys).alias("cell"), "view_value", "measure_value", agrees.alias("agrees"))
 
 
-def _with_keys(lines: DataFrame, *keys: str) -> DataFrame:
-    """The lines a view keeps: those whose keys for its inner-joined dimensions are set."""
-    for k in keys:
-        lines = lines.where(F.col(k).isNotNull())
-    return lines
+def _measured(star: Star, name: str, by: Sequence[str], where: Mapping[str, object] | None, keys: Sequence[str], times: int) -> DataFrame:
+    """A measure times ``times``, rounded half away from zero to 2 places, over the lines that have all ``keys``,
+    as a view keeps them that inner-joins those dimensions."""
+    fact = star.fact
+    for key in keys:
+        fact = fact.where(F.col(key).isNotNull())
+    value = (F.col(name) * times).cast("decimal(30,10)")
+    return measures(star._replace(fact=fact), [name], by, where).select(*by, F.round(value, 2).cast(OUT).alias("measure_value"))
 
 
-def reconcile_measures(star: Star) -> DataFrame:
-    valid = {"is_return_or_cancellation": False}
-
-    keys = ["year", "month_num", "month_name", "market", "order_region", "shipping_mode"]
-    lines = _with_keys(slice_lines(star, keys, valid), "geography_key", "shipping_mode_key")
-    late = lines.groupBy(*keys).agg(F.count("*").alias("_n"), F.count_if(F.col("is_late_delivery")).alias("_late"))
-    late_m = late.select(*keys, pct_r2(F.col("_late"), F.col("_n"), OUT).alias("measure_value"))
-    out = _compare("late_rate", views.delivery_performance(star), late_m, keys, "late_delivery_rate_pct")
-
-    okeys = ["year", "month_num"]
-    o = otif_by(slice_lines(star, okeys), okeys)
-    otif_m = o.select(*okeys, pct_r2(F.col("otif_orders"), F.col("otif_total_orders"), OUT).alias("measure_value"))
-    out = out.unionByName(_compare("otif", views.otif_monthly(star), otif_m, okeys, "otif_rate_pct"))
-
-    mkeys = ["year", "month_num", "shipping_mode", "market"]
-    m = _with_keys(slice_lines(star, mkeys, valid), "geography_key", "shipping_mode_key").groupBy(*mkeys).agg(
-        F.sum("profit_per_order").alias("_p"), F.sum("net_sales").alias("_s")
-    )
-    margin = F.coalesce(round_ratio(unscaled(F.col("_p"), 2) * 100, unscaled(F.col("_s"), 2), 2, OUT), F.lit(0).cast(OUT))
-    margin_m = m.select(*mkeys, margin.alias("measure_value"))
-    out = out.unionByName(_compare("margin", views.shipping_cost_efficiency(star), margin_m, mkeys, "profit_margin_pct"))
+#: Check name, view, its grain, its figure, the measure, the dimension keys the view needs, and the factor between them.
+CHECKS = (
+    ("late_rate", views.delivery_performance, ("year", "month_num", "month_name", "market", "order_region", "shipping_mode"),
+     "late_delivery_rate_pct", "late_delivery_rate", ("geography_key", "shipping_mode_key"), 100),
+    ("otif", views.otif_monthly, ("year", "month_num"), "otif_rate_pct", "otif_rate", (), 100),
+    ("margin", views.shipping_cost_efficiency, ("year", "month_num", "shipping_mode", "market"),
+     "profit_margin_pct", "profit_margin", ("geography_key", "shipping_mode_key"), 100),
+    ("lead_time", views.regional_performance, ("market", "order_region", "order_country", "customer_segment"),
+     "avg_lead_time_days", "avg_lead_time", ("geography_key", "customer_key"), 1),
+)
 
-    rkeys = ["market", "order_region", "order_country", "customer_segment"]
-    r = _with_keys(slice_lines(star, rkeys, valid), "geography_key", "customer_key").groupBy(*rkeys).agg(
-        F.sum("days_shipping_actual").alias("_d"), F.count("days_shipping_actual").alias("_c")
-    )
-    lead_m = r.select(*rkeys, round_ratio(F.col("_d"), F.col("_c"), 2, OUT).alias("measure_value"))
-    return out.unionByName(_compare("lead_time", views.regional_performance(star), lead_m, rkeys, "avg_lead_time_days"))
+
+def reconcile_measures(star: Star) -> DataFrame:
+    """One row per check and view row: the view's figure, the measure's, and whether they agree."""
+    compared = []
+    for check, view, by, figure, name, keys, times in CHECKS:
+        where = None if check == "otif" else {"is_return_or_cancellation": False}  # OTIF judges cancelled lines too
+        compared.append(_compare(check, view(star), _measured(star, name, by, where, keys, times), by, figure))
+    return reduce(DataFrame.unionByName, compared)

@@ -1,8 +1,8 @@
 """Gold layer: a calendar, four derived dimensions and the order-line fact.
 
 Dimensions come from the cleaned lines with one aggregation each; surrogate keys number them
-in natural-key order. The fact looks up each key by equality, broadcasting a dimension only
-after its row count is checked, and computes the two date keys arithmetically.
+in natural-key order. The fact looks up each key by equality and computes the two date keys
+arithmetically.
 """
 
 from __future__ import annotations

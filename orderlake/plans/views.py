@@ -2,9 +2,7 @@
 
 Views exclude cancelled and returned lines unless noted, join dimensions with inner joins (so a
 line with a NULL key drops out), and round ratios exactly, half away from zero, to 2 places.
-Every dimension except the customer one has a bounded size (calendar days, places, products,
-modes) and is broadcast after a row-count check; the customer dimension grows with the data and
-is joined by shuffle when it is too large to broadcast.
+Spark picks each dimension's join by the size of its files: small ones are broadcast, others shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import WIDE_SUM, count_if, pct_r2, round_ratio, unscaled
-from orderlake.operators.lookup import broadcast_if_small
 from orderlake.plans.star import Star
 
 
@@ -33,25 +30,25 @@ def with_dims(fact: DataFrame, star: Star, *roles: str) -> DataFrame:
     for role in roles:
         if role == "date":
             d = star.dim_date.select("date_key", "full_date", "year", "month_num", "month_name")
-            out = out.join(broadcast_if_small(d, sized=star.dim_date), out["order_date_key"] == d["date_key"]).drop(
+            out = out.join(d, out["order_date_key"] == d["date_key"]).drop(
                 "date_key"
             )
         elif role == "ship_date":
             d = star.dim_date.select(
                 F.col("date_key").alias("_sk"), F.col("year").alias("ship_year"), F.col("month_num").alias("ship_month")
             )
-            out = out.join(broadcast_if_small(d, sized=star.dim_date), out["shipping_date_key"] == d["_sk"]).drop("_sk")
+            out = out.join(d, out["shipping_date_key"] == d["_sk"]).drop("_sk")
         elif role == "geography":
             g = star.dim_geography
-            out = out.join(broadcast_if_small(g), "geography_key")
+            out = out.join(g, "geography_key")
         elif role == "mode":
-            out = out.join(broadcast_if_small(star.dim_shipping_mode), "shipping_mode_key")
+            out = out.join(star.dim_shipping_mode, "shipping_mode_key")
         elif role == "product":
             p = star.dim_product.select("product_key", "category_name", "department_name", "category_id", "department_id")
-            out = out.join(broadcast_if_small(p, sized=star.dim_product), "product_key")
+            out = out.join(p, "product_key")
         elif role == "customer":
             cu = star.dim_customer.select("customer_key", "customer_segment")
-            out = out.join(broadcast_if_small(cu, sized=star.dim_customer), "customer_key")
+            out = out.join(cu, "customer_key")
         else:
             raise ValueError(f"unknown dimension role {role!r}")
     return out
