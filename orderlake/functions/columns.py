@@ -6,6 +6,8 @@ whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -101,6 +103,22 @@ def mean_r2(total: Column, count: Column, scale: int, scale_out: str = "decimal(
     return round_ratio(unscaled(total, scale), count.cast("decimal(38,0)") * F.lit(10**scale), 2, scale_out)
 
 
+def rounded_with_product(a: str, b: str, then: Callable[[Column], Column], b_pattern: str = NUM) -> Column:
+    """``then`` of the product of two numeric texts, rounded half away from zero to 2 places.
+
+    The product is exact up to 8 and 6 decimals. Where whole parts are very long, it keeps 6 decimals.
+    """
+    exact = guarded_cast(a, NUM, "decimal(22,8)") * guarded_cast(b, b_pattern, "decimal(15,6)")
+    wide = F.try_multiply(guarded_cast(a, NUM, "decimal(28,8)"), guarded_cast(b, b_pattern, "decimal(28,6)"))
+    return F.coalesce(*[F.round(then(product), 2).try_cast("decimal(38,2)") for product in (exact, wide)])
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that equal rows share and unequal rows don't in practice; NULL is a value of its own."""
+    values = [*columns, F.array(*[F.col(name).isNull() for name in columns])]
+    return F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
+
+
 def div0(a: Column, b: Column) -> Column:
     """a / b as a double, or 0 when b is 0 or NULL (dashboard measure convention)."""
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))

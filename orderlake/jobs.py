@@ -405,12 +405,13 @@ def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seed silver from the deduplicated bulk export, then merge every batch not yet applied.
+    """Seed silver from the deduplicated bulk export, then merge every delivered batch.
 
-    The merger's progress log lives under its own root; a restart passes the same root again.
+    The merger keeps its state beside the build of the bulk export, so a later run goes on from there.
     """
-    merger = batches.SilverMerger(spark, Warehouse.for_session(spark, f"batch-upsert-{uuid.uuid4().hex[:12]}"))
-    merger.seed_deduplicated(_dedup(spark, source_dir))
+    merger = batches.SilverMerger(spark, Warehouse(spark, f"{layers_for(spark, source_dir).warehouse.root}/batch-upsert"))
+    if not merger.seeded:
+        merger.seed_deduplicated(_dedup(spark, source_dir))
     return merger.apply(_batches(spark, source_dir))
 
 

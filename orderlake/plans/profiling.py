@@ -18,6 +18,7 @@ from orderlake.functions.columns import (
     parse_day_time,
     pct_r2,
     round_ratio,
+    rounded_with_product,
     unscaled,
 )
 from orderlake.operators.quantiles import exact_percentile
@@ -161,13 +162,13 @@ def label_late_share(raw: DataFrame) -> DataFrame:
 
 def net_sales_recompute(raw: DataFrame) -> DataFrame:
     """Reported net total beside price × quantity − discount, both rounded to 2 places."""
-    total = guarded_cast("Order_Item_Total", NUM, "decimal(20,6)")
-    price = guarded_cast("Order_Item_Product_Price", NUM, "decimal(20,6)")
-    qty = guarded_cast("Order_Item_Quantity", NUM, "decimal(20,6)")
-    disc = guarded_cast("Order_Item_Discount", NUM, "decimal(20,6)")
-    rows = raw.where(total.isNotNull() & price.isNotNull() & qty.isNotNull() & disc.isNotNull())
-    reported = F.round(total, 2).cast("decimal(20,2)")
-    recomputed = F.round(price * qty - disc, 2).cast("decimal(20,2)")
+    rows = raw
+    for number in ("Order_Item_Total", "Order_Item_Product_Price", "Order_Item_Quantity", "Order_Item_Discount"):
+        rows = rows.where(F.col(number).rlike(NUM))
+    reported = F.round(guarded_cast("Order_Item_Total", NUM, "decimal(38,18)"), 2).try_cast("decimal(20,2)")
+    discount = guarded_cast("Order_Item_Discount", NUM, "decimal(28,8)")
+    net = rounded_with_product("Order_Item_Product_Price", "Order_Item_Quantity", lambda gross: F.try_subtract(gross, discount))
+    recomputed = net.try_cast("decimal(20,2)")
     return rows.select(
         "Order_Item_Id", reported.alias("reported_net"), recomputed.alias("recomputed_net"),
         (reported != recomputed).alias("differs"),

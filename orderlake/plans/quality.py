@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import DATE_PREFIX, NUM, SINT, UINT, guarded_cast, parse_date_prefix
+from orderlake.functions.columns import DATE_PREFIX, NUM, SINT, UINT, guarded_cast, parse_date_prefix, rounded_with_product, row_digest
 from orderlake.sources.schema import RAW_COLUMNS
 
 # Completeness checks: (check name, raw column whose NULLs are counted).
@@ -86,7 +86,7 @@ def dq_uniqueness_validity(raw: DataFrame) -> DataFrame:
         ).alias("negative_quantity_or_sales"),
     ).withColumn("_k", F.lit(1))
     ids = raw.agg(F.countDistinct("Order_Item_Id").alias("_ids")).withColumn("_k", F.lit(1))
-    distinct_rows = raw.select(*RAW_COLUMNS).distinct().agg(F.count("*").alias("_distinct")).withColumn("_k", F.lit(1))
+    distinct_rows = raw.select(row_digest(RAW_COLUMNS).alias("_row")).distinct().agg(F.count("*").alias("_distinct")).withColumn("_k", F.lit(1))
     wide = counts.join(ids, "_k").join(distinct_rows, "_k").select(
         (F.col("_rows") - F.col("_ids")).alias("duplicate_order_item_id"),
         (F.col("_rows") - F.col("_distinct")).alias("full_row_duplicates"),
@@ -113,16 +113,17 @@ def dq_consistency_accuracy(raw: DataFrame) -> DataFrame:
     real = guarded_cast("Days_for_shipping_real", UINT, "decimal(38,0)")
     sched = guarded_cast("Days_for_shipment_scheduled", UINT, "decimal(38,0)")
     label = guarded_cast("Late_delivery_risk", UINT, "decimal(38,0)")
-    qty = guarded_cast("Order_Item_Quantity", UINT, "decimal(9,0)")
-    sales = guarded_cast("Sales", NUM, "decimal(24,8)")
-    price = guarded_cast("Order_Item_Product_Price", NUM, "decimal(16,6)")
-    rate = guarded_cast("Order_Item_Discount_Rate", NUM, "decimal(10,6)")
-    formula = price * qty * (F.lit(1).cast("decimal(1,0)") - rate)
+    sales = guarded_cast("Sales", NUM, "decimal(38,18)")
+    paid = F.lit(1).cast("decimal(1,0)") - guarded_cast("Order_Item_Discount_Rate", NUM, "decimal(10,6)")
+    price, qty = "Order_Item_Product_Price", "Order_Item_Quantity"
+    exact = guarded_cast(price, NUM, "decimal(16,8)") * guarded_cast(qty, UINT, "decimal(9,0)") * paid
+    longer = rounded_with_product(price, qty, lambda gross: F.try_multiply(gross, paid), UINT)
+    formula = F.coalesce(F.round(exact, 2).cast("decimal(38,2)"), longer)
     od = F.when(F.col("order_date").rlike(DATE_PREFIX), parse_date_prefix("order_date"))
     sd = F.when(F.col("shipping_date").rlike(DATE_PREFIX), parse_date_prefix("shipping_date"))
     accuracy = raw.agg(
         F.count_if(F.coalesce((label == 0) & (real > sched), F.lit(False))).alias("late_delivery_risk_vs_actual_mismatch"),
-        F.count_if(F.coalesce(F.round(sales, 2) != F.round(formula, 2), F.lit(False))).alias("sales_formula_mismatch"),
+        F.count_if(F.coalesce(F.round(sales, 2) != formula, F.lit(False))).alias("sales_formula_mismatch"),
         F.count_if(F.coalesce(sd < od, F.lit(False))).alias("shipping_before_order_date"),
         F.count_if(F.coalesce(_r2("Order_Item_Discount") > 0, F.lit(False))).alias("sales_column_is_gross_not_net"),
     ).withColumn("_k", F.lit(1))

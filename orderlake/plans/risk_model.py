@@ -43,12 +43,12 @@ def features(lines: DataFrame) -> DataFrame:
 
 
 def pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                         handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*idx, enc, assemble, lr])
+    return Pipeline(stages=[idx, enc, assemble, lr])
 
 
 def train_and_score(silver: DataFrame, model_path: str | None = None) -> RiskModel:

@@ -6,7 +6,7 @@ Two entry points read the same CSV dialect (ISO-8859-1, comma-separated, ``"`` q
 * ``ingest_feed_records`` parses export files that arrive as one row per CSV record (file name,
   record number, raw bytes). Every record is decoded and split in parallel with the built-in
   CSV parser; nothing is joined per file, so a large file never lands in one task.
-* ``ingest_csv`` reads export files from storage with Spark's CSV reader.
+* ``ingest_csv`` reads export files from storage with Spark's CSV reader and writes what it parsed.
 
 An empty unquoted field is NULL and a quoted empty field is the empty string. Records with
 another field count than 53 are set aside with their file name and record number.
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.sources.schema import RAW_COLUMNS, RAW_SCHEMA
+from orderlake.sources.warehouse import Warehouse
 
 # A value that never occurs in the feed, so an unquoted empty field (and only that) reads as NULL.
 NULL_SENTINEL = "\u0000"
@@ -68,12 +69,17 @@ def ingest_feed_records(records: DataFrame) -> FeedLoad:
     return FeedLoad(bronze, quarantine)
 
 
-def ingest_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read export CSV files by position into the 53 text columns, skipping each header.
+def ingest_csv(spark: SparkSession, path: str, wh: Warehouse, multiline: bool = True) -> FeedLoad:
+    """Bronze rows (by position, with their file's name) and quarantined records of export CSV files.
 
+    Each file's header is skipped. The files are read once, into the warehouse's table ``bronze.feed_files``.
     ``multiline`` allows quoted line breaks; it also stops Spark from splitting one file across
     tasks, so turn it off for feeds known to have none.
     """
     opts = csv_options() | {"header": "true", "encoding": "ISO-8859-1", "multiLine": str(multiline).lower(),
-                            "enforceSchema": "true"}
-    return spark.read.schema(RAW_SCHEMA).options(**opts).csv(path)
+                            "enforceSchema": "true", "columnNameOfCorruptRecord": "record"}
+    parsed = spark.read.schema(f"{RAW_SCHEMA.toDDL()}, record string").options(**opts).csv(path)
+    rows = wh.write(parsed.select("*", F.col("_metadata.file_name").alias("file_name")), "bronze", "feed_files")
+    bronze = rows.where(F.col("record").isNull()).select(*RAW_COLUMNS, "file_name")
+    quarantine = rows.where(F.col("record").isNotNull()).select("file_name", field_count(F.col("record")).alias("field_count"), "record")
+    return FeedLoad(bronze, quarantine)

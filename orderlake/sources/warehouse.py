@@ -11,6 +11,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "orderlake.warehouse.dir"
@@ -71,7 +72,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._published[(layer, table)] = path
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)  # a partitioned table without rows has no file to tell it
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Append rows to a log-style table that keeps every run's rows, and return the whole log."""
@@ -83,6 +84,13 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self._published[(layer, table)])
 
+    def log(self, layer: str, table: str) -> DataFrame | None:
+        """All rows ever appended to a log-style table, also by earlier applications; None before the first."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/{layer}/{table}/log")
+        except AnalysisException:
+            return None
+
     def path_of(self, layer: str, table: str) -> str:
         return self._published[(layer, table)]
 

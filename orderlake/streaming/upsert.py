@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from orderlake.functions.columns import pct_r2
 from orderlake.plans import batches as batch_job
@@ -56,10 +56,13 @@ def kpi_view(counts: DataFrame) -> DataFrame:
 
 
 def bucketed_silver(versions: DataFrame) -> DataFrame:
-    """Silver cleaning of current versions that keeps each row's bucket column."""
+    """Silver cleaning of current versions that keeps each row's bucket column.
+
+    Lines without usable dates stay, marked by ``_dated``, so that a bucket never turns empty and keeps old files.
+    """
     typed = versions.select(*silver_job.typed_columns(), *silver_job.standardised_text(), F.col(BUCKET))
     typed = typed.withColumn("is_return_or_cancellation", silver_job.return_flag())
-    return silver_job.with_delivery(typed.where(silver_job.has_dates())).select(*silver_job.SILVER_COLUMNS, BUCKET)
+    return silver_job.with_delivery(typed).select(*silver_job.SILVER_COLUMNS, silver_job.has_dates().alias("_dated"), BUCKET)
 
 
 class StreamingSilver:
@@ -83,14 +86,14 @@ class StreamingSilver:
         """Write ``df`` to a fresh staging folder, one task per bucket, and read it back."""
         path = self.wh.location("staging", table)
         df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _publish(self, versions: DataFrame) -> None:
         """Stage merged versions of some buckets, then replace those buckets in the state, the
         silver table and the per-bucket counts."""
         staged = self._stage(versions.select(*batch_job.VERSION_COLUMNS, BUCKET), "order_versions")
         silver = self._stage(bucketed_silver(staged), "orders_clean")
-        counts = monthly_counts(silver, (BUCKET,))
+        counts = monthly_counts(silver.where("_dated"), (BUCKET,))
         # A bucket whose lines all left silver still needs its old counts replaced: give it a zero row.
         empty = staged.select(BUCKET).distinct().join(counts.select(BUCKET).distinct(), BUCKET, "left_anti").select(
             BUCKET, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month_num"),
@@ -113,7 +116,7 @@ class StreamingSilver:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
         if not touched:
             return
-        old = self.spark.read.parquet(self.state_path).where(F.col(BUCKET).isin(touched))
+        old = self._state().where(F.col(BUCKET).isin(touched))
         merged = batch_job.current_versions(old.select(*batch_job.VERSION_COLUMNS).unionByName(incoming.drop(BUCKET)))
         self._publish(self.bucket_of(merged))
 
@@ -131,9 +134,17 @@ class StreamingSilver:
         )
         query.awaitTermination()
 
+    # Schemas are stated, since a table without rows has no file to tell them.
+
+    def _state(self) -> DataFrame:
+        fields = [f for f in BATCH_SCHEMA.fields if f.name in batch_job.VERSION_COLUMNS]
+        return self.spark.read.schema(StructType([*fields, StructField(BUCKET, IntegerType())])).parquet(self.state_path)
+
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path).select(*silver_job.SILVER_COLUMNS)
+        rows = self.spark.read.schema(bucketed_silver(self._state()).schema).parquet(self.silver_path)
+        return rows.where("_dated").select(*silver_job.SILVER_COLUMNS)
 
     def kpis(self) -> DataFrame:
-        return kpi_view(self.spark.read.parquet(self.counts_path))
+        counts = monthly_counts(bucketed_silver(self._state()), (BUCKET,))
+        return kpi_view(self.spark.read.schema(counts.schema).parquet(self.counts_path))
 

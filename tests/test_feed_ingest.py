@@ -5,9 +5,10 @@ from __future__ import annotations
 import csv
 import io
 
-from orderlake.sources.feed_files import ingest_feed_records
+from orderlake.sources.feed_files import ingest_csv, ingest_feed_records
 from orderlake.sources.schema import RAW_COLUMNS
 from orderlake.sources.tables import read_table
+from orderlake.sources.warehouse import Warehouse
 
 
 def expected_rows(records):
@@ -72,8 +73,6 @@ def test_csv_files_read_like_records(spark, sf001):
     import os
     import tempfile
 
-    from orderlake.sources.feed_files import ingest_csv
-
     records = read_table(spark, sf001, "feed_records").orderBy("file_name", "record_no").collect()
     folder = tempfile.mkdtemp(prefix="orderlake-csv-", dir="/tmp")
     by_file: dict[str, list[bytes]] = {}
@@ -82,9 +81,10 @@ def test_csv_files_read_like_records(spark, sf001):
     for name, payloads in by_file.items():
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(b"\n".join(payloads) + b"\n")
-    good, _ = expected_rows(records)
-    from_files = ingest_csv(spark, folder)
-    got = sorted((tuple(r) for r in from_files.collect()), key=repr)
-    want = sorted((g[: len(RAW_COLUMNS)] for g in good), key=repr)
-    # The file reader keeps short and long records too (padded or cut), so compare the 53-field ones.
-    assert [w for w in want if w in set(got)] == want
+    good, bad = expected_rows(records)
+    load = ingest_csv(spark, folder, Warehouse(spark, tempfile.mkdtemp(prefix="orderlake-csv-out-", dir="/tmp")))
+    got = sorted((tuple(r) for r in load.bronze.collect()), key=repr)
+    assert got == sorted((g[:-1] for g in good), key=repr)
+    assert load.bronze.count() == len(good)
+    assert sorted(r.file_name for r in load.quarantine.collect()) == sorted(name for name, _ in bad)
+    assert {r.field_count for r in load.quarantine.collect()} == {len(RAW_COLUMNS) - 1, len(RAW_COLUMNS) + 1}
