@@ -64,15 +64,21 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """The token pieces of ``docs`` (doc_id, text) and where each lies in the packed training sequences."""
-    pieces = token_pieces(docs, _vocabulary(), SEQUENCE, END_ID)
-    digests = saved(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
-    return pack(digests, SEQUENCE)
+    """The token pieces of ``docs`` (doc_id, text) with their ids, and where each lies in the packed training sequences.
+
+    The ids are written once and left out of the packing. They are joined back by a number of their own for each piece,
+    since document ids may be NULL or repeated.
+    """
+    numbered = token_pieces(docs, _vocabulary(), SEQUENCE, END_ID).withColumn("piece", F.monotonically_increasing_id())
+    pieces = saved(numbered, "pieces")
+    return pack(pieces.drop("ids"), SEQUENCE).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's token pieces, packed into training sequences."""
-    return pack_documents(_table(spark, source_dir, "documents"))
+    """Where every document's token pieces lie in the packed training sequences, with a checksum of each piece's ids."""
+    pieces = token_pieces(_table(spark, source_dir, "documents"), _vocabulary(), SEQUENCE, END_ID)
+    digests = saved(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
+    return pack(digests, SEQUENCE)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
