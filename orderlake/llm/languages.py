@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.ranks import unit_hash
@@ -96,6 +96,16 @@ class LanguageModel:
         starts = np.array([s >> 4 for s, _ in SCRIPTS])
         return np.searchsorted(starts, np.arange(0x110000 >> 4), "right") - 1
 
+    def known_share(self, text: str) -> float:
+        """The share of a text's letters that are of a script which a learned language writes; 0 without letters."""
+        known_scripts, letters, known = self.uses.any(axis=1)[self.script_table()], 0, 0
+        for begin in range(0, len(text), BLOCK):
+            codes = np.frombuffer(text[begin : begin + BLOCK].encode("utf-32-le", "surrogatepass"), np.uint32)
+            codes = codes[self.lower[np.where(codes < len(self.lower), codes, 0)] > 0]
+            letters += len(codes)
+            known += int(known_scripts[codes >> 4].sum())
+        return known / max(letters, 1)
+
     def label(self, of: np.ndarray, scores: np.ndarray, texts: int) -> np.ndarray:
         """The likeliest language of each word, where each change of language within a text has a cost.
 
@@ -195,3 +205,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     predict.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     docs = docs.select([c for c in docs.columns if c.lower() != "language"])
     return docs.withColumn("language", F.arrow_udf(predict, FOUND)(F.col(text)))
+
+
+def known_script_share(text: Column, model: LanguageModel) -> Column:
+    """The share of a text's letters that are of a script which a language of the model writes."""
+
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([model.known_share(t or "") for t in texts.to_pylist()], pa.float64())
+
+    measure.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(measure, "double")(text)
