@@ -50,7 +50,8 @@ def find_credentials(texts: DataFrame, scope: int = 300) -> DataFrame:
     Sure forms are an assignment to a secret's name, an access identifier and a long hexadecimal string. Weak forms
     are an account's name, a long mixed key and a service's address. A weak key is reported if an identifier or an
     address starts within ``scope`` characters of it, and a weak name if a secret does; addresses only
-    count as evidence. Texts are cut into stretches as long as the scope, and a stretch's first and last part of
+    count as evidence. A weak key or name that overlaps a sure form isn't reported, but names and addresses
+    stay evidence for others there, such as an address with a token in it. Texts are cut into stretches as long as the scope, and a stretch's first and last part of
     each sort decide for its neighbours, so no pairs are listed, however many parts a text has.
 
     Returns row, kind, ``kind_order``, ``start`` and ``end`` (code points, end exclusive). NULL and empty texts
@@ -85,17 +86,18 @@ def find_credentials(texts: DataFrame, scope: int = 300) -> DataFrame:
     )
     before = Window.partitionBy("row").orderBy("start", F.desc("sure")).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("row").orderBy("start", F.desc("sure")).rowsBetween(1, Window.unboundedFollowing)
-    apart = (
+    parted = (
         spans.withColumn("sure_end", F.max(F.when(F.col("sure"), F.col("end"))).over(before))
         .withColumn("sure_start", F.min(F.when(F.col("sure"), F.col("start"))).over(after))
-        .where(F.expr("sure OR (coalesce(sure_end <= start, true) AND coalesce(sure_start >= end, true))"))
-        .select("row", "kind", "start", "end", "part", "sure", F.expr(f"start div {scope}").alias("stretch"))
+        .withColumn("apart", F.expr("coalesce(sure_end <= start, true) AND coalesce(sure_start >= end, true)"))
+        .where("sure OR apart OR part <> 'secret'")
+        .select("row", "kind", "start", "end", "part", "sure", "apart", F.expr(f"start div {scope}").alias("stretch"))
     )
-    apart = saved(apart, "credential-parts")
-    near = apart.groupBy("row", "stretch", F.col("part").alias("other")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    parted = saved(parted, "credential-parts")
+    near = parted.groupBy("row", "stretch", F.col("part").alias("other")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
     wanted = F.when(F.col("part") == "secret", F.array(F.lit("identifier"), F.lit("endpoint"))).otherwise(F.array(F.lit("secret")))
     weak = (
-        apart.where(~F.col("sure") & (F.col("part") != "endpoint"))
+        parted.where(~F.col("sure") & F.col("apart") & (F.col("part") != "endpoint"))
         .withColumn("other", F.explode(wanted))
         .withColumn("stretch", F.explode(F.array(F.col("stretch") - 1, F.col("stretch"), F.col("stretch") + 1)))
     )
@@ -106,7 +108,7 @@ def find_credentials(texts: DataFrame, scope: int = 300) -> DataFrame:
         .distinct()
     )
     order = F.create_map(*[F.lit(x) for pair in _ORDER.items() for x in pair])
-    return apart.where("sure").select("row", "kind", "start", "end").union(linked).withColumn("kind_order", order[F.col("kind")])
+    return parted.where("sure").select("row", "kind", "start", "end").union(linked).withColumn("kind_order", order[F.col("kind")])
 
 
 def list_credentials(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = 300) -> DataFrame:
