@@ -30,7 +30,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     body, hashes, windows = unused(docs, "body", "hashes", "windows")
     whole = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACE))
     words = F.when(F.col(body) == "", F.array().cast("array<string>")).otherwise(F.split(body, f"[{SPACE}]+"))
-    lines = F.filter(F.split(body, "\n"), lambda line: _without(line, SPACE) != "")
+    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: _without(line, SPACE) != "")
     texts = docs.withColumn(body, whole).withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
     window = F.transform(
         F.when(F.size(hashes) > 2, F.sequence(F.lit(0), F.size(hashes) - 3)).otherwise(F.array().cast("array<int>")),
