@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.frames import row_key, saved, unused
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+#: Texts that tell which shingles are common, how many of these are kept, and tasks that share one of them in joins.
+SAMPLE, COMMON, SALTS = 20_000, 1 << 17, 16
 #: Bytes of text handled at a time.
 BLOCK = 1 << 21
 _WORD = np.array([32 if not (48 <= b < 58 or 97 <= b < 123 or b > 127) else b for b in range(256)], np.uint8).tobytes()
@@ -114,19 +116,60 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
         yield begin, len(texts)
 
 
-def _sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def rarest_shingles(of: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int, common: tuple[np.ndarray, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of each text, rarest first, how many these are, and the number of all its shingles.
+
+    There are as many as a text can't do without: one that is alike to ``similarity`` has one of them, too. A shingle's
+    repeats are different ones here. ``common`` has sorted hashes and their counts; others count as rarer, in the order
+    of their hashes. Any order finds all links, if it is the same for all texts; a good one makes few false candidates.
+    The last bit of a hash tells whether it is common.
+    """
+    copy = np.repeat(np.arange(len(of)), weight)
+    repeat = np.arange(len(copy)) - np.repeat(np.cumsum(weight) - weight, weight)
+    item, text = mix(element[copy] + mix(repeat.astype(np.uint64))) & ~np.uint64(1), of[copy]
+    at = np.searchsorted(common[0], item)
+    known = common[0][at] == item
+    order = np.lexsort((item, np.where(known, common[1][at], 0), text))
+    sizes = np.bincount(text, minlength=texts)
+    needed = np.minimum(sizes - np.ceil(similarity * sizes - 1e-6).astype(int) + 1, sizes)
+    within = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return (item | known)[order][within < needed[text]], needed, sizes
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values.view(np.int64)))
+
+
+#: Ends the sorted hashes of common shingles, which are even.
+_LAST = ~np.uint64(0)
+
+
+def _all_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         made, texts = [], batch.to_pylist()
         for begin, end in _blocks(texts):
-            of, element, weight, one, two = shingles(texts[begin:end])
-            signature = bag_minhash(of, element, weight, end - begin, BANDS * ROWS).view(np.uint64).reshape(-1, BANDS, ROWS)
-            bands = mix((mix(signature) * _powers(0x9E3779B97F4A7C15, ROWS)).sum(axis=2)).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.ravel()))
-            made.append(pa.StructArray.from_arrays([pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lists], ["one", "two", "bands"]))
-        yield pa.concat_arrays(made) if made else pa.array([], _SIGNED)
+            made.append(_lists(*rarest_shingles(*shingles(texts[begin:end])[:3], end - begin, (np.array([_LAST]), np.zeros(1, int)), 0)[:2]))
+        yield pa.concat_arrays(made) if made else pa.array([], pa.list_(pa.int64()))
+
+
+def _signer(common: tuple[np.ndarray, np.ndarray], similarity: float) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            made, texts = [], batch.to_pylist()
+            for begin, end in _blocks(texts):
+                of, element, weight, one, two = shingles(texts[begin:end])
+                signature = bag_minhash(of, element, weight, end - begin, BANDS * ROWS).view(np.uint64).reshape(-1, BANDS, ROWS)
+                bands = mix((mix(signature) * _powers(0x9E3779B97F4A7C15, ROWS)).sum(axis=2)).view(np.int64)
+                rare, needed, sizes = rarest_shingles(of, element, weight, end - begin, common, similarity)
+                columns = [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), _lists(bands.ravel(), np.full(end - begin, BANDS)), pa.array(sizes), _lists(rare, needed)]
+                made.append(pa.StructArray.from_arrays(columns, _SIGNED.names))
+            yield pa.concat_arrays(made) if made else pa.array([], _SIGNED)
 
+    sign.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return sign
 
-_SIGNED = pa.struct([("one", pa.int64()), ("two", pa.int64()), ("bands", pa.list_(pa.int64()))])
+
+_SIGNED = pa.struct([("one", pa.int64()), ("two", pa.int64()), ("bands", pa.list_(pa.int64())), ("size", pa.int64()), ("rare", pa.list_(pa.int64()))])
 
 
 def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -143,7 +186,7 @@ def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
         yield pa.array(found, pa.float64())
 
 
-_sign.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+_all_shingles.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
 _similarity.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
 
 
@@ -168,6 +211,59 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def common_shingles(base: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of shingles that a sample of ``base`` (key, text) has more than once, sorted, and their counts."""
+    share = min(1.0, SAMPLE / max(base.count(), 1))
+    sample = base.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 20)) < share * (1 << 20))
+    counts = sample.select(F.explode(F.arrow_udf(_all_shingles, "array<bigint>")("text")).alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    found = counts.where("n > 1").orderBy(F.desc("n"), "item").limit(COMMON).toArrow()
+    items, n = found["item"].to_numpy().astype(np.int64).view(np.uint64), found["n"].to_numpy().astype(int)
+    order = np.argsort(items)
+    return np.append(items[order], _LAST), np.append(n[order], 0)
+
+
+def _spread(frame: DataFrame) -> DataFrame:
+    """Repeat rows of common shingles for each of the tasks that share one."""
+    return frame.withColumn("salt", F.explode(F.when(F.col("item") % 2 != 0, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))))
+
+
+def _salt(by: str) -> Column:
+    return F.when(F.col("item") % 2 != 0, F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int")).otherwise(0)
+
+
+def pairs_between_groups(nodes: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``a``, ``b``, and their groups) of ``nodes`` (one, group, size, rare) of different groups that can be linked.
+
+    Two linked texts share one of their rarest shingles, and the shorter text has it among still fewer of them. From the first
+    one that they share, both must have enough shingles left. Groups are paired first and then their members, so
+    members of a large group never meet each other.
+    """
+    early = F.col("at") < F.col("size") - F.ceil(F.col("size") * (2 * similarity / (1 + similarity)) - 1e-6) + 1
+    rows = nodes.select("one", "group", "size", F.posexplode("rare").alias("at", "item")).select("one", "group", "size", "item", (F.col("size") - F.col("at")).alias("left"), early.alias("early"))
+    shared = rows.groupBy("item").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("early").alias("early")).where("early AND low <> high")
+    some = saved(rows.withColumn("salt", _salt("one")).join(_spread(shared.select("item")), ["item", "salt"]), "shared-shingles")
+    groups = some.groupBy("item", "group").agg(F.max("early").alias("early"), F.min("size").alias("least"), F.max("size").alias("most"), F.max("left").alias("left"))
+    enough = similarity / (1 + similarity)
+
+    def side(frame: DataFrame, name: str) -> DataFrame:
+        return frame.withColumnsRenamed({c: f"{c}_{name}" for c in frame.columns if c not in ("item", "salt")})
+
+    meeting = (
+        _spread(side(groups.where("early"), "a"))
+        .join(side(groups, "b").withColumn("salt", _salt("group_b")), ["item", "salt"])
+        .where(f"group_a <> group_b AND least_a <= most_b AND {similarity} * least_b <= most_a + 1e-6 AND least(left_a, left_b) >= {enough} * (least_a + least_b) - 1e-6")
+        .select("item", "group_a", "group_b")
+    )
+    shorter = _spread(meeting).join(side(some.where("early"), "a"), ["item", "group_a", "salt"]).drop("salt")
+    return (
+        _spread(shorter)
+        .join(side(some, "b"), ["item", "group_b", "salt"])
+        .where(f"(size_a < size_b OR size_a = size_b AND one_a < one_b) AND least(left_a, left_b) >= {enough} * (size_a + size_b) - 1e-6")
+        .select(F.col("one_a").alias("a"), F.col("one_b").alias("b"), "group_a", "group_b")
+        .distinct()
+    )
+
+
 def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """The class of every row of ``docs`` (its ``key``, ``class_id`` and ``row``, a digest of key and text).
 
@@ -175,30 +271,39 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     counted with repeats, are shared to at least ``similarity``. ``class_id`` is the least key in the class.
     Texts with the same words are one node from the start, however many copies there are. Nodes that agree in a band of
     their signatures are candidates. A node is compared with the least node of the band's bucket and with the one
-    before it, in the order of their ids, so that a bucket of any size gives two pairs for each member; the bands' different
-    buckets make up for links between others. Rows without a word, NULL and empty texts among them, stand alone:
+    before it, in the order of their ids, so that a bucket of any size gives two pairs for each member. That joins most near
+    copies in groups; all links left between groups are then found by the texts' rarest shingles. Rows without a word, NULL and empty texts among them, stand alone:
     their class is their own key.
     """
     base = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    signed = base.select("key", row_key("key", "text").alias("row"), F.arrow_udf(_sign, "struct<one:bigint,two:bigint,bands:array<bigint>>")(F.col("text")).alias("s"))
+    sign = _signer(common_shingles(base), similarity)
+    signed = base.select("key", row_key("key", "text").alias("row"), F.arrow_udf(sign, "struct<one:bigint,two:bigint,bands:array<bigint>,size:bigint,rare:array<bigint>>")(F.col("text")).alias("s"))
     signed = saved(signed.select("key", "row", "s.*"), "signatures")
-    nodes = signed.where("one <> 0").groupBy("one", "two").agg(F.min(F.struct("key", "row")).alias("first"), F.first("bands").alias("bands"))
-    members = nodes.select("one", F.posexplode("bands").alias("band", "value"))
+    nodes = signed.where("one <> 0").groupBy("one", "two").agg(F.min(F.struct("key", "row")).alias("first"), F.first(F.struct("bands", "size", "rare")).alias("s"))
+    members = nodes.select("one", F.posexplode("s.bands").alias("band", "value"))
     bucket = Window.partitionBy("band", "value").orderBy("one")
     beside = members.groupBy("band", "value").agg(F.min("one").alias("least"), F.count("*").alias("n")).where("n > 1")
     crowded = members.join(beside, ["band", "value"]).withColumn("previous", F.lag("one").over(bucket))
     pairs = crowded.select(F.col("one").alias("b"), F.explode(F.array("least", "previous")).alias("a")).where("a < b").distinct()
     texts = base.select(row_key("key", "text").alias("row"), "text")
     first = nodes.select("one", F.col("first.row").alias("row"))
-    rows = saved(pairs.join(first.toDF("a", "row_a"), "a").join(first.toDF("b", "row_b"), "b"), "candidates")
-    # the keys grow with the texts, so they are not broadcast
-    used = saved(
-        texts.join(rows.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct().hint("merge"), "row").groupBy("row").agg(F.first("text").alias("text")), "candidate-texts"
-    )
-    compared = rows.join(used.toDF("row_a", "text_a"), "row_a").join(used.toDF("row_b", "text_b"), "row_b")
-    alike = compared.select("a", "b", F.arrow_udf(_similarity, "double")("text_a", "text_b").alias("shared")).where(F.col("shared") >= similarity)
-    labels = connected(alike)
-    classed = signed.select("key", "row", "one").join(labels, F.col("one") == F.col("node"), "left").withColumn("label", F.coalesce("least", "one"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        rows = saved(pairs.join(first.toDF("a", "row_a"), "a").join(first.toDF("b", "row_b"), "b"), "candidates")
+        # the keys grow with the texts, so they are not broadcast
+        used = saved(
+            texts.join(rows.select(F.explode(F.array("row_a", "row_b")).alias("row")).distinct().hint("merge"), "row").groupBy("row").agg(F.first("text").alias("text")), "candidate-texts"
+        )
+        compared = rows.join(used.toDF("row_a", "text_a"), "row_a").join(used.toDF("row_b", "text_b"), "row_b")
+        return compared.select(*pairs.columns, F.arrow_udf(_similarity, "double")("text_a", "text_b").alias("shared")).where(F.col("shared") >= similarity)
+
+    labels = connected(linked(pairs))
+    grouped = nodes.select("one", "s.size", "s.rare").join(labels, F.col("one") == F.col("node"), "left")
+    grouped = saved(grouped.select("one", F.coalesce("least", "one").alias("group"), "size", "rare"), "rarest-shingles")
+    between = linked(pairs_between_groups(grouped, similarity)).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    merged = connected(between).toDF("group", "merged")
+    labels = grouped.select("one", "group").join(merged, "group", "left").select(F.col("one").alias("node"), F.coalesce("merged", "group").alias("label"))
+    classed = signed.select("key", "row", "one").join(labels, F.col("one") == F.col("node"), "left")
     least = classed.where("one <> 0").groupBy("label").agg(F.min("key").alias("class_id"))
     return classed.join(least, "label", "left").select(F.col("key").alias(key), F.when(F.col("one") == 0, F.col("key")).otherwise(F.col("class_id")).alias("class_id"), "row")
 
