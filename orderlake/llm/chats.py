@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 #: Type names in a record's schema; only the fields' paths make its layout.
 _SCALARS = r"\b(VOID|STRING|BOOLEAN|BIGINT|DOUBLE|FLOAT|DATE|BINARY|DECIMAL\(\d+,\s?\d+\))"
 TURNS = "array<struct<role:string,text:string>>"
+#: Bytes from which a record is read by typed columns, since Spark's parser of free JSON takes no string of more
+#: characters, and no record of more than ``LARGEST`` bytes.
+LARGE, LARGEST = 20_000_000, 128 << 20
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,24 @@ class Layout:
         made = [F.struct(F.lit(role).alias("role"), F.coalesce(F.try_variant_get(record, path, "string"), F.lit("")).alias("text")) for path, role in self.fields.items()]
         return F.array(*made)
 
+    def read_large(self, record: Column) -> Column:
+        """The turns of a JSON text with strings of any length."""
+        kind = f"array<struct<`{self.role}`:string,`{self.text}`:string>>" if self.turns else "string"
+
+        def typed(path: str) -> Column:
+            names = path.removeprefix("$.").split(".")
+            schema = kind
+            for name in reversed(names):
+                schema = f"struct<`{name}`:{schema}>"
+            value = F.from_json(record, schema, {"maxStringLen": str(2**31 - 1)})
+            for name in names:
+                value = value[name]
+            return value
+
+        if self.turns:
+            return F.transform(typed(self.turns), lambda t: F.struct(self._role(t[self.role]).alias("role"), F.coalesce(t[self.text], F.lit("")).alias("text")))
+        return F.array(*[F.struct(F.lit(role).alias("role"), F.coalesce(typed(path), F.lit("")).alias("text")) for path, role in self.fields.items()])
+
     def _role(self, name: Column) -> Column:
         known = name
         for alias, role in self.roles.items():
@@ -55,20 +76,31 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(record), _SCALARS, "-"))
 
 
+def _outline(record: Column) -> Column:
+    """A JSON text with the same field paths, where escapes are replaced and strings end after 100 characters."""
+    for escaped in ("\\\\", '\\"', "\\"):
+        record = F.replace(record, F.lit(escaped), F.lit("_"))
+    return F.regexp_replace(record, r'("[^"]{0,100}+)[^"]*+"', '$1"')
+
+
 def canonical_turns(records: DataFrame, record: str = "record", layouts: list[Layout] = LAYOUTS) -> DataFrame:
     """Add ``turns``, an array of (role, text), read from the JSON text ``record`` by the layout with its fingerprint.
 
     Fields of a record that its layout doesn't name are part of the fingerprint, so new layouts are noticed: ``turns`` is
     NULL where no layout fits, as it is for NULL, empty and malformed records. A NULL role or text is empty. A column
-    named ``turns`` is replaced.
+    named ``turns`` is replaced. Large records get their fingerprint from an outline without the long texts; one whose
+    outline is still too large to parse raises an error.
     """
     session = records.sparkSession
     examples = session.createDataFrame([(i, x.example) for i, x in enumerate(layouts)], "i int, example string")
     prints = {r["i"]: r["print"] for r in examples.select("i", fingerprint(F.parse_json("example")).alias("print")).collect()}
-    parsed = F.try_parse_json(F.col(record))
+    large = F.octet_length(record) > LARGE
+    outline = _outline(F.col(record))
+    too_large = F.raise_error(F.lit("a chat record has too many turns to be parsed")).cast("string")
+    parsed = F.try_parse_json(F.when(large, F.when(F.octet_length(outline) > LARGEST, too_large).otherwise(outline)).otherwise(F.col(record)))
     turns = F.lit(None).cast(TURNS)
     for i, layout in enumerate(layouts):
-        turns = F.when(fingerprint(parsed) == prints[i], layout.read(parsed)).otherwise(turns)
+        turns = F.when(fingerprint(parsed) == prints[i], F.when(large, layout.read_large(F.col(record))).otherwise(layout.read(parsed))).otherwise(turns)
     return records.select(*[c for c in records.columns if c.lower() != "turns"], turns.alias("turns"))
 
 
