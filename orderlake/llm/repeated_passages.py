@@ -136,7 +136,7 @@ def _join_spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), (starts[np.append(new[1:], len(starts)) - 1] + length).tolist(), strict=True))
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffixes_per_task: int = 20_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffixes_per_task: int = 20_000, crowded: int = 1000) -> DataFrame:
     """For each row of ``docs`` the bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
     Adds ``repeats``: ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` (of the other
@@ -148,7 +148,9 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
     repeated, and one of them stands for the others from there on, so a passage in very many texts is compared once.
     Tasks sort the suffixes left into runs and send each without the prefix it shares with the one before; equal
     beginnings meet in one task, which merges the runs. A suffix's longest prefix shared with its neighbours tells
-    which strings around its start can repeat at all, and these are compared by 64-bit hashes.
+    which strings around its start can repeat at all, and these are compared by 64-bit hashes. A beginning with more than
+    ``crowded`` different stretches, as at the edges of a passage in very many texts, would fill one task: its strings'
+    hashes are written as rows and counted instead.
     """
     spark = docs.sparkSession
     docs = docs.select([c for c in docs.columns if c.lower() != "repeats"])
@@ -173,18 +175,27 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
     salted = starts.withColumn("salt", F.pmod(F.xxhash64("text_key", "first"), F.lit(SALTS)).cast("int"))
     repeated = saved(salted.join(again.select("*", salts), ["seed", "salt"]), "repeated-starts")
     stretches = repeated.groupBy("seed", "stretch").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "first")).alias("one"))
-    mixed = stretches.groupBy("seed").agg((F.count("*") > 1).alias("mixed"))
+    mixed = stretches.groupBy("seed").agg((F.count("*") > 1).alias("mixed"), (F.count("*") > crowded).alias("crowded"))
     stands = F.col("mixed") & (F.col("one") == F.struct("text_key", "first"))
     some = (
         repeated.join(stretches.join(mixed, "seed").select("*", salts), ["seed", "stretch", "salt"])
-        .select("text_key", F.struct("at", "first", "last", "seed", (F.col("places") > 1).alias("whole"), stands.alias("compare")).alias("s"))
-        .where("s.whole OR s.compare")
+        .select("text_key", F.struct("at", "first", "last", "seed", (F.col("places") > 1).alias("whole"), (stands & ~F.col("crowded")).alias("compare"), (stands & F.col("crowded")).alias("count")).alias("s"))
+        .where("s.whole OR s.compare OR s.count")
     )
     some = saved(some.groupBy("text_key").agg(F.sort_array(F.collect_list("s")).alias("starts")), "marked-starts")
     compared = some.agg(F.sum(F.size(F.filter("starts", lambda s: s["compare"])))).first()[0] or 0
     parts = max(1, -(-compared // suffixes_per_task))
     affected = saved(texts.join(some, "text_key").groupBy("text_key").agg(F.first("data").alias("data"), F.first("starts").alias("starts")), "repeating-texts")
 
+    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                key, data, places = (batch.column(c)[row].as_py() for c in ("text_key", "data", "starts"))
+                for s in (s for s in places if s["count"]):
+                    hashes = window_hashes(np.frombuffer(data[s["first"] : s["last"] + length], np.uint8), length)
+                    begins = np.arange(s["first"], s["last"] + 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array([key] * len(hashes), pa.binary()), pa.array(begins)], ["string", "text_key", "start"])
+
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -269,6 +280,10 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
 
     merge.__annotations__ = {"table": pa.Table, "return": pa.Table}
     cuts = affected.mapInArrow(sort_runs, SUFFIX).groupBy("part").applyInArrow(merge, CUTS)
+    strings = saved(affected.where(F.exists("starts", lambda s: s["count"])).mapInArrow(list_strings, "string long, text_key binary, start long"), "crowded-strings")
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string", salts)
+    counted = strings.withColumn("salt", F.pmod(F.xxhash64("text_key", "start"), F.lit(SALTS)).cast("int")).join(twice, ["string", "salt"])
+    cuts = cuts.union(counted.select("text_key", "start", (F.col("start") + length).alias("end")))
     listed = cuts.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
