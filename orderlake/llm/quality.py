@@ -63,12 +63,13 @@ def drop_frequent_lines(
     text: str = "text",
     max_share: float = 0.05,
     min_documents: int = 10,
+    max_documents: int = 1000,
     max_removed: float = 0.5,
 ) -> DataFrame:
     """Find lines that stand in too many of a host's documents, and the documents that are little else.
 
     A line is boilerplate if more than ``max_share`` of the host's distinct texts have it, and at least
-    ``min_documents`` of them. Copies of a text count once, so a page crawled often isn't boilerplate for that.
+    ``min_documents`` of them, or if more than ``max_documents`` have it, however large the host is. Copies of a text count once, so a page crawled often isn't boilerplate for that.
     Adds ``clean_text`` (the text without such lines) and ``depleted`` (whether those lines made up more than
     ``max_removed`` of its characters), replacing columns of those names. NULL hosts form one host. A NULL, empty or
     blank text has no lines and isn't depleted.
@@ -86,9 +87,9 @@ def drop_frequent_lines(
     boilerplate = (
         lines.groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= min(min_documents, max_documents + 1))
         .join(sizes, "host")
-        .where(F.col("documents") > max_share * F.col("texts"))
+        .where((F.col("documents") > max_share * F.col("texts")) | (F.col("documents") > max_documents))
         .select("host", "line", F.lit(True).alias("common"))
     )
     # a text's copies repeat its lines' counts alike, so shares of characters stay right
