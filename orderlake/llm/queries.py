@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.alignments import align_tokens, count_links, score_links
 from orderlake.llm.contamination import find_items
 from orderlake.llm.credentials import list_credentials
 from orderlake.llm.frames import saved, shared_folder
 from orderlake.llm.languages import identify_languages, learn_languages
 from orderlake.llm.near_copies import near_copy_classes
 from orderlake.llm.packing import pack, token_pieces
+from orderlake.llm.phrases import collocations
 from orderlake.llm.quality import drop_frequent_lines, text_measures
 from orderlake.llm.repeated_passages import repeated_spans
+from orderlake.llm.set_links import linked_components
 from orderlake.llm.sharding import interleave_shards
 from orderlake.llm.token_counts import count_tokens
 
@@ -156,3 +159,34 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that also stand elsewhere."""
     found = repeated_spans(_table(spark, source_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", *[f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
+
+
+def document_token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document's tokens in a byte-level and in a piece vocabulary line up, scored by how common each link is."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, source_dir, "documents").select("doc_id", "text"), _vocabulary(), pieces)
+    groups = F.col("alignment.groups")
+    digests = aligned.select(
+        "doc_id",
+        "alignment.n_a",
+        "alignment.n_b",
+        F.size("alignment.links").cast("long").alias("n_groups"),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+        "alignment.links",
+    )
+    digests = saved(digests, "alignments")
+    scored = score_links(digests, saved(count_links(digests), "link-counts"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_set_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of distinct three-word shingles, and the least id that it is linked with through nearly equal sets."""
+    return linked_components(_table(spark, source_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together, ranked."""
+    found = collocations(_table(spark, source_dir, "documents").select("text", "lang"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where("rank <= 2000")
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
