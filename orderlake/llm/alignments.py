@@ -60,7 +60,7 @@ class _Side:
     def __init__(self, vocabulary: Vocabulary):
         self.encode, self.bytes = plain_encoder(vocabulary)
         self.spelt = [self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)]
-        self.sizes = [len(b) for b in self.spelt]
+        self.sizes, self.names = [len(b) for b in self.spelt], [str(i) for i in range(len(self.spelt))]
         self.length, self.spaced = np.array(self.sizes), np.array([b.startswith(b" ") for b in self.spelt])
 
     def tokens(self, text: str, whole: bytes) -> list[int] | None:
@@ -69,21 +69,23 @@ class _Side:
         return ids if b"".join(map(self.spelt.__getitem__, ids)) == whole else None
 
 
-def _align_window(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[str, bytes]:
+def _align_window(a: list[int], b: list[int], one: _Side, two: _Side) -> tuple[str, bytes]:
     """The groups of a window's tokens, as text, and the pairs of tokens that end together, as packed numbers."""
-    groups, links, i, j, ahead = [], [], 0, 0, 0  # bytes that the first side is ahead of the second
-    m = n = 0
-    while m < len(a):
-        ahead += sizes_a[a[m]]
-        m += 1
+    groups, links, i, j, n = [], [], 0, 0, 0
+    ahead = 0  # bytes that the first side is ahead of the second
+    sizes_a, sizes_b, names_a, names_b = one.sizes, two.sizes, one.names, two.names
+    for m, last in enumerate(a, 1):
+        ahead += sizes_a[last]
         while ahead > 0:
             ahead -= sizes_b[b[n]]
             n += 1
         if not ahead:
-            groups.append(f"{str(a[i:m])[1:-1]}|{str(b[j:n])[1:-1]}")
-            links.append(a[m - 1] << 32 | b[n - 1])
+            left = names_a[last] if m - i == 1 else ",".join([names_a[x] for x in a[i:m]])
+            right = names_b[b[j]] if n - j == 1 else ",".join([names_b[x] for x in b[j:n]])
+            groups.append(left + "|" + right)
+            links.append(last << 32 | b[n - 1])
             i, j = m, n
-    return ";".join(groups).replace(" ", ""), array("q", links).tobytes()
+    return ";".join(groups), array("q", links).tobytes()
 
 
 def _align(text: str | None, one: _Side, two: _Side, memo: dict) -> tuple[int, int, str, bytes]:
@@ -101,18 +103,18 @@ def _align(text: str | None, one: _Side, two: _Side, memo: dict) -> tuple[int, i
     _, i, j = np.intersect1d(starts_a[at_a], starts_b[at_b], assume_unique=True, return_indices=True)
     # the text begins with a space, so its beginning is the first anchor
     from_a, from_b = at_a[i].tolist() + [len(a)], at_b[j].tolist() + [len(b)]
-    ids_a, ids_b, groups, links = a.tobytes(), b.tobytes(), [], []
-    for i, m, j, n in zip(from_a, from_a[1:], from_b, from_b[1:], strict=False):
-        key = ids_a[4 * i : 4 * m], ids_b[4 * j : 4 * n]
-        found = memo.get(key)
-        if found is None:
-            found = _align_window(list_a[i:m], list_b[j:n], one.sizes, two.sizes)
+    ids_a, ids_b = a.tobytes(), b.tobytes()
+    keys = [(ids_a[4 * i : 4 * m], ids_b[4 * j : 4 * n]) for i, m, j, n in zip(from_a, from_a[1:], from_b, from_b[1:], strict=False)]
+    found = list(map(memo.get, keys))
+    for at, window in enumerate(found):
+        if window is None:
+            i, m, j, n = from_a[at], from_a[at + 1], from_b[at], from_b[at + 1]
+            found[at] = window = _align_window(list_a[i:m], list_b[j:n], one, two)
             if m - i + n - j <= SHORT:
                 if len(memo) >= MEMO:
                     memo.clear()
-                memo[key] = found
-        groups.append(found[0])
-        links.append(found[1])
+                memo[keys[at]] = window
+    groups, links = zip(*found, strict=True)
     return len(a), len(b), ";".join(groups), b"".join(links)
 
 
