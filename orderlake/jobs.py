@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ from orderlake.plans import (
     validation,
     views,
 )
-from orderlake.plans.layers import layers_for, report_counts
+from orderlake.plans.layers import layers_for, report_counts, source_fingerprint
 from orderlake.plans.star import FACT_COLUMNS, Star
 from orderlake.sources import feed_files, tables
+from orderlake.sources.releases import latest_release
 from orderlake.sources.warehouse import Warehouse, checkpoint_root
 from orderlake.streaming.upsert import StreamingSilver
 
@@ -415,6 +417,24 @@ def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return merger.apply(_batches(spark, source_dir))
 
 
+def publish_kpi_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the gold tables with the six KPI views, and count each view's rows as a reader gets them."""
+    layers = layers_for(spark, source_dir)
+    release = refresh.publish_build(layers, Warehouse(spark, f"{layers.warehouse.root}/published"))
+    counts = [release.table(name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count")) for name in refresh.KPI_VIEWS]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the published gold tables up to date with all deliveries and return the fact."""
+    layers, deliveries = layers_for(spark, source_dir), _batches(spark, source_dir)
+    # replaced delivery files start from the build again
+    wh = Warehouse(spark, f"{layers.warehouse.root}/refreshed-{source_fingerprint(deliveries, source_dir)}")
+    if latest_release(spark, wh.root) is None:
+        refresh.publish_build(layers, wh)
+    return refresh.refresh_gold(wh, deliveries).table("fact_order_items").select(*FACT_COLUMNS)
+
+
 _STREAMS: dict[tuple[str, str], StreamingSilver] = {}
 
 

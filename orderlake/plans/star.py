@@ -7,6 +7,9 @@ arithmetically.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,19 +117,23 @@ def least_row(df: DataFrame, key: str, order: list[Column], attrs: tuple[str, ..
     return df.groupBy(key).agg(pick.alias("_pick")).select(key, *[F.col(f"_pick.{a}").alias(a) for a in attrs])
 
 
-def dim_customer(lines: DataFrame) -> DataFrame:
+def customer_members(lines: DataFrame) -> DataFrame:
     """One row per customer id; conflicting attribute sets resolve to the least tuple, NULL last."""
-    base = least_row(lines, "customer_id", nulls_last_key(*CUSTOMER_ATTRS), CUSTOMER_ATTRS)
-    return assign_surrogate_keys(base, ["customer_id"], "customer_key")
+    return least_row(lines, "customer_id", nulls_last_key(*CUSTOMER_ATTRS), CUSTOMER_ATTRS)
 
 
-def dim_product(lines: DataFrame) -> DataFrame:
+def product_members(lines: DataFrame) -> DataFrame:
     """One row per product id, from its lowest-priced line (NULL prices last)."""
     order = nulls_last_key("product_price", *PRODUCT_ATTRS)
-    base = least_row(lines, "product_id", order, (*PRODUCT_ATTRS, "product_price"))
-    return assign_surrogate_keys(base, ["product_id"], "product_key").select(
-        "product_key", "product_id", *PRODUCT_ATTRS, "product_price"
-    )
+    return least_row(lines, "product_id", order, (*PRODUCT_ATTRS, "product_price"))
+
+
+def dim_customer(lines: DataFrame) -> DataFrame:
+    return assign_surrogate_keys(customer_members(lines), ["customer_id"], "customer_key")
+
+
+def dim_product(lines: DataFrame) -> DataFrame:
+    return assign_surrogate_keys(product_members(lines), ["product_id"], "product_key")
 
 
 def dim_geography(lines: DataFrame) -> DataFrame:
@@ -140,6 +147,30 @@ def dim_shipping_mode(lines: DataFrame) -> DataFrame:
     return assign_surrogate_keys(base, ["shipping_mode"], "shipping_mode_key")
 
 
+def extend_dimension(before: DataFrame, members: DataFrame, natural_key: Sequence[str], key_name: str) -> DataFrame:
+    """``before`` brought up to date with the current ``members``, without changing a key that was handed out.
+
+    Known members keep their key and take their current attributes, or keep the old ones if they are no longer among ``members``.
+    New members are numbered on from the greatest key, in ``natural_key`` order with NULL last.
+    """
+    known = before.select(F.col(key_name).alias("_key"), *[F.col(k).alias(f"_{k}") for k in natural_key])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in natural_key])
+    placed = members.join(known, same, "left")
+    kept = placed.where("_key IS NOT NULL").withColumn(key_name, F.col("_key"))
+    last = before.agg(F.max(key_name)).first()[0] or 0
+    new = assign_surrogate_keys(placed.where("_key IS NULL").select(members.columns), natural_key, key_name)
+    new = new.withColumn(key_name, F.col(key_name) + F.lit(last))
+    current = members.select(*[F.col(k).alias(f"_{k}") for k in natural_key])
+    gone = before.join(current, same, "left_anti")
+    return kept.select(before.columns).unionByName(new.select(before.columns)).unionByName(gone)
+
+
+def extend_calendar(before: DataFrame, lines: DataFrame) -> DataFrame:
+    """The calendar of ``before`` and of the dates of ``lines``, still without gaps."""
+    known = before.select(F.col("full_date").alias("order_date"), F.col("full_date").alias("shipping_date"))
+    return dim_date(lines.select("order_date", "shipping_date").unionByName(known))
+
+
 def fact_order_items(
     lines: DataFrame, customer: DataFrame, product: DataFrame, geography: DataFrame, mode: DataFrame
 ) -> DataFrame:
