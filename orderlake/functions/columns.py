@@ -120,8 +120,9 @@ def row_digest(columns: Sequence[str]) -> Column:
 
 
 def div0(a: Column, b: Column) -> Column:
-    """a / b as a double, or 0 when b is 0 or NULL (dashboard measure convention)."""
-    return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+    """a / b as a double, or 0 when b is 0 or NULL (dashboard measure convention); NULL when only a is NULL."""
+    b = b.cast("double")
+    return F.when(F.coalesce(b, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(F.try_divide(a.cast("double"), b))
 
 
 def nulls_last_key(*cols: str | Column) -> list[Column]:

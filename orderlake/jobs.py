@@ -19,6 +19,8 @@ from orderlake.plans import (
     batches,
     cohorts,
     dashboards,
+    lateness,
+    planning,
     profiling,
     quality,
     reconcile,
@@ -403,6 +405,54 @@ def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.customer_repeat_rate(layers_for(spark, source_dir).silver)
 
 
+def growth_by_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.growth_by_slice(_star(spark, source_dir))
+
+
+def slice_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.slice_benchmarks(_star(spark, source_dir))
+
+
+def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.table_preview(_star(spark, source_dir))
+
+
+# Delivery promises, causes of lateness, and planning.
+
+
+def sla_window_proposal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lateness.sla_window_proposal(layers_for(spark, source_dir).silver)
+
+
+def late_rate_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lateness.late_rate_drivers(layers_for(spark, source_dir).silver)
+
+
+def late_rate_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lateness.late_rate_change(layers_for(spark, source_dir).silver)
+
+
+def sla_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lateness.sla_change_impact(_star(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return planning.products_bought_together(layers_for(spark, source_dir).silver)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast each category's units and log the summed error beside that of last year's units."""
+    forecast = planning.demand_forecast(layers_for(spark, source_dir).silver)
+    Warehouse.for_session(spark).append(planning.forecast_errors(forecast), "audit", "forecast_errors")
+    return forecast.drop("year_earlier_units")
+
+
+def kpi_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's figures from the bulk export against those after all deliveries."""
+    reported = _dedup(spark, source_dir)
+    return planning.kpi_restatement(reported, batches.merge_versions(batches.as_versions(reported), _batches(spark, source_dir)))
+
+
 # Incremental deliveries and streaming.
 
 
@@ -496,8 +546,17 @@ def approx_hot_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on lines before July 2017, save the model, report held-out AUCs, score later lines."""
+    return _scored(spark, source_dir).scores
+
+
+def late_risk_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the model's mean prediction with the late share, per region and shipping mode."""
+    return risk_model.late_risk_by_region(_scored(spark, source_dir).lines)
+
+
+def _scored(spark: SparkSession, source_dir: str) -> risk_model.RiskModel:
     wh = Warehouse.for_session(spark, "risk-model")
     result = risk_model.train_and_score(layers_for(spark, source_dir).silver, wh.location("models", "late_risk"))
     metrics = spark.createDataFrame([(result.auc, result.baseline_auc)], "auc double, mode_baseline_auc double")
     wh.append(metrics, "audit", "late_risk_metrics")
-    return result.scores
+    return result

@@ -177,8 +177,8 @@ def segment_share(star: Star, by: Sequence[str] = ("year",), where: Where = None
     m = _known_periods(measures(star, ["total_customers"], [*by, "customer_segment"], without(where, "customer_segment")), by)
     group = Window.partitionBy(*by)
     shares = m.withColumn("segment_share", div0(F.col("total_customers"), F.sum("total_customers").over(group)))
-    named = F.when(F.col("customer_segment").isNotNull(), F.struct("segment_share", "customer_segment"))
-    named = shares.withColumn("top_segment_name", F.max(named).over(group)["customer_segment"])
+    # NULL is the least name, so it wins only where no other segment has the top share
+    named = shares.withColumn("top_segment_name", F.max(F.struct("segment_share", "customer_segment")).over(group)["customer_segment"])
     return matching(named, only(where, "customer_segment")).select(
         *by, "customer_segment", "total_customers", "segment_share",
         F.max("segment_share").over(group).alias("top_segment_share"), "top_segment_name",
@@ -227,12 +227,12 @@ def velocity_leaders(star: Star, by: Sequence[str] = ("year",), where: Where = N
     sold = _known_periods(m, by).where(F.col("category_name").isNotNull() & (F.col("valid_lines") > 0))
     group = Window.partitionBy(*by)
     ranked = sold.withColumns(
-        {"_fast": F.rank().over(group.orderBy(F.col("velocity").desc())), "_slow": F.rank().over(group.orderBy("velocity"))}
+        {"_fast": F.rank().over(group.orderBy(F.col("velocity").desc())), "_slow": F.rank().over(group.orderBy(F.col("velocity").asc_nulls_last()))}
     )
     return ranked.groupBy(*by).agg(
         _units_per_day_text(F.avg(F.when(F.col("_fast") <= 5, F.col("velocity")))).alias("top_five_avg_velocity"),
         _units_per_day_text(F.min("velocity")).alias("slowest_velocity"),
-        F.max(F.when(F.col("_slow") == 1, F.col("category_name"))).alias("slowest_category_name"),
+        F.max(F.when((F.col("_slow") == 1) & F.col("velocity").isNotNull(), F.col("category_name"))).alias("slowest_category_name"),
     )
 
 
@@ -394,3 +394,44 @@ def measures_any_grain(star: Star) -> DataFrame:
 def returns_by_category(star: Star) -> DataFrame:
     """Monthly return and cancellation counts and rate per product category."""
     return measures(star, ["total_order_items", "return_count", "return_rate"], ["year", "month_num", "category_name"])
+
+
+def growth_by_slice(star: Star, where: Where = None) -> DataFrame:
+    """Monthly sales and orders beside those a year earlier, for every market and customer segment, each market, each segment and all together.
+
+    Distinct orders are counted afresh at each level. ``all_markets`` and ``all_segments`` mark totals, which tells them from groups of NULL. Filters on the calendar pick the
+    months shown and leave prior years and running totals alone.
+    """
+    month, slices = ["year", "month_num"], ["market", "customer_segment"]
+    lines = slice_lines(star, [*month, *slices], without(where, *DATE_ATTRS))
+    levels = [[*month, *slices], [*month, "market"], [*month, "customer_segment"], month]
+    totals = [F.grouping(c).cast("boolean").alias(t) for c, t in zip(slices, ("all_markets", "all_segments"), strict=True)]
+    orders = F.countDistinct("order_id") + F.max(F.col("order_id").isNull().cast("int"))
+    m = lines.groupingSets(levels, *month, *slices).agg(*totals, F.sum("net_sales").cast(WIDE_SUM).alias("total_sales"), orders.cast("long").alias("total_orders"))
+    group = ["all_markets", "market", "all_segments", "customer_segment"]
+    by = ["year", "month_num", *group]
+    running = Window.partitionBy("year", *group).orderBy("month_num")
+    m = m.withColumns({
+        "sales_py": _year_before("total_sales", by), "orders_py": F.coalesce(_year_before("total_orders", by), F.lit(0).cast("long")),
+        "sales_ytd": F.sum("total_sales").over(running).cast(WIDE_SUM),
+    })
+    growth = [div0(F.col(f"total_{n}") - F.col(f"{n}_py"), F.col(f"{n}_py")).alias(f"{n}_yoy") for n in ("sales", "orders")]
+    shown = matching(m, only(where, *month))
+    return shown.select(*by, "total_sales", "sales_py", growth[0], "sales_ytd", "total_orders", "orders_py", growth[1])
+
+
+def slice_benchmarks(star: Star, by: Sequence[str] = ("market", "customer_segment"), where: Where = None) -> DataFrame:
+    """Per ``by`` slice over all time: the top category and its share of all sales, the region that is least often on time in full, and the slowest category."""
+    sales = measures(star, ["total_sales"], [*by, "category_name"], where).where("category_name IS NOT NULL AND total_sales IS NOT NULL")
+    top = with_total(sales.groupBy(*by).agg(F.max(F.struct("total_sales", "category_name")).alias("_top")), star.fact.agg(F.sum("net_sales").alias("_all")))
+    top = top.select(*by, F.col("_top.category_name").alias("top_category_name"), div0(F.col("_top.total_sales"), F.col("_all")).alias("top_category_share"))
+    rates = measures(star, ["otif_rate"], [*by, "order_region"], where).where("order_region IS NOT NULL")
+    weak = rates.groupBy(*by).agg(F.min(F.struct("otif_rate", "order_region")).alias("_weak"))
+    weak = weak.select(*by, F.col("_weak.order_region").alias("weakest_region_name"), F.col("_weak.otif_rate").alias("weakest_region_otif"))
+    sold = measures(star, ["valid_lines", "velocity"], [*by, "category_name"], where).where("category_name IS NOT NULL AND valid_lines > 0 AND velocity IS NOT NULL")
+    slow = sold.groupBy(*by).agg(F.max(F.struct((-F.col("velocity")).alias("pace"), "category_name")).alias("_slow"))  # ties to the greatest name
+    slow = slow.select(*by, F.col("_slow.category_name").alias("slowest_category_name"), _units_per_day_text(-F.col("_slow.pace")).alias("slowest_velocity"))
+    out = slice_lines(star, by, where).select(*by).distinct()
+    for part in (top, weak, slow):
+        out = join_on_keys(out, part, by, "left")
+    return out

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 CATEGORICAL = ("shipping_mode", "market", "order_region", "customer_segment", "category_name", "department_name")
 NUMERIC = ("days_shipping_scheduled", "order_quantity", "product_price", "discount_rate", "order_month", "order_weekday")
+NONE = "(none)"  # stands for NULL labels
 SPLIT_DATE = dt.date(2017, 7, 1)
 
 
@@ -29,13 +30,14 @@ class RiskModel(NamedTuple):
     model: PipelineModel
     auc: float
     baseline_auc: float
+    lines: DataFrame
 
 
 def features(lines: DataFrame) -> DataFrame:
     valid = lines.where(~F.col("is_return_or_cancellation"))
     return valid.select(
         "order_item_id", "order_date", F.col("is_late_delivery").cast("double").alias("label"),
-        *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORICAL],
+        *[F.coalesce(F.col(c), F.lit(NONE)).alias(c) for c in CATEGORICAL],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC[:4]],
         F.month("order_date").cast("double").alias("order_month"),
         F.dayofweek("order_date").cast("double").alias("order_weekday"),
@@ -64,4 +66,12 @@ def train_and_score(silver: DataFrame, model_path: str | None = None) -> RiskMod
     mode_share = train.groupBy("shipping_mode").agg(F.avg("label").alias("_share"))
     base = test.join(F.broadcast(mode_share), "shipping_mode", "left").fillna(0.0, ["_share"])
     baseline_auc = BinaryClassificationEvaluator(rawPredictionCol="_share", labelCol="label").evaluate(base)
-    return RiskModel(scored.select("order_item_id", "late_probability"), model, auc, baseline_auc)
+    return RiskModel(scored.select("order_item_id", "late_probability"), model, auc, baseline_auc, scored)
+
+
+def late_risk_by_region(lines: DataFrame) -> DataFrame:
+    """The mean predicted probability of scored ``lines`` beside the share that was late, per region and shipping mode."""
+    group = [F.nullif(F.col(c), F.lit(NONE)).alias(c) for c in ("order_region", "shipping_mode")]
+    return lines.groupBy(*group).agg(
+        F.count("*").alias("total_order_items"), F.avg("late_probability").alias("predicted_late_share"), F.avg("label").alias("actual_late_share")
+    )

@@ -1,11 +1,10 @@
 -- over: layers, lines
 , c AS (
   SELECT category_name, CAST(sum(net_sales) AS DECIMAL(22,2)) AS total_sales,
-    COALESCE(CAST(sum(order_quantity) FILTER (WHERE NOT is_return_or_cancellation) AS DOUBLE)
-      / NULLIF(CAST(count(DISTINCT order_date_key) FILTER (WHERE NOT is_return_or_cancellation) AS DOUBLE), 0), 0) AS velocity
+    CASE WHEN COALESCE(CAST(count(DISTINCT order_date_key) FILTER (WHERE NOT is_return_or_cancellation) AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(sum(order_quantity) FILTER (WHERE NOT is_return_or_cancellation) AS DOUBLE) / CAST(count(DISTINCT order_date_key) FILTER (WHERE NOT is_return_or_cancellation) AS DOUBLE) END AS velocity
   FROM lines GROUP BY ALL
 )
 SELECT category_name, total_sales, CAST(rank() OVER (ORDER BY total_sales DESC NULLS LAST) AS INTEGER) AS sales_rank,
-  COALESCE(CAST(total_sales AS DOUBLE) / NULLIF(CAST((SELECT sum(net_sales) FROM fact) AS DOUBLE), 0), 0) AS sales_share,
+  CASE WHEN COALESCE(CAST((SELECT sum(net_sales) FROM fact) AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(total_sales AS DOUBLE) / CAST((SELECT sum(net_sales) FROM fact) AS DOUBLE) END AS sales_share,
   velocity
 FROM c

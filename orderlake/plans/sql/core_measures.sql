@@ -16,12 +16,12 @@
   FROM lines GROUP BY ALL
 )
 SELECT year, month_num, market, total_sales, total_profit, total_order_items, total_orders, total_units_sold, total_customers,
-  COALESCE(CAST(total_profit AS DOUBLE) / NULLIF(CAST(total_sales AS DOUBLE), 0), 0) AS profit_margin,
+  CASE WHEN COALESCE(CAST(total_sales AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(total_profit AS DOUBLE) / CAST(total_sales AS DOUBLE) END AS profit_margin,
   avg_lead_time, avg_shipping_delay, avg_discount,
-  COALESCE(CAST(total_sales AS DOUBLE) / NULLIF(CAST(total_units_sold AS DOUBLE), 0), 0) AS avg_revenue_per_unit,
+  CASE WHEN COALESCE(CAST(total_units_sold AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(total_sales AS DOUBLE) / CAST(total_units_sold AS DOUBLE) END AS avg_revenue_per_unit,
   late_order_items,
-  COALESCE(CAST(late_order_items AS DOUBLE) / NULLIF(CAST(valid_lines AS DOUBLE), 0), 0) AS late_delivery_rate,
-  1.0 - COALESCE(CAST(late_order_items AS DOUBLE) / NULLIF(CAST(valid_lines AS DOUBLE), 0), 0) AS on_time_rate,
+  CASE WHEN COALESCE(CAST(valid_lines AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(late_order_items AS DOUBLE) / CAST(valid_lines AS DOUBLE) END AS late_delivery_rate,
+  1.0 - CASE WHEN COALESCE(CAST(valid_lines AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(late_order_items AS DOUBLE) / CAST(valid_lines AS DOUBLE) END AS on_time_rate,
   gross_sales, discount_impact, return_count,
-  COALESCE(CAST(return_count AS DOUBLE) / NULLIF(CAST(total_order_items AS DOUBLE), 0), 0) AS return_rate
+  CASE WHEN COALESCE(CAST(total_order_items AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(return_count AS DOUBLE) / CAST(total_order_items AS DOUBLE) END AS return_rate
 FROM g

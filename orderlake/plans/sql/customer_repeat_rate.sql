@@ -8,5 +8,5 @@ c AS (
   FROM c JOIN d ON c.customer_id = d.customer_id GROUP BY ALL
 )
 SELECT cohort_month, count(*) AS customers, count(*) FILTER (WHERE rep) AS repeat_customers,
-  COALESCE(CAST(count(*) FILTER (WHERE rep) AS DOUBLE) / NULLIF(CAST(count(*) AS DOUBLE), 0), 0) AS repeat_rate
+  CASE WHEN COALESCE(CAST(count(*) AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(count(*) FILTER (WHERE rep) AS DOUBLE) / CAST(count(*) AS DOUBLE) END AS repeat_rate
 FROM r GROUP BY cohort_month

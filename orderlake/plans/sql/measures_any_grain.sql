@@ -28,11 +28,11 @@
 SELECT g.year, g.shipping_mode, total_sales, total_profit, total_order_items, total_orders, total_units_sold, total_customers,
   avg_lead_time, avg_shipping_delay, avg_discount, late_order_items, valid_lines, gross_sales, discount_impact, return_count,
   valid_units, valid_days,
-  COALESCE(CAST(total_profit AS DOUBLE) / NULLIF(CAST(total_sales AS DOUBLE), 0), 0) AS profit_margin,
-  COALESCE(CAST(total_sales AS DOUBLE) / NULLIF(CAST(total_units_sold AS DOUBLE), 0), 0) AS avg_revenue_per_unit,
-  COALESCE(CAST(late_order_items AS DOUBLE) / NULLIF(CAST(valid_lines AS DOUBLE), 0), 0) AS late_delivery_rate,
-  1.0 - COALESCE(CAST(late_order_items AS DOUBLE) / NULLIF(CAST(valid_lines AS DOUBLE), 0), 0) AS on_time_rate,
-  COALESCE(CAST(return_count AS DOUBLE) / NULLIF(CAST(total_order_items AS DOUBLE), 0), 0) AS return_rate,
-  COALESCE(CAST(valid_units AS DOUBLE) / NULLIF(CAST(valid_days AS DOUBLE), 0), 0) AS velocity,
+  CASE WHEN COALESCE(CAST(total_sales AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(total_profit AS DOUBLE) / CAST(total_sales AS DOUBLE) END AS profit_margin,
+  CASE WHEN COALESCE(CAST(total_units_sold AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(total_sales AS DOUBLE) / CAST(total_units_sold AS DOUBLE) END AS avg_revenue_per_unit,
+  CASE WHEN COALESCE(CAST(valid_lines AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(late_order_items AS DOUBLE) / CAST(valid_lines AS DOUBLE) END AS late_delivery_rate,
+  1.0 - CASE WHEN COALESCE(CAST(valid_lines AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(late_order_items AS DOUBLE) / CAST(valid_lines AS DOUBLE) END AS on_time_rate,
+  CASE WHEN COALESCE(CAST(total_order_items AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(return_count AS DOUBLE) / CAST(total_order_items AS DOUBLE) END AS return_rate,
+  CASE WHEN COALESCE(CAST(valid_days AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(valid_units AS DOUBLE) / CAST(valid_days AS DOUBLE) END AS velocity,
   ot.otif_orders, ot.otif_rate
 FROM g JOIN ot ON g.year IS NOT DISTINCT FROM ot.year AND g.shipping_mode IS NOT DISTINCT FROM ot.shipping_mode

@@ -8,9 +8,9 @@
   FROM lines WHERE year IS NOT NULL GROUP BY ALL
 ), j AS (
   SELECT s.year, s.customer_segment, s.total_customers,
-    COALESCE(CAST(s.total_customers AS DOUBLE) / NULLIF(CAST(y.yc AS DOUBLE), 0), 0) AS segment_share
+    CASE WHEN COALESCE(CAST(y.yc AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(s.total_customers AS DOUBLE) / CAST(y.yc AS DOUBLE) END AS segment_share
   FROM s JOIN y ON s.year = y.year
 )
 SELECT *, max(segment_share) OVER (PARTITION BY year) AS top_segment_share,
-  arg_max(customer_segment, (segment_share, customer_segment)) FILTER (WHERE customer_segment IS NOT NULL) OVER (PARTITION BY year) AS top_segment_name
+  first_value(customer_segment) OVER (PARTITION BY year ORDER BY segment_share DESC, customer_segment DESC NULLS LAST) AS top_segment_name
 FROM j

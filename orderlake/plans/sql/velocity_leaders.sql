@@ -1,7 +1,7 @@
 -- over: layers, lines
 , v AS (
   SELECT year, category_name,
-    COALESCE(CAST(sum(order_quantity) AS DOUBLE) / NULLIF(CAST(count(DISTINCT order_date_key) AS DOUBLE), 0), 0) AS velocity
+    CASE WHEN COALESCE(CAST(count(DISTINCT order_date_key) AS DOUBLE), 0) = 0 THEN 0 ELSE CAST(sum(order_quantity) AS DOUBLE) / CAST(count(DISTINCT order_date_key) AS DOUBLE) END AS velocity
   FROM lines WHERE NOT is_return_or_cancellation AND year IS NOT NULL AND category_name IS NOT NULL GROUP BY ALL
 ), r AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY velocity DESC) AS rk FROM v),
 g AS (
