@@ -116,15 +116,16 @@ def add_span(spans: list[list[int]], span: list[int]) -> None:
 
 
 def find_items(
-    docs: DataFrame, items: DataFrame, text: str = "text", window: int = 10, block_bytes: int = 64 << 20
+    docs: DataFrame, items: DataFrame, text: str = "text", window: int = 10, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Add ``found``: how much of each text stands in the test ``items`` (item_id, text).
 
     It has ``n_words``; ``spans`` of hit words, apart from each other (``first`` and ``last`` word, from 0, ``last``
     exclusive, with ``start`` and ``end`` in characters); and ``items``, the ids of items with an occurring window, as
     sorted strings. A column of that name is replaced. NULL, empty and wordless texts and items match nothing.
+    An item without an id hits words, but isn't listed.
 
-    Tasks hold an automaton of all items if their texts are within ``block_bytes``. A larger test set is split in blocks
+    Tasks hold an automaton of all items if their texts are within ``block_bytes``; it takes about 90 times as much memory. A larger test set is split in blocks
     of that size by a hash of the item, and the texts are searched once for each block.
     """
     docs = docs.select([c for c in docs.columns if c.lower() != "found"])
@@ -161,7 +162,7 @@ def _searcher(automaton: ItemAutomaton):
             for first, last in spans:
                 start = len(raw[: at[first][0]].decode())
                 placed.append({"first": first, "last": last, "start": start, "end": start + len(raw[at[first][0] : at[last - 1][1]].decode())})
-        return {"n_words": len(split), "spans": placed, "items": sorted(items)}
+        return {"n_words": len(split), "spans": placed, "items": sorted(i for i in items if i is not None)}
 
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, earlier in batches:

@@ -89,13 +89,15 @@ def find_credentials(texts: DataFrame, scope: int = 300) -> DataFrame:
     parted = (
         spans.withColumn("sure_end", F.max(F.when(F.col("sure"), F.col("end"))).over(before))
         .withColumn("sure_start", F.min(F.when(F.col("sure"), F.col("start"))).over(after))
+        .withColumn("inside", F.coalesce(F.max(F.when(F.col("part") == "endpoint", F.col("end"))).over(before) > F.col("start"), F.lit(False)))
         .withColumn("apart", F.expr("coalesce(sure_end <= start, true) AND coalesce(sure_start >= end, true)"))
         .where("sure OR apart OR part <> 'secret'")
-        .select("row", "kind", "start", "end", "part", "sure", "apart", F.expr(f"start div {scope}").alias("stretch"))
+        .select("row", "kind", "start", "end", "part", "sure", "apart", "inside", F.expr(f"start div {scope}").alias("stretch"))
     )
     parted = saved(parted, "credential-parts")
     near = parted.groupBy("row", "stretch", F.col("part").alias("other")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    wanted = F.when(F.col("part") == "secret", F.array(F.lit("identifier"), F.lit("endpoint"))).otherwise(F.array(F.lit("secret")))
+    # a long path looks like a key, and the address around it proves nothing
+    wanted = F.when((F.col("part") == "secret") & F.col("inside"), F.array(F.lit("identifier"))).when(F.col("part") == "secret", F.array(F.lit("identifier"), F.lit("endpoint"))).otherwise(F.array(F.lit("secret")))
     weak = (
         parted.where(~F.col("sure") & F.col("apart") & (F.col("part") != "endpoint"))
         .withColumn("other", F.explode(wanted))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.ranks import unit_hash
@@ -24,8 +24,8 @@ SCRIPTS = [
 #: Letter triples are counted in so many hashed places.
 PLACES = 1 << 16
 #: Characters scored at a time, which bounds a task's memory for texts of any length.
-BLOCK = 1 << 21
-FOUND = "struct<lang:string,score:double,spans:array<struct<lang:string,start:bigint,end:bigint>>>"
+BLOCK = 1 << 20
+FOUND = "struct<lang:string,score:double,known:double,spans:array<struct<lang:string,start:bigint,end:bigint>>>"
 UNKNOWN = "und"
 
 
@@ -75,37 +75,27 @@ class LanguageModel:
     lower: np.ndarray
     switch_cost: float = 12.0
 
-    def word_scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For all words of the texts: text, first character, end, and a log-likelihood for each language."""
+    def word_scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For all words of the texts: text, first character, end, a log-likelihood for each language, and whether any writes the word's script."""
         found, joined = [], "\n".join(texts)
         for places, first, start, last in letter_triples(joined, self.lower):
             scores = np.add.reduceat(self.triples[places], first, axis=0)
             script = self.script_table()[np.frombuffer(joined[start[0] : last[-1] + 1].encode("utf-32-le", "surrogatepass"), np.uint32)[start - start[0]] >> 4]
             possible = self.uses[script]
             scores[~possible & possible.any(axis=1)[:, None]] -= 1e4
-            found.append((start, last + 1, scores))
+            found.append((start, last + 1, scores, possible.any(axis=1)))
         if not found:
-            return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros((0, len(self.langs)), np.float32)
-        start, end, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+            return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros((0, len(self.langs)), np.float32), np.zeros(0, bool)
+        start, end, scores, known = (np.concatenate(x) for x in zip(*found, strict=True))
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
         of = np.searchsorted(begins, start, "right") - 1
-        return of, start - begins[of], end - begins[of], scores
+        return of, start - begins[of], end - begins[of], scores, known
 
     def script_table(self) -> np.ndarray:
         """The script of each 16 code points."""
         starts = np.array([s >> 4 for s, _ in SCRIPTS])
         return np.searchsorted(starts, np.arange(0x110000 >> 4), "right") - 1
 
-    def known_share(self, text: str) -> float:
-        """The share of a text's letters that are of a script which a learned language writes; 0 without letters."""
-        known_scripts, letters, known = self.uses.any(axis=1)[self.script_table()], 0, 0
-        for begin in range(0, len(text), BLOCK):
-            codes = np.frombuffer(text[begin : begin + BLOCK].encode("utf-32-le", "surrogatepass"), np.uint32)
-            codes = codes[self.lower[np.where(codes < len(self.lower), codes, 0)] > 0]
-            letters += len(codes)
-            known += int(known_scripts[codes >> 4].sum())
-        return known / max(letters, 1)
-
     def label(self, of: np.ndarray, scores: np.ndarray, texts: int) -> np.ndarray:
         """The likeliest language of each word, where each change of language within a text has a cost.
 
@@ -137,19 +127,20 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> pa.Array:
         """For each text the language of most letters, its share of them, and the spans of one language each."""
         n, langs = len(texts), np.array([*self.langs, UNKNOWN], object)
-        of, start, end, scores = self.word_scores([t or "" for t in texts])
+        of, start, end, scores, known = self.word_scores([t or "" for t in texts])
         if not self.langs:
-            of, start, end, scores = of[:0], start[:0], end[:0], scores[:0]
+            of, start, end, scores, known = of[:0], start[:0], end[:0], scores[:0], known[:0]
         labels = self.label(of, scores, n) if len(of) else np.zeros(0, int)
         letters = np.bincount(of * len(langs) + labels, end - start, n * len(langs)).reshape(n, len(langs))
         total = letters.sum(axis=1)
         top = np.where(total > 0, letters.argmax(axis=1), len(langs) - 1)
         share = letters[np.arange(n), top] / np.maximum(total, 1)
+        written = np.bincount(of, (end - start) * known, n) / np.maximum(total, 1)
         begins = np.flatnonzero(np.diff(of, prepend=-1) | np.diff(labels, prepend=-1)) if len(of) else np.zeros(0, int)
         ends = np.append(begins[1:], len(of))[: len(begins)] - 1
         spans = pa.StructArray.from_arrays([pa.array(langs[labels[begins]], pa.string()), pa.array(start[begins], pa.int64()), pa.array(end[ends], pa.int64())], ["lang", "start", "end"])
         offsets = np.searchsorted(of[begins], np.arange(n + 1)).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(langs[top], pa.string()), pa.array(share, pa.float64()), pa.ListArray.from_arrays(offsets, spans)], ["lang", "score", "spans"])
+        return pa.StructArray.from_arrays([pa.array(langs[top], pa.string()), pa.array(share, pa.float64()), pa.array(written, pa.float64()), pa.ListArray.from_arrays(offsets, spans)], ["lang", "score", "known", "spans"])
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 2000, switch_cost: float = 12.0) -> LanguageModel:
@@ -190,8 +181,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 2000, switch_cost:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``language``: ``lang``, the language of most letters of the whole text; ``score``, its share of them; and
-    ``spans`` (lang, start, end in characters) of one language each.
+    """Add ``language``: ``lang``, the language of most letters of the whole text; ``score``, its share of them; ``known``, the share
+    of letters in words whose script a learned language writes; and ``spans`` (lang, start, end in characters) of one language each.
 
     A word's script leaves the languages that write it as candidates, letter triples score these, and the best path
     through the words, with a cost for each switch, labels them. A text that is NULL, empty or
@@ -199,20 +190,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield model.predict(texts.to_pylist())
+        for batch in batches:
+            texts, size = [], 0
+            for text in batch:  # a block at a time, since the scores of its words take many times its memory
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
+                if size > BLOCK:
+                    yield model.predict(texts)
+                    texts, size = [], 0
+            if texts:
+                yield model.predict(texts)
 
     predict.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     docs = docs.select([c for c in docs.columns if c.lower() != "language"])
     return docs.withColumn("language", F.arrow_udf(predict, FOUND)(F.col(text)))
-
-
-def known_script_share(text: Column, model: LanguageModel) -> Column:
-    """The share of a text's letters that are of a script which a language of the model writes."""
-
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([model.known_share(t or "") for t in texts.to_pylist()], pa.float64())
-
-    measure.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(measure, "double")(text)
