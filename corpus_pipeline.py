@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.contamination import cut_items
 from orderlake.llm.credentials import mask_credentials
-from orderlake.llm.frames import saved, unused
-from orderlake.llm.languages import UNKNOWN, identify_languages, known_script_share, learn_languages
+from orderlake.llm.frames import saved
+from orderlake.llm.languages import UNKNOWN, identify_languages, learn_languages
 from orderlake.llm.near_copies import drop_near_copies
 from orderlake.llm.queries import pack_documents
 
@@ -16,10 +16,10 @@ from orderlake.llm.queries import pack_documents
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters, and those whose letters are mostly of scripts that no language of the labelled ones
     writes; NULL and empty texts have no letters."""
-    language, share = unused(docs, "text_language", "known_share")
-    model = learn_languages(docs)
-    found = identify_languages(docs.withColumn(share, known_script_share(F.col("text"), model)), model).withColumnRenamed("language", language)
-    return found.where((F.col(f"{language}.lang") != UNKNOWN) & (F.col(share) >= 0.5)).select(docs.columns)
+    # the result replaces a column called language, so the documents' own columns wait in a struct
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    found = identify_languages(rows, learn_languages(docs))
+    return found.where((F.col("language.lang") != UNKNOWN) & (F.col("language.known") >= 0.5)).select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
