@@ -15,7 +15,7 @@ from orderlake.llm.encoders import SPLIT, Vocabulary, _byte_letters, _ranks_are_
 from orderlake.llm.frames import unused
 
 #: Windows kept in a task's memory, and the most tokens of one that is kept.
-MEMO, SHORT = 1 << 17, 64
+MEMO, SHORT = 1 << 18, 64
 #: Characters of text aligned at a time.
 BLOCK = 1 << 20
 
@@ -71,6 +71,8 @@ class _Side:
 
 def _align_window(a: list[int], b: list[int], one: _Side, two: _Side) -> tuple[str, bytes]:
     """The groups of a window's tokens, as text, and the pairs of tokens that end together, as packed numbers."""
+    if len(a) == 1 or len(b) == 1:  # both sides hold the same bytes, so this is one group
+        return ",".join([one.names[x] for x in a]) + "|" + ",".join([two.names[x] for x in b]), array("q", [a[-1] << 32 | b[-1]]).tobytes()
     groups, links, i, j, n = [], [], 0, 0, 0
     ahead = 0  # bytes that the first side is ahead of the second
     sizes_a, sizes_b, names_a, names_b = one.sizes, two.sizes, one.names, two.names
@@ -80,9 +82,10 @@ def _align_window(a: list[int], b: list[int], one: _Side, two: _Side) -> tuple[s
             ahead -= sizes_b[b[n]]
             n += 1
         if not ahead:
-            left = names_a[last] if m - i == 1 else ",".join([names_a[x] for x in a[i:m]])
-            right = names_b[b[j]] if n - j == 1 else ",".join([names_b[x] for x in b[j:n]])
-            groups.append(left + "|" + right)
+            if m - i == 1 == n - j:
+                groups.append(names_a[last] + "|" + names_b[b[j]])
+            else:
+                groups.append(",".join([names_a[x] for x in a[i:m]]) + "|" + ",".join([names_b[x] for x in b[j:n]]))
             links.append(last << 32 | b[n - 1])
             i, j = m, n
     return ";".join(groups), array("q", links).tobytes()
