@@ -19,8 +19,10 @@ from orderlake.plans import (
     batches,
     cohorts,
     dashboards,
+    history,
     lateness,
     planning,
+    privacy,
     profiling,
     quality,
     reconcile,
@@ -485,6 +487,33 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_gold(wh, deliveries).table("fact_order_items").select(*FACT_COLUMNS)
 
 
+def incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the deliveries that no earlier run applied, publish the refreshed gold tables, and return the log of all runs."""
+    layers, deliveries = layers_for(spark, source_dir), _batches(spark, source_dir)
+    wh = Warehouse(spark, f"{layers.warehouse.root}/runs-{source_fingerprint(deliveries, source_dir)}")
+    if latest_release(spark, wh.root) is None:
+        refresh.publish_build(layers, wh)
+    return refresh.incremental_run(wh, deliveries).table(refresh.RUN_LOG)
+
+
+def line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the history of every order line over the bulk export and all deliveries."""
+    layers, deliveries = layers_for(spark, source_dir), _batches(spark, source_dir)
+    wh = Warehouse(spark, f"{layers.warehouse.root}/history-{source_fingerprint(deliveries, source_dir)}")
+    arrivals = history.as_arrivals(_dedup(spark, source_dir)).unionByName(deliveries)
+    return history.extend_history(wh, arrivals).table("line_history")
+
+
+def forget_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the personal data of customers without an order since 2017 in every layer, and return the bulk export as it is then."""
+    layers, deliveries = layers_for(spark, source_dir), _batches(spark, source_dir)
+    wh = Warehouse(spark, f"{layers.warehouse.root}/erased-{source_fingerprint(deliveries, source_dir)}")
+    if latest_release(spark, wh.root) is None:
+        refresh.publish_build(layers, wh)
+        refresh.refresh_gold(wh, deliveries)
+    return privacy.forget_customers(wh, layers.raw, deliveries).internal_table("orders_raw")
+
+
 _STREAMS: dict[tuple[str, str], StreamingSilver] = {}
 
 
