@@ -23,7 +23,8 @@ from orderlake.functions.columns import (
 )
 from orderlake.operators.quantiles import exact_percentile
 
-EXACT = "decimal(20,10)"
+EXACT = "decimal(30,10)"  # for computing; whole parts of up to 20 digits
+SHOWN = "decimal(20,10)"  # for reported values
 
 
 def nulls(col: str) -> Column:
@@ -90,7 +91,7 @@ def numeric_profile(raw: DataFrame) -> DataFrame:
     """Range, exact mean and exact median of sales; ranges of quantity and item price.
 
     The median comes from a distributed rank search over (value, count) pairs, so the column
-    is never gathered into one task.
+    is never gathered into one task. A range whose end has over 10 whole digits shows NULL there; means and medians take in all values.
     """
     sales = guarded_cast("Sales", NUM, EXACT)
     qty = guarded_cast("Order_Item_Quantity", NUM, EXACT)
@@ -107,10 +108,11 @@ def numeric_profile(raw: DataFrame) -> DataFrame:
     ).withColumn("_k", F.lit(1))
     median = exact_percentile(raw, sales, 0.5).select(F.col("value").alias("median_sale"), F.lit(1).alias("_k"))
     out = stats.join(median, "_k")
+    shown = {name: F.col(name).try_cast(SHOWN).alias(name) for name in out.columns if name.startswith(("min_", "max_"))}
     return out.select(
-        "min_sales", "max_sales",
+        shown["min_sales"], shown["max_sales"],
         round_ratio(unscaled(F.col("_sum"), 10), F.col("_n").cast("decimal(28,0)") * F.lit(10**10), 2, "decimal(20,2)").alias("avg_sales"),
-        "median_sale", "min_qty", "max_qty", "min_price", "max_price",
+        "median_sale", shown["min_qty"], shown["max_qty"], shown["min_price"], shown["max_price"],
     )
 
 

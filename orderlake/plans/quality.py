@@ -106,7 +106,7 @@ def dq_uniqueness_validity(raw: DataFrame) -> DataFrame:
 
 
 def _r2(col: str) -> Column:
-    return F.round(guarded_cast(col, NUM, "decimal(24,8)"), 2)
+    return F.round(guarded_cast(col, NUM, "decimal(38,18)"), 2)
 
 
 def dq_consistency_accuracy(raw: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def dq_consistency_accuracy(raw: DataFrame) -> DataFrame:
     sched = guarded_cast("Days_for_shipment_scheduled", UINT, "decimal(38,0)")
     label = guarded_cast("Late_delivery_risk", UINT, "decimal(38,0)")
     sales = guarded_cast("Sales", NUM, "decimal(38,18)")
-    paid = F.lit(1).cast("decimal(1,0)") - guarded_cast("Order_Item_Discount_Rate", NUM, "decimal(10,6)")
+    paid = F.lit(1).cast("decimal(1,0)") - guarded_cast("Order_Item_Discount_Rate", NUM, "decimal(14,10)")
     price, qty = "Order_Item_Product_Price", "Order_Item_Quantity"
     exact = guarded_cast(price, NUM, "decimal(16,8)") * guarded_cast(qty, UINT, "decimal(9,0)") * paid
     longer = rounded_with_product(price, qty, lambda gross: F.try_multiply(gross, paid), UINT)

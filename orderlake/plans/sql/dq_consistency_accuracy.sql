@@ -4,10 +4,10 @@ WITH v AS (
     CASE WHEN regexp_full_match("Days_for_shipment_scheduled", '\d+') THEN TRY_CAST("Days_for_shipment_scheduled" AS HUGEINT) END AS s,
     CASE WHEN regexp_full_match("Late_delivery_risk", '\d+') THEN TRY_CAST("Late_delivery_risk" AS HUGEINT) END AS l,
     CASE WHEN regexp_full_match("Order_Item_Quantity", '\d+') THEN TRY_CAST("Order_Item_Quantity" AS DECIMAL(9,0)) END AS q,
-    CASE WHEN regexp_full_match("Sales", '-?\d+(\.\d+)?') THEN TRY_CAST("Sales" AS DECIMAL(24,8)) END AS sa,
+    CASE WHEN regexp_full_match("Sales", '-?\d+(\.\d+)?') THEN TRY_CAST("Sales" AS DECIMAL(38,18)) END AS sa,
     CASE WHEN regexp_full_match("Order_Item_Product_Price", '-?\d+(\.\d+)?') THEN TRY_CAST("Order_Item_Product_Price" AS DECIMAL(16,6)) END AS p,
-    CASE WHEN regexp_full_match("Order_Item_Discount_Rate", '-?\d+(\.\d+)?') THEN TRY_CAST("Order_Item_Discount_Rate" AS DECIMAL(10,6)) END AS dr,
-    CASE WHEN regexp_full_match("Order_Item_Discount", '-?\d+(\.\d+)?') THEN TRY_CAST("Order_Item_Discount" AS DECIMAL(24,8)) END AS di,
+    CASE WHEN regexp_full_match("Order_Item_Discount_Rate", '-?\d+(\.\d+)?') THEN TRY_CAST("Order_Item_Discount_Rate" AS DECIMAL(14,10)) END AS dr,
+    CASE WHEN regexp_full_match("Order_Item_Discount", '-?\d+(\.\d+)?') THEN TRY_CAST("Order_Item_Discount" AS DECIMAL(38,18)) END AS di,
     CAST(try_strptime(NULLIF(regexp_extract("order_date", '^(\d{1,2}/\d{1,2}/\d{4})', 1), ''), '%m/%d/%Y') AS DATE) AS od,
     CAST(try_strptime(NULLIF(regexp_extract("shipping_date", '^(\d{1,2}/\d{1,2}/\d{4})', 1), ''), '%m/%d/%Y') AS DATE) AS sd
   FROM order_lines_raw

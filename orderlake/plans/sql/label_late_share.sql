@@ -1,8 +1,8 @@
 WITH v AS (
   SELECT "Late_delivery_risk",
     regexp_full_match("Days_for_shipping_real", '-?\d+(\.\d+)?') AND regexp_full_match("Days_for_shipment_scheduled", '-?\d+(\.\d+)?') AS both_num,
-    CAST(CASE WHEN regexp_full_match("Days_for_shipping_real", '-?\d+(\.\d+)?') THEN "Days_for_shipping_real" END AS DECIMAL(20,10)) AS r,
-    CAST(CASE WHEN regexp_full_match("Days_for_shipment_scheduled", '-?\d+(\.\d+)?') THEN "Days_for_shipment_scheduled" END AS DECIMAL(20,10)) AS s
+    CAST(CASE WHEN regexp_full_match("Days_for_shipping_real", '-?\d+(\.\d+)?') THEN "Days_for_shipping_real" END AS DECIMAL(30,10)) AS r,
+    CAST(CASE WHEN regexp_full_match("Days_for_shipment_scheduled", '-?\d+(\.\d+)?') THEN "Days_for_shipment_scheduled" END AS DECIMAL(30,10)) AS s
   FROM order_lines_raw
 ), a AS (
   SELECT "Late_delivery_risk", count(*) FILTER (WHERE both_num AND r > s) AS late, count(*) FILTER (WHERE both_num) AS n

@@ -109,3 +109,20 @@ def test_lines_that_lose_their_dates_leave_the_stream(spark):
     stream._merge(undated, 0)
     assert [r.order_item_id for r in stream.silver().collect()] == [2]
     assert [r.total_order_items for r in stream.kpis().collect()] == [1]
+
+
+def test_profiles_take_in_values_of_ten_billion_and_more(spark):
+    days = "Days_for_shipping_real"
+    raw = raw_frame(spark, [line(1, Sales="30000000000.00", **{days: "20000000004"}), line(2, Sales="1.00", **{days: "4"})])
+    profile = profiling.numeric_profile(raw).first()
+    assert (float(profile.avg_sales), profile.median_sale) == (15000000000.5, 15000000000.5)
+    assert profile.max_sales is None and profile.min_sales == 1  # the column can't hold the greatest value
+    assert [float(r.avg_day_diff) for r in profiling.label_day_gap(raw).collect()] == [10000000000.0]
+    assert [float(r.pct_actually_late) for r in profiling.label_late_share(raw).collect()] == [50.0]
+
+
+def test_rates_and_discounts_are_rounded_once(spark):
+    exact = {"Order_Item_Product_Price": "100000.00", "Order_Item_Quantity": "1", "Order_Item_Discount_Rate": "0.000000449", "Sales": "99999.96"}
+    raw = raw_frame(spark, [line(1, Order_Item_Discount="0.0049999999", **exact)])
+    issues = {r.check_name: r.issue_count for r in quality.dq_consistency_accuracy(raw).collect()}
+    assert issues["sales_formula_mismatch"] == 0 and issues["sales_column_is_gross_not_net"] == 0
