@@ -279,8 +279,8 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sign = _signer(common_shingles(base), similarity)
     signed = base.select("key", row_key("key", "text").alias("row"), F.arrow_udf(sign, "struct<one:bigint,two:bigint,bands:array<bigint>,size:bigint,rare:array<bigint>>")(F.col("text")).alias("s"))
     signed = saved(signed.select("key", "row", "s.*"), "signatures")
-    nodes = signed.where("one <> 0").groupBy("one", "two").agg(F.min(F.struct("key", "row")).alias("first"), F.first(F.struct("bands", "size", "rare")).alias("s"))
-    members = nodes.select("one", F.posexplode("s.bands").alias("band", "value"))
+    nodes = signed.where("one <> 0").groupBy("one", "two").agg(F.min(F.struct("key", "row")).alias("first"), *[F.first(c).alias(c) for c in ("bands", "size", "rare")])
+    members = nodes.select("one", F.posexplode("bands").alias("band", "value"))
     bucket = Window.partitionBy("band", "value").orderBy("one")
     beside = members.groupBy("band", "value").agg(F.min("one").alias("least"), F.count("*").alias("n")).where("n > 1")
     crowded = members.join(beside, ["band", "value"]).withColumn("previous", F.lag("one").over(bucket))
@@ -298,7 +298,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return compared.select(*pairs.columns, F.arrow_udf(_similarity, "double")("text_a", "text_b").alias("shared")).where(F.col("shared") >= similarity)
 
     labels = connected(linked(pairs))
-    grouped = nodes.select("one", "s.size", "s.rare").join(labels, F.col("one") == F.col("node"), "left")
+    grouped = nodes.select("one", "size", "rare").join(labels, F.col("one") == F.col("node"), "left")
     grouped = saved(grouped.select("one", F.coalesce("least", "one").alias("group"), "size", "rare"), "rarest-shingles")
     between = linked(pairs_between_groups(grouped, similarity)).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
     merged = connected(between).toDF("group", "merged")
