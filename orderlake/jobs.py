@@ -7,8 +7,6 @@ feed read it directly. Jobs that append to audit tables return only their own ru
 
 from __future__ import annotations
 
-import os
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +33,7 @@ from orderlake.plans.layers import layers_for, report_counts, source_fingerprint
 from orderlake.plans.star import FACT_COLUMNS, Star
 from orderlake.sources import feed_files, tables
 from orderlake.sources.releases import latest_release
-from orderlake.sources.warehouse import Warehouse, checkpoint_root
+from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.upsert import StreamingSilver
 
 
@@ -461,12 +459,14 @@ def kpi_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seed silver from the deduplicated bulk export, then merge every delivered batch.
 
-    The merger keeps its state beside the build of the bulk export, so a later run goes on from there.
+    The merger keeps its state beside the build of the bulk export, so a later run over the same files goes on from there.
     """
-    merger = batches.SilverMerger(spark, Warehouse(spark, f"{layers_for(spark, source_dir).warehouse.root}/batch-upsert"))
+    deliveries = _batches(spark, source_dir)
+    root = f"{layers_for(spark, source_dir).warehouse.root}/batch-upsert-{source_fingerprint(deliveries, source_dir)}"
+    merger = batches.SilverMerger(spark, Warehouse(spark, root))
     if not merger.seeded:
         merger.seed_deduplicated(_dedup(spark, source_dir))
-    return merger.apply(_batches(spark, source_dir))
+    return merger.apply(deliveries)
 
 
 def publish_kpi_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -514,22 +514,19 @@ def forget_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return privacy.forget_customers(wh, layers.raw, deliveries).internal_table("orders_raw")
 
 
-_STREAMS: dict[tuple[str, str], StreamingSilver] = {}
-
-
 def _streaming(spark: SparkSession, source_dir: str) -> StreamingSilver:
-    """Seed silver and consume the delivered batches as a stream, once per application and
-    source folder; both streaming jobs read the result."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    if key not in _STREAMS:
-        # Bucketed stream tables keep stable paths (a restart resumes them), so each stream has its own root.
-        name = f"stream-upsert-{uuid.uuid4().hex[:12]}"
-        stream = StreamingSilver(spark, Warehouse.for_session(spark, name), f"{checkpoint_root(spark)}/{name}-checkpoint")
+    """Consume the delivered batches as a stream into silver, seeded from the bulk export.
+
+    Its tables and its checkpoint lie beside the build and last as long, so a later run, also in a new process, goes on where the last one stopped.
+    """
+    layers, deliveries = layers_for(spark, source_dir), _batches(spark, source_dir)
+    root = f"{layers.warehouse.root}/stream-{source_fingerprint(deliveries, source_dir)}"
+    stream = StreamingSilver(spark, Warehouse(spark, root), f"{root}/checkpoint")
+    if not stream.seeded:
         stream.seed_deduplicated(_dedup(spark, source_dir))
-        # a pattern matches the table whether it is one file or a folder of part files
-        stream.run(f"{source_dir}/order_line_batches.parque[t]")
-        _STREAMS[key] = stream
-    return _STREAMS[key]
+    # a pattern matches the table whether it is one file or a folder of part files
+    stream.run(f"{source_dir}/order_line_batches.parque[t]")
+    return stream
 
 
 def stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

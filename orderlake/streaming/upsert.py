@@ -4,17 +4,17 @@ The batch feed is read as a file stream. Each micro-batch is merged into the cur
 state with the same total order as the batch job (``orderlake.plans.batches``), so rows may
 arrive in any order and a late row never replaces a version from a greater batch.
 
-State, silver and the KPI counts are stored partitioned by a hash bucket of the item id. A
-micro-batch reads and rewrites only the buckets its rows fall into (dynamic partition
-overwrite), so its cost follows the size of the touched buckets, not of the whole table. The KPI
-counts are kept per bucket and recomputed from each touched bucket's new silver rows, which
-retracts replaced line versions. Every step is a function of the merged state, so replaying a
-micro-batch after a restart (the checkpoint records which files were consumed) neither loses
-nor doubles rows.
+State, silver and the KPI counts are stored by hash bucket of the item id. A micro-batch reads the buckets
+its rows fall into, writes new versions of these to fresh folders, and then commits them together by adding one
+file to a log that names each bucket's latest folders. So a stop at any moment leaves the buckets before it in place, and a new
+process goes on from there. The KPI counts are recomputed from each touched bucket's new silver rows, which retracts
+replaced line versions. Every step is a function of the merged state, so replaying a micro-batch after a
+restart (the checkpoint records which files were consumed) neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
@@ -32,6 +32,7 @@ BATCH_SCHEMA = StructType(
 
 KPI_KEYS = ("year", "month_num")
 BUCKET = "_bucket"
+_COMMIT = "step long, bucket int, versions string, clean string, counts string"
 
 
 def monthly_counts(silver: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -58,7 +59,7 @@ def kpi_view(counts: DataFrame) -> DataFrame:
 def bucketed_silver(versions: DataFrame) -> DataFrame:
     """Silver cleaning of current versions that keeps each row's bucket column.
 
-    Lines without usable dates stay, marked by ``_dated``, so that a bucket never turns empty and keeps old files.
+    Lines without usable dates stay, marked by ``_dated``, so that a bucket never turns empty.
     """
     typed = versions.select(*silver_job.typed_columns(), *silver_job.standardised_text(), F.col(BUCKET))
     typed = typed.withColumn("is_return_or_cancellation", silver_job.return_flag())
@@ -70,38 +71,44 @@ class StreamingSilver:
 
     def __init__(self, spark: SparkSession, wh: Warehouse, checkpoint: str, buckets: int = 64):
         self.spark, self.wh, self.checkpoint, self.buckets = spark, wh, checkpoint, buckets
-        self.state_path = f"{wh.root}/silver/order_versions_bucketed"
-        self.silver_path = f"{wh.root}/silver/orders_clean_bucketed"
-        self.counts_path = f"{wh.root}/gold/monthly_delivery_counts_bucketed"
+        self.commits = f"{wh.root}/audit/bucket_commits"
 
     def bucket_of(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64("Order_Item_Id"), F.lit(self.buckets)).cast("int"))
 
-    @staticmethod
-    def _replace_buckets(df: DataFrame, path: str) -> None:
-        """Replace exactly the buckets present in ``df``; other buckets keep their files."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-
-    def _stage(self, df: DataFrame, table: str) -> DataFrame:
-        """Write ``df`` to a fresh staging folder, one task per bucket, and read it back."""
-        path = self.wh.location("staging", table)
+    def _latest(self) -> list:
+        """The last commit of each bucket; at most ``buckets`` rows."""
+        try:
+            log = self.spark.read.schema(_COMMIT).parquet(self.commits)
+        except AnalysisException:
+            return []
+        return log.groupBy("bucket").agg(F.max_by(F.struct("*"), "step").alias("last")).select("last.*").collect()
+
+    @property
+    def seeded(self) -> bool:
+        return bool(self._latest())
+
+    def _write(self, df: DataFrame, table: str) -> tuple[DataFrame, str]:
+        """Write some buckets to a fresh folder, one task per bucket, and read them back."""
+        path = self.wh.location("buckets", table)
         df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
 
     def _publish(self, versions: DataFrame) -> None:
-        """Stage merged versions of some buckets, then replace those buckets in the state, the
-        silver table and the per-bucket counts."""
-        staged = self._stage(versions.select(*batch_job.VERSION_COLUMNS, BUCKET), "order_versions")
-        silver = self._stage(bucketed_silver(staged), "orders_clean")
+        """Write merged versions of some buckets with their silver rows and counts, then commit all of these in one step."""
+        state, versions_path = self._write(versions.select(*batch_job.VERSION_COLUMNS, BUCKET), "order_versions")
+        silver, clean_path = self._write(bucketed_silver(state), "orders_clean")
         counts = monthly_counts(silver.where("_dated"), (BUCKET,))
-        # A bucket whose lines all left silver still needs its old counts replaced: give it a zero row.
-        empty = staged.select(BUCKET).distinct().join(counts.select(BUCKET).distinct(), BUCKET, "left_anti").select(
+        # A bucket whose lines all left silver still needs a folder of counts: give it a zero row.
+        touched = state.select(BUCKET).distinct()
+        empty = touched.join(counts.select(BUCKET).distinct(), BUCKET, "left_anti").select(
             BUCKET, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month_num"),
             F.lit(0).cast("bigint").alias("total_order_items"), F.lit(0).cast("bigint").alias("total_late_orders"),
         )
-        self._replace_buckets(staged, self.state_path)
-        self._replace_buckets(silver, self.silver_path)
-        self._replace_buckets(counts.unionByName(empty), self.counts_path)
+        _, counts_path = self._write(counts.unionByName(empty), "monthly_delivery_counts")
+        step = max((row.step for row in self._latest()), default=0) + 1
+        folders = [F.lit(path).alias(name) for name, path in (("versions", versions_path), ("clean", clean_path), ("counts", counts_path))]
+        touched.select(F.lit(step).cast("long").alias("step"), F.col(BUCKET).alias("bucket"), *folders).coalesce(1).write.mode("append").parquet(self.commits)
 
     def seed(self, raw: DataFrame) -> None:
         """Start from the bulk export (batch 0)."""
@@ -116,7 +123,7 @@ class StreamingSilver:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
         if not touched:
             return
-        old = self._state().where(F.col(BUCKET).isin(touched))
+        old = self._state(touched)
         merged = batch_job.current_versions(old.select(*batch_job.VERSION_COLUMNS).unionByName(incoming.drop(BUCKET)))
         self._publish(self.bucket_of(merged))
 
@@ -134,17 +141,20 @@ class StreamingSilver:
         )
         query.awaitTermination()
 
-    # Schemas are stated, since a table without rows has no file to tell them.
+    def _read(self, table: str, schema: StructType, only: list[int] | None = None) -> DataFrame:
+        """The latest version of every bucket, or of those in ``only``."""
+        folders = [f"{row[table]}/{BUCKET}={row.bucket}" for row in self._latest() if only is None or row.bucket in only]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.wh.root}/buckets").parquet(*folders).select(*schema.names)
 
-    def _state(self) -> DataFrame:
+    def _state(self, only: list[int] | None = None) -> DataFrame:
         fields = [f for f in BATCH_SCHEMA.fields if f.name in batch_job.VERSION_COLUMNS]
-        return self.spark.read.schema(StructType([*fields, StructField(BUCKET, IntegerType())])).parquet(self.state_path)
+        return self._read("versions", StructType([*fields, StructField(BUCKET, IntegerType())]), only)
 
     def silver(self) -> DataFrame:
-        rows = self.spark.read.schema(bucketed_silver(self._state()).schema).parquet(self.silver_path)
+        rows = self._read("clean", bucketed_silver(self._state([])).schema)
         return rows.where("_dated").select(*silver_job.SILVER_COLUMNS)
 
     def kpis(self) -> DataFrame:
-        counts = monthly_counts(bucketed_silver(self._state()), (BUCKET,))
-        return kpi_view(self.spark.read.schema(counts.schema).parquet(self.counts_path))
-
+        return kpi_view(self._read("counts", monthly_counts(bucketed_silver(self._state([])), (BUCKET,)).schema))

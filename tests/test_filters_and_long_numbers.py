@@ -126,3 +126,26 @@ def test_rates_and_discounts_are_rounded_once(spark):
     raw = raw_frame(spark, [line(1, Order_Item_Discount="0.0049999999", **exact)])
     issues = {r.check_name: r.issue_count for r in quality.dq_consistency_accuracy(raw).collect()}
     assert issues["sales_formula_mismatch"] == 0 and issues["sales_column_is_gross_not_net"] == 0
+
+
+def test_stream_stopped_before_its_commit_keeps_the_lines_before(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="orderlake-stream-", dir="/tmp")
+    stream = StreamingSilver(spark, Warehouse(spark, root), f"{root}/checkpoint", buckets=2)
+    stream.seed(raw_frame(spark, [line(1), line(2), line(3)]))
+    more = as_versions(raw_frame(spark, [line(1, Order_Status="CLOSED"), line(4)])).selectExpr("* except (batch_id)", "1L as batch_id")
+    write = stream._write
+
+    def stops(frame, table):
+        if table == "monthly_delivery_counts":
+            raise RuntimeError("stopped")
+        return write(frame, table)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(stream, "_write", stops)
+        stream._merge(more, 0)
+    later = StreamingSilver(spark, Warehouse(spark, root), f"{root}/checkpoint", buckets=2)
+    assert later.seeded and sorted(r.order_item_id for r in later.silver().collect()) == [1, 2, 3]
+    for _ in range(2):  # the micro-batch is replayed
+        later._merge(more, 0)
+        assert sorted((r.order_item_id, r.order_status) for r in later.silver().collect()) == [(1, "CLOSED"), (2, "COMPLETE"), (3, "COMPLETE"), (4, "COMPLETE")]
+        assert [r.total_order_items for r in later.kpis().collect()] == [4]
