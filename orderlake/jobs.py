@@ -463,7 +463,7 @@ def batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     deliveries = _batches(spark, source_dir)
     root = f"{layers_for(spark, source_dir).warehouse.root}/batch-upsert-{source_fingerprint(deliveries, source_dir)}"
-    merger = batches.SilverMerger(spark, Warehouse(spark, root))
+    merger = batches.SilverMerger(Warehouse(spark, root))
     if not merger.seeded:
         merger.seed_deduplicated(_dedup(spark, source_dir))
     return merger.apply(deliveries)
@@ -521,7 +521,7 @@ def _streaming(spark: SparkSession, source_dir: str) -> StreamingSilver:
     """
     layers, deliveries = layers_for(spark, source_dir), _batches(spark, source_dir)
     root = f"{layers.warehouse.root}/stream-{source_fingerprint(deliveries, source_dir)}"
-    stream = StreamingSilver(spark, Warehouse(spark, root), f"{root}/checkpoint")
+    stream = StreamingSilver(Warehouse(spark, root), f"{root}/checkpoint")
     if not stream.seeded:
         stream.seed_deduplicated(_dedup(spark, source_dir))
     # a pattern matches the table whether it is one file or a folder of part files

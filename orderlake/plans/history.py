@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import MONEY, NUM, WIDE_SUM, guarded_cast, parse_date_prefix
 from orderlake.operators.dedup import keep_first
-from orderlake.plans.batches import VERSION_COLUMNS, as_versions, version_order
+from orderlake.plans.batches import as_versions
+from orderlake.plans.current_lines import VERSION_COLUMNS, version_order
 from orderlake.plans.silver import ITEM_KEY
 from orderlake.sources.releases import Release, latest_release, publish_release
 from orderlake.sources.schema import BATCH_COLUMNS, RAW_COLUMNS

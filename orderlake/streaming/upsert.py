@@ -1,27 +1,19 @@
 """Structured Streaming: keep silver and monthly delivery KPIs current from delivered batches.
 
-The batch feed is read as a file stream. Each micro-batch is merged into the current-version
-state with the same total order as the batch job (``orderlake.plans.batches``), so rows may
-arrive in any order and a late row never replaces a version from a greater batch.
-
-State, silver and the KPI counts are stored by hash bucket of the item id. A micro-batch reads the buckets
-its rows fall into, writes new versions of these to fresh folders, and then commits them together by adding one
-file to a log that names each bucket's latest folders. So a stop at any moment leaves the buckets before it in place, and a new
-process goes on from there. The KPI counts are recomputed from each touched bucket's new silver rows, which retracts
-replaced line versions. Every step is a function of the merged state, so replaying a micro-batch after a
-restart (the checkpoint records which files were consumed) neither loses nor doubles rows.
+The batch feed is read as a file stream. Each micro-batch is merged into the current lines
+(``orderlake.plans.current_lines``) with the same total order as the batch job, so rows may
+arrive in any order and a late row never replaces a version from a greater batch. The merge writes the changed lines and the
+months' counts, with replaced line versions taken back, and commits both in one step. A stop at any moment leaves the
+lines before it in place, and a new process goes on from there. A micro-batch that is replayed after a restart (the
+checkpoint records which files were consumed) changes nothing, so rows are neither lost nor doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from orderlake.functions.columns import pct_r2
-from orderlake.plans import batches as batch_job
-from orderlake.plans import silver as silver_job
+from orderlake.plans.batches import SilverMerger
 from orderlake.sources.schema import RAW_SCHEMA
 from orderlake.sources.warehouse import Warehouse
 
@@ -30,106 +22,20 @@ BATCH_SCHEMA = StructType(
      StructField("source_file", RAW_SCHEMA.fields[0].dataType)]
 )
 
-KPI_KEYS = ("year", "month_num")
-BUCKET = "_bucket"
-_COMMIT = "step long, bucket int, versions string, clean string, counts string"
-
-
-def monthly_counts(silver: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Valid lines and late lines per order month."""
-    valid = silver.where(~F.col("is_return_or_cancellation"))
-    return valid.groupBy(
-        *extra_keys, F.year("order_date").alias("year"), F.month("order_date").alias("month_num")
-    ).agg(F.count("*").alias("total_order_items"), F.count_if(F.col("is_late_delivery")).alias("total_late_orders"))
-
-
-def kpi_view(counts: DataFrame) -> DataFrame:
-    """Monthly KPI rows from (possibly per-bucket) counts."""
-    totals = counts.groupBy(*KPI_KEYS).agg(
-        F.sum("total_order_items").cast("bigint").alias("total_order_items"),
-        F.sum("total_late_orders").cast("bigint").alias("total_late_orders"),
-    )
-    live = totals.where(F.col("total_order_items") > 0)
-    return live.select(
-        "year", "month_num", "total_order_items", "total_late_orders",
-        pct_r2(F.col("total_late_orders"), F.col("total_order_items")).alias("late_delivery_rate_pct"),
-    )
-
-
-def bucketed_silver(versions: DataFrame) -> DataFrame:
-    """Silver cleaning of current versions that keeps each row's bucket column.
-
-    Lines without usable dates stay, marked by ``_dated``, so that a bucket never turns empty.
-    """
-    typed = versions.select(*silver_job.typed_columns(), *silver_job.standardised_text(), F.col(BUCKET))
-    typed = typed.withColumn("is_return_or_cancellation", silver_job.return_flag())
-    return silver_job.with_delivery(typed).select(*silver_job.SILVER_COLUMNS, silver_job.has_dates().alias("_dated"), BUCKET)
-
-
-class StreamingSilver:
-    """A file stream of delivered batches merged into bucketed silver, with per-bucket KPIs."""
 
-    def __init__(self, spark: SparkSession, wh: Warehouse, checkpoint: str, buckets: int = 64):
-        self.spark, self.wh, self.checkpoint, self.buckets = spark, wh, checkpoint, buckets
-        self.commits = f"{wh.root}/audit/bucket_commits"
+class StreamingSilver(SilverMerger):
+    """A file stream of delivered batches merged into silver, with monthly KPIs."""
 
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64("Order_Item_Id"), F.lit(self.buckets)).cast("int"))
-
-    def _latest(self) -> list:
-        """The last commit of each bucket; at most ``buckets`` rows."""
-        try:
-            log = self.spark.read.schema(_COMMIT).parquet(self.commits)
-        except AnalysisException:
-            return []
-        return log.groupBy("bucket").agg(F.max_by(F.struct("*"), "step").alias("last")).select("last.*").collect()
-
-    @property
-    def seeded(self) -> bool:
-        return bool(self._latest())
-
-    def _write(self, df: DataFrame, table: str) -> tuple[DataFrame, str]:
-        """Write some buckets to a fresh folder, one task per bucket, and read them back."""
-        path = self.wh.location("buckets", table)
-        df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path), path
-
-    def _publish(self, versions: DataFrame) -> None:
-        """Write merged versions of some buckets with their silver rows and counts, then commit all of these in one step."""
-        state, versions_path = self._write(versions.select(*batch_job.VERSION_COLUMNS, BUCKET), "order_versions")
-        silver, clean_path = self._write(bucketed_silver(state), "orders_clean")
-        counts = monthly_counts(silver.where("_dated"), (BUCKET,))
-        # A bucket whose lines all left silver still needs a folder of counts: give it a zero row.
-        touched = state.select(BUCKET).distinct()
-        empty = touched.join(counts.select(BUCKET).distinct(), BUCKET, "left_anti").select(
-            BUCKET, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month_num"),
-            F.lit(0).cast("bigint").alias("total_order_items"), F.lit(0).cast("bigint").alias("total_late_orders"),
-        )
-        _, counts_path = self._write(counts.unionByName(empty), "monthly_delivery_counts")
-        step = max((row.step for row in self._latest()), default=0) + 1
-        folders = [F.lit(path).alias(name) for name, path in (("versions", versions_path), ("clean", clean_path), ("counts", counts_path))]
-        touched.select(F.lit(step).cast("long").alias("step"), F.col(BUCKET).alias("bucket"), *folders).coalesce(1).write.mode("append").parquet(self.commits)
-
-    def seed(self, raw: DataFrame) -> None:
-        """Start from the bulk export (batch 0)."""
-        self._publish(self.bucket_of(batch_job.current_versions(batch_job.as_versions(raw))))
-
-    def seed_deduplicated(self, dedup: DataFrame) -> None:
-        """Start from bulk-export rows already reduced to one per item id (silver's dedup)."""
-        self._publish(self.bucket_of(batch_job.as_versions(dedup)))
+    def __init__(self, wh: Warehouse, checkpoint: str):
+        super().__init__(wh)
+        self.checkpoint = checkpoint
 
     def _merge(self, micro: DataFrame, epoch_id: int) -> None:
-        incoming = self.bucket_of(micro.select(*batch_job.VERSION_COLUMNS))
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return
-        old = self._state(touched)
-        merged = batch_job.current_versions(old.select(*batch_job.VERSION_COLUMNS).unionByName(incoming.drop(BUCKET)))
-        self._publish(self.bucket_of(merged))
+        self.lines.merge(micro)
 
     def run(self, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
         """Consume every available delivery file in ``folder`` matching ``file_glob``, then stop."""
-        reader = self.spark.readStream.schema(BATCH_SCHEMA).option("pathGlobFilter", file_glob)
+        reader = self.lines.spark.readStream.schema(BATCH_SCHEMA).option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(folder)
@@ -141,20 +47,5 @@ class StreamingSilver:
         )
         query.awaitTermination()
 
-    def _read(self, table: str, schema: StructType, only: list[int] | None = None) -> DataFrame:
-        """The latest version of every bucket, or of those in ``only``."""
-        folders = [f"{row[table]}/{BUCKET}={row.bucket}" for row in self._latest() if only is None or row.bucket in only]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.wh.root}/buckets").parquet(*folders).select(*schema.names)
-
-    def _state(self, only: list[int] | None = None) -> DataFrame:
-        fields = [f for f in BATCH_SCHEMA.fields if f.name in batch_job.VERSION_COLUMNS]
-        return self._read("versions", StructType([*fields, StructField(BUCKET, IntegerType())]), only)
-
-    def silver(self) -> DataFrame:
-        rows = self._read("clean", bucketed_silver(self._state([])).schema)
-        return rows.where("_dated").select(*silver_job.SILVER_COLUMNS)
-
     def kpis(self) -> DataFrame:
-        return kpi_view(self._read("counts", monthly_counts(bucketed_silver(self._state([])), (BUCKET,)).schema))
+        return self.lines.kpis()

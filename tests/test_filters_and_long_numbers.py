@@ -96,14 +96,14 @@ def test_empty_feed_builds_empty_tables(spark):
 
 def test_merger_goes_on_in_a_new_process(spark):
     root = tempfile.mkdtemp(prefix="orderlake-merge-", dir="/tmp")
-    SilverMerger(spark, Warehouse(spark, root)).seed(raw_frame(spark, [line(1)]))
-    later = SilverMerger(spark, Warehouse(spark, root))
+    SilverMerger(Warehouse(spark, root)).seed(raw_frame(spark, [line(1)]))
+    later = SilverMerger(Warehouse(spark, root))
     assert later.seeded and later.apply(as_versions(raw_frame(spark, [line(2)]))).count() == 2
 
 
 def test_lines_that_lose_their_dates_leave_the_stream(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderlake-stream-", dir="/tmp"))
-    stream = StreamingSilver(spark, wh, f"{wh.root}/checkpoint")
+    stream = StreamingSilver(wh, f"{wh.root}/checkpoint")
     stream.seed(raw_frame(spark, [line(1), line(2)]))
     undated = as_versions(raw_frame(spark, [line(1, None)])).selectExpr("* except (batch_id)", "1L as batch_id")
     stream._merge(undated, 0)
@@ -130,20 +130,17 @@ def test_rates_and_discounts_are_rounded_once(spark):
 
 def test_stream_stopped_before_its_commit_keeps_the_lines_before(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="orderlake-stream-", dir="/tmp")
-    stream = StreamingSilver(spark, Warehouse(spark, root), f"{root}/checkpoint", buckets=2)
+    stream = StreamingSilver(Warehouse(spark, root), f"{root}/checkpoint")
     stream.seed(raw_frame(spark, [line(1), line(2), line(3)]))
     more = as_versions(raw_frame(spark, [line(1, Order_Status="CLOSED"), line(4)])).selectExpr("* except (batch_id)", "1L as batch_id")
-    write = stream._write
 
-    def stops(frame, table):
-        if table == "monthly_delivery_counts":
-            raise RuntimeError("stopped")
-        return write(frame, table)
+    def stops(commit):
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(stream, "_write", stops)
+        patch.setattr(stream.lines, "_commit", stops)
         stream._merge(more, 0)
-    later = StreamingSilver(spark, Warehouse(spark, root), f"{root}/checkpoint", buckets=2)
+    later = StreamingSilver(Warehouse(spark, root), f"{root}/checkpoint")
     assert later.seeded and sorted(r.order_item_id for r in later.silver().collect()) == [1, 2, 3]
     for _ in range(2):  # the micro-batch is replayed
         later._merge(more, 0)
