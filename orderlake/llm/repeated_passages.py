@@ -136,6 +136,53 @@ def _join_spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), (starts[np.append(new[1:], len(starts)) - 1] + length).tolist(), strict=True))
 
 
+def _in_blocks(places: DataFrame, size: int, length: int) -> DataFrame:
+    """Cut the strings of each place into aligned blocks of ``size``, with a hash of what they are and of what they share.
+
+    Strings are told by how far before the sampled suffix they begin, from ``near`` to ``far``, so equal strings fall into the same block
+    wherever they stand. ``shared`` is a hash of the bytes that all strings of a whole block have in common.
+    """
+    begins = F.explode(F.sequence(F.col("near") - F.col("near") % size, F.col("far"), F.lit(size).cast("long"))).alias("block")
+    far = F.least("far", F.col("block") + size - 1)
+    near, skipped = F.greatest("near", "block"), F.col("far") - far
+    cut = F.substring("data", (skipped + 1).cast("int"), (far - near + length).cast("int"))
+    rows = places.select("text_key", "seed", "near", "far", "start", "data", begins).select("text_key", "seed", "block", near.alias("near"), far.alias("far"), (F.col("start") + skipped).alias("start"), cut.alias("data"))
+    common = F.substring("data", (F.col("far") - F.col("block") + 1).cast("int"), F.lit(length - size + 1))
+    return rows.select("text_key", "seed", "near", "far", "start", "data", F.xxhash64("seed", "block", common).alias("shared"), F.xxhash64("near", "far", "data").alias("whole"))
+
+
+def crowded_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """Repeated stretches (``text_key``, ``start``, ``end``) among those starts of ``texts`` that are marked ``count``.
+
+    Blocks of strings that are the same in several places repeat as a whole, and one place stands for the others from there on. If the bytes that a
+    block's strings share stand in one place only, none of them repeats. All other blocks are halved, down to single
+    strings. At the edge of a passage that leaves about two blocks for each place and round.
+    """
+    spans = F.transform(
+        F.filter("starts", lambda s: s["count"]),
+        lambda s: F.struct(
+            s["seed"].alias("seed"), (s["at"] - s["last"]).alias("near"), (s["at"] - s["first"]).alias("far"), s["first"].alias("start"),
+            F.substring(F.col("data"), (s["first"] + 1).cast("int"), (s["last"] - s["first"] + length).cast("int")).alias("data"),
+        ),
+    )
+    left = texts.where(F.exists("starts", lambda s: s["count"])).select("text_key", F.explode(spans).alias("s")).select("text_key", "s.*")
+    found = texts.sparkSession.createDataFrame([], CUTS)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    size = SEED
+    while size:
+        blocks = saved(_in_blocks(left, size, length), "string-blocks")
+        if blocks.isEmpty():
+            break
+        same = blocks.groupBy("shared", "whole").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "start")).alias("one"))
+        differ = same.groupBy("shared").agg((F.count("*") > 1).alias("differ"))
+        known = same.join(differ, "shared").where("places > 1 OR differ").select("*", salts)
+        judged = blocks.withColumn("salt", F.pmod(F.xxhash64("text_key", "start"), F.lit(SALTS)).cast("int")).join(known, ["shared", "whole", "salt"])
+        found = found.union(judged.where("places > 1").select("text_key", "start", (F.col("start") + F.octet_length("data")).alias("end")))
+        left = judged.where(F.col("differ") & (F.col("one") == F.struct("text_key", "start")))
+        size //= 2
+    return found
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffixes_per_task: int = 20_000, crowded: int = 1000) -> DataFrame:
     """For each row of ``docs`` the bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
@@ -149,8 +196,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
     Tasks sort the suffixes left into runs and send each without the prefix it shares with the one before; equal
     beginnings meet in one task, which merges the runs. A suffix's longest prefix shared with its neighbours tells
     which strings around its start can repeat at all, and these are compared by 64-bit hashes. A beginning with more than
-    ``crowded`` different stretches, as at the edges of a passage in very many texts, would fill one task: its strings'
-    hashes are written as rows and counted instead.
+    ``crowded`` different stretches, as at the edges of a passage in very many texts, would fill one task: its strings
+    are settled in blocks by grouping instead.
     """
     spark = docs.sparkSession
     docs = docs.select([c for c in docs.columns if c.lower() != "repeats"])
@@ -187,15 +234,6 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
     parts = max(1, -(-compared // suffixes_per_task))
     affected = saved(texts.join(some, "text_key").groupBy("text_key").agg(F.first("data").alias("data"), F.first("starts").alias("starts")), "repeating-texts")
 
-    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                key, data, places = (batch.column(c)[row].as_py() for c in ("text_key", "data", "starts"))
-                for s in (s for s in places if s["count"]):
-                    hashes = window_hashes(np.frombuffer(data[s["first"] : s["last"] + length], np.uint8), length)
-                    begins = np.arange(s["first"], s["last"] + 1)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array([key] * len(hashes), pa.binary()), pa.array(begins)], ["string", "text_key", "start"])
-
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -280,10 +318,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 400, suffi
 
     merge.__annotations__ = {"table": pa.Table, "return": pa.Table}
     cuts = affected.mapInArrow(sort_runs, SUFFIX).groupBy("part").applyInArrow(merge, CUTS)
-    strings = saved(affected.where(F.exists("starts", lambda s: s["count"])).mapInArrow(list_strings, "string long, text_key binary, start long"), "crowded-strings")
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string", salts)
-    counted = strings.withColumn("salt", F.pmod(F.xxhash64("text_key", "start"), F.lit(SALTS)).cast("int")).join(twice, ["string", "salt"])
-    cuts = cuts.union(counted.select("text_key", "start", (F.col("start") + length).alias("end")))
+    cuts = cuts.union(crowded_repeats(affected, length))
     listed = cuts.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
