@@ -8,11 +8,12 @@ when no earlier arrival of its line belongs to a greater batch. That takes a run
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import MONEY, NUM, WIDE_SUM, guarded_cast, parse_date_prefix
+from orderlake.functions.columns import MONEY, NUM, WIDE_SUM, guarded_cast, parse_date_prefix, row_digest
 from orderlake.operators.dedup import keep_first
 from orderlake.plans.batches import as_versions
 from orderlake.plans.current_lines import VERSION_COLUMNS, version_order
@@ -32,8 +33,7 @@ def as_arrivals(raw: DataFrame) -> DataFrame:
 def winning_arrivals(arrivals: DataFrame) -> DataFrame:
     """The arrivals that became current, repeats of the current values included.
 
-    Rows that lose now also lose after any further delivery, so this is all that later extensions need. Rows that arrive together are reduced
-    before the shuffle to one for each line and instant; lines without an id are one line, with as many rows as instants.
+    Rows that lose now also lose after any further delivery, so this is all that later extensions need.
     """
     best = keep_first(arrivals.select(*RAW_COLUMNS, *BATCH_COLUMNS), [ITEM_KEY, "received_at"], [*version_order(), F.col("source_file").asc_nulls_last()])
     earlier = Window.partitionBy(ITEM_KEY).orderBy(F.col("received_at").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
@@ -41,15 +41,28 @@ def winning_arrivals(arrivals: DataFrame) -> DataFrame:
     return ranked.where(F.col("_greatest").isNull() | (F.col("batch_id") >= F.col("_greatest"))).drop("_greatest")
 
 
-def line_history(winners: DataFrame) -> DataFrame:
-    """One row per line and unbroken period with the same 53 values; ``valid_from`` is NULL for the bulk export and ``valid_to`` for current versions."""
+def with_periods(winners: DataFrame) -> DataFrame:
+    """``winners`` with ``begins``, whether a row starts a version, and that version's ``version_no`` and ``valid_to``."""
     in_time = Window.partitionBy(ITEM_KEY).orderBy(F.col("received_at").asc_nulls_first())
-    values = F.struct(*RAW_COLUMNS)
-    begins = (F.row_number().over(in_time) == 1) | ~F.lag(values).over(in_time).eqNullSafe(values)
-    return winners.withColumn("_begins", begins).where("_begins").select(
-        *RAW_COLUMNS, F.row_number().over(in_time).alias("version_no"), F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(in_time).alias("valid_to"), "batch_id", "source_file",
-    )
+    back = Window.partitionBy(ITEM_KEY).orderBy(F.col("received_at").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.lag("_values").over(in_time)
+    marked = winners.withColumn("_values", row_digest(RAW_COLUMNS)).withColumn("begins", before.isNull() | (before != F.col("_values"))).drop("_values")
+    numbered = marked.withColumn("version_no", F.sum(F.col("begins").cast("int")).over(in_time).cast("int"))
+    return numbered.withColumn("valid_to", F.last(F.when(F.col("begins"), F.col("received_at")), ignorenulls=True).over(back))
+
+
+def settled_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The winning arrivals with their periods, after one shuffle by line.
+
+    Lines without an id are one line. Its rows that arrive together are reduced before the shuffle, which leaves as many as instants.
+    """
+    has_id = F.col(ITEM_KEY).isNotNull()
+    return reduce(DataFrame.unionByName, [with_periods(winning_arrivals(rows)) for rows in (arrivals.where(has_id).repartition(ITEM_KEY), arrivals.where(~has_id))])
+
+
+def line_history(settled: DataFrame) -> DataFrame:
+    """One row per line and unbroken period with the same 53 values; ``valid_from`` is NULL for the bulk export and ``valid_to`` for current versions."""
+    return settled.where("begins").select(*RAW_COLUMNS, "version_no", F.col("received_at").alias("valid_from"), "valid_to", "batch_id", "source_file")
 
 
 def lines_at(history: DataFrame, instant: dt.datetime) -> DataFrame:
@@ -65,8 +78,9 @@ def extend_history(wh: Warehouse, arrivals: DataFrame) -> Release:
     Deliveries may come in any order, and adding one again changes nothing. A stopped run leaves the history before it in place.
     """
     before = latest_release(wh.spark, wh.root)
-    known = before.internal_table("winning_arrivals").unionByName(arrivals.select(*RAW_COLUMNS, *BATCH_COLUMNS)) if before else arrivals
-    winners = wh.write(winning_arrivals(known), "silver", "winning_arrivals")
+    arrivals = arrivals.select(*RAW_COLUMNS, *BATCH_COLUMNS)
+    known = before.internal_table("winning_arrivals").select(arrivals.columns).unionByName(arrivals) if before else arrivals
+    winners = wh.write(settled_arrivals(known), "silver", "winning_arrivals")
     tables = {"line_history": wh.write(line_history(winners), "silver", "line_history"), "winning_arrivals": winners}
     return publish_release(wh, tables, {name: wh.path_of("silver", name) for name in tables}, internal=["winning_arrivals"])
 
