@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.marks import split_by_marks
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys`` (NULL keys form one group): the first row under ``order``.
@@ -22,11 +25,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 def keep_first_wide(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """``keep_first`` for wide rows of which few share a ``key``.
 
-    The limit before the shuffle sorts all rows, which spills wide ones to disk and drops hardly any. So rows
-    with a key are shuffled first and sorted once; only those without one, which may be many, are limited before.
+    Only rows whose key occurs again are shuffled and sorted; the others stay where they are. To find them, ``df`` is read once more for
+    its keys alone. Rows without a key, which may be many, are limited before their shuffle.
     """
-    keyed = df.where(F.col(key).isNotNull()).repartition(key)
-    return keep_first(keyed, [key], order).unionByName(keep_first(df.where(F.col(key).isNull()), [key], order))
+    keyed, without = df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
+    again = keyed.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count("*").alias("_n")).where("_n > 1")
+    several, single = split_by_marks(keyed, F.xxhash64(key), again.select("_hash"))
+    return reduce(DataFrame.unionByName, [single, keep_first(several.repartition(key), [key], order), keep_first(without, [key], order)])
 
 
 def tie_break(columns: Sequence[str], exclude: Sequence[str] = ()) -> list[Column]:
