@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import MONEY, NUM, WIDE_SUM, guarded_cast, parse_date_prefix, row_digest
 from orderlake.operators.dedup import keep_first
+from orderlake.operators.marks import rows_with_keys
 from orderlake.plans.batches import as_versions
 from orderlake.plans.current_lines import VERSION_COLUMNS, version_order
 from orderlake.plans.silver import ITEM_KEY
@@ -97,7 +98,7 @@ def batch_changes(versions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     best = keep_first(deliveries.select(*VERSION_COLUMNS), [ITEM_KEY, "batch_id"], version_order())
     ids = deliveries.select(F.col(ITEM_KEY).alias("_id")).distinct()
-    known = versions.select(*VERSION_COLUMNS).join(ids, F.col(ITEM_KEY).eqNullSafe(F.col("_id")), "left_semi")
+    known = rows_with_keys(versions.select(*VERSION_COLUMNS), ITEM_KEY, ids)
     rows = known.withColumn("_delivered", F.lit(False)).unionByName(best.withColumn("_delivered", F.lit(True)))
     in_turn = Window.partitionBy(ITEM_KEY).orderBy("_delivered", F.col("batch_id").asc_nulls_first())
     earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
