@@ -39,7 +39,7 @@ class Layers(NamedTuple):
 
 def build_silver_layer(raw: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Deduplicate once (one shuffle) into ``orders_dedup`` (raw text, one row per item id), then
-    type it and split into silver and quarantine. Incremental merges seed from ``orders_dedup``."""
+    type it and split into silver and quarantine. Incremental refreshes and histories go on from ``orders_dedup``."""
     dedup = wh.write(silver_job.dedup_lines(raw), "silver", "orders_dedup")
     split = silver_job.clean_typed(silver_job.type_lines(dedup))
     clean = wh.write(split.clean, "silver", "orders_clean")
@@ -146,6 +146,12 @@ def save_manifest(spark: SparkSession, layers: Layers) -> None:
     )
 
 
+def build_warehouse(spark: SparkSession, raw: DataFrame, source_dir: str) -> Warehouse:
+    """Where the layers of ``source_dir`` are built, whether they have been or not. Jobs keep what lasts as long beside them."""
+    root = shared_build_root(spark, raw, source_dir)
+    return Warehouse(spark, root) if root else Warehouse.for_session(spark, f"build-{source_fingerprint(raw, source_dir)}")
+
+
 def layers_for(spark: SparkSession, source_dir: str) -> Layers:
     """The layers built from ``source_dir``'s order lines.
 
@@ -159,10 +165,7 @@ def layers_for(spark: SparkSession, source_dir: str) -> Layers:
             root = shared_build_root(spark, raw, source_dir)
             layers = load_build(spark, raw, root) if root else None
             if layers is None:
-                wh = Warehouse(spark, root) if root else Warehouse.for_session(
-                    spark, f"build-{key[2]}"
-                )
-                layers = build_layers(raw, wh)
+                layers = build_layers(raw, build_warehouse(spark, raw, source_dir))
                 if root:
                     save_manifest(spark, layers)
             _BUILT[key] = layers
