@@ -341,10 +341,12 @@ FLAT_COLUMNS = (
 
 
 def flat_export(star: Star) -> DataFrame:
-    """Fact lines whose six keys all match, with their dimension attributes (cancelled lines kept)."""
-    f = with_dims(star.fact, star, "geography", "mode", "product")
+    """Fact lines whose six keys all match, with their dimension attributes (cancelled lines kept).
+
+    Customers come first: they grow with the lines, so that join may shuffle these, which then still carry keys in place of texts.
+    """
     cu = star.dim_customer.select("customer_key", "customer_segment", "customer_country")
-    f = f.join(cu, "customer_key")
+    f = with_dims(star.fact.join(cu, "customer_key"), star, "geography", "mode", "product")
     d = star.dim_date.select("date_key", "full_date")
     od = d.select(F.col("date_key").alias("_od"), F.col("full_date").alias("order_date"))
     sd = d.select(F.col("date_key").alias("_sd"), F.col("full_date").alias("shipping_date"))

@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from orderlake.llm.frames import saved
-from orderlake.plans import history
+from orderlake.plans import dashboards, history, star
 from orderlake.plans.silver import dedup_lines
 from orderlake.sources.writing import CLEANUP_CONF
 from tests.rows import raw_frame
@@ -40,3 +40,15 @@ def test_history_shuffles_lines_with_an_id_once(spark):
     exchanges = re.findall(r"^\(\d+\) Exchange$", plan(history.settled_arrivals(arrivals)), re.MULTILINE)
     assert len(exchanges) == 2  # one for these lines, one for those without an id
     assert history.line_history(history.settled_arrivals(arrivals)).agg(F.count("*")).first()[0] == 2
+
+
+def test_flat_export_shuffles_lines_to_customers_without_texts(spark):
+    def table(*names):
+        return spark.createDataFrame([("",) * len(names)], ", ".join(f"{n} string" for n in names))
+
+    gold = star.Star(
+        table(*star.DATE_COLUMNS), table("customer_key", "customer_id", *star.CUSTOMER_ATTRS), table("product_key", "product_id", *star.PRODUCT_ATTRS, "product_price"),
+        table("geography_key", *star.GEOGRAPHY_PARTS), table("shipping_mode_key", "shipping_mode"), table(*star.FACT_COLUMNS, "order_year"),
+    )
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_key", plan(dashboards.flat_export(gold)))
+    assert len(shuffled) == 2 and not any(text in columns for columns in shuffled for text in ("category_name", "order_region"))
