@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from orderlake.llm.alignments import align_tokens, count_links, plain_encoder, score_links
+from orderlake.llm.alignments import _align, _Side, align_tokens, count_links, plain_encoder, score_links
 from orderlake.llm.encoders import Vocabulary
 from orderlake.llm.frames import saved
 from orderlake.llm.phrases import collocations
@@ -134,3 +134,13 @@ def test_alignments_equal_a_plain_walk(spark, texts):
         own = [(x[-1], y[-1]) for x, y in want[r["doc_id"]]]
         assert (r["n_links"], r["n_best"], r["count_sum"]) == (len(own), sum(links[p] == most[p[1]] for p in own), sum(links[p] for p in own))
     assert len(scored) == docs.count() and align_tokens(docs.limit(0), first, second).count() == 0
+
+
+def test_a_known_word_is_not_encoded_again():
+    sides, memo, encoded = [_Side(Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], f))) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")], {}, []
+    for side in sides:
+        side.encode = lambda texts, encode=side.encode: encoded.append(texts) or encode(texts)
+    first = _align("one two, three", *sides, memo)
+    encoded.clear()
+    assert _align("three one two,", *sides, memo)[:2] == first[:2]
+    assert not encoded
